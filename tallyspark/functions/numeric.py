@@ -19,20 +19,29 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def rounded_ratio(num, den, places: int = 2, scale: int = 0) -> Column:
-    """``num / den`` rounded half up (away from zero) to ``places`` decimals, as a double.
+def rounded_units(num, den, places: int = 2, scale: int = 0) -> Column:
+    """``num / den · 10^places`` rounded half up (away from zero) to a whole number, as an exact
+    ``DECIMAL(38,0)``; NULL when ``den`` is 0 or NULL.
 
-    ``num`` and ``den`` must be whole numbers once multiplied by ``10**scale`` (use ``scale=2``
-    for cents). NULL when ``den`` is 0 or NULL.
+    ``num`` and ``den`` must be whole numbers once multiplied by ``10**scale``.
     """
     factor = F.lit(10 ** scale).cast(_WHOLE)
     n = (_col(num).cast("decimal(38,%d)" % scale) * factor).cast(_WHOLE)
     d = (_col(den).cast("decimal(38,%d)" % scale) * factor).cast(_WHOLE)
     top = F.abs(n) * F.lit(2 * 10 ** places).cast(_WHOLE) + F.abs(d)
     bottom = F.abs(d) * F.lit(2).cast(_WHOLE)
-    quotient = (top - top % bottom) / bottom
+    quotient = ((top - top % bottom) / bottom).cast(_WHOLE)
     signed = F.when((n < 0) != (d < 0), -quotient).otherwise(quotient)
-    return F.when(d != 0, signed.cast("double") / F.lit(float(10 ** places)))
+    return F.when(d != 0, signed)
+
+
+def rounded_ratio(num, den, places: int = 2, scale: int = 0) -> Column:
+    """``num / den`` rounded half up (away from zero) to ``places`` decimals, as a double.
+
+    ``num`` and ``den`` must be whole numbers once multiplied by ``10**scale`` (use ``scale=2``
+    for cents). NULL when ``den`` is 0 or NULL.
+    """
+    return rounded_units(num, den, places, scale).cast("double") / F.lit(float(10 ** places))
 
 
 def pct(num, den, places: int = 2, scale: int = 0) -> Column:
