@@ -129,7 +129,7 @@ _LINES_SQL = f"""
  FROM customer_orders)
 """
 CLEAN_CUSTOMER_ORDERS_SQL = f"""
-SELECT order_id, CAST(ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY customer_id) AS INT) AS line_no,
+SELECT order_id, CAST(ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY customer_id, pizza_id, order_time, exclusions, extras) AS INT) AS line_no,
        customer_id, pizza_id, exclusions, extras, order_time FROM {_LINES_SQL}
 """
 
