@@ -79,12 +79,17 @@ def checkout_abandon_rate(events: DataFrame, checkout_page: int = CHECKOUT_PAGE)
     return out.select("abandoned", pct("abandoned", "_all").alias("pct"))
 
 
-def approx_daily_visitors(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct cookies and visits per day from mergeable HyperLogLog++ sketches;
-    ``rsd=0.01`` keeps the estimates well within 5% of the exact counts."""
+def approx_daily_visitors(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct cookies and visits per day from mergeable HyperLogLog sketches.
+
+    Each task builds one compact sketch per day and the sketches merge after the shuffle, so
+    memory per day is fixed (2^lg_config_k registers) however many events or cookies it has. With
+    ``lg_config_k=14`` the relative standard error is about 0.8%, so estimates stay well within
+    5% of the exact counts.
+    """
     return events.groupBy(F.to_date("event_time").alias("day")).agg(
-        F.approx_count_distinct("cookie_id", rsd).cast("long").alias("cookies"),
-        F.approx_count_distinct("visit_id", rsd).cast("long").alias("visits"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("cookie_id", lg_config_k)).cast("long").alias("cookies"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("visit_id", lg_config_k)).cast("long").alias("visits"))
 
 
 def event_duplicates(events: DataFrame, cols: list[str] | None = None) -> DataFrame:
