@@ -91,9 +91,8 @@ def interest_months(clean: DataFrame) -> DataFrame:
 
 
 def present_every_month(clean: DataFrame) -> DataFrame:
-    total = clean.agg(F.count_distinct("month_year").alias("_n"))
-    return (interest_months(clean).crossJoin(F.broadcast(total))
-            .filter(F.col("total_months") == F.col("_n")).select("interest_id"))
+    total = clean.agg(F.count_distinct("month_year")).scalar()
+    return interest_months(clean).filter(F.col("total_months") == total).select("interest_id")
 
 
 def coverage_distribution(clean: DataFrame) -> DataFrame:
@@ -108,23 +107,22 @@ def coverage_distribution(clean: DataFrame) -> DataFrame:
 
 def _cutoff(clean: DataFrame, threshold: float) -> DataFrame:
     dist = coverage_distribution(clean)
-    return dist.filter(F.col("cumulative_pct") >= threshold).agg(F.max("total_months").alias("cutoff"))
+    return dist.filter(F.col("cumulative_pct") >= threshold).agg(F.max("total_months")).scalar()
 
 
 def coverage_cutoff(clean: DataFrame, threshold: float = 90) -> DataFrame:
     """The coverage cutoff and what removing interests below it would remove."""
     cut = _cutoff(clean, threshold)
-    per = interest_months(clean).crossJoin(F.broadcast(cut))
-    below = F.col("total_months") < F.col("cutoff")
-    interests = per.groupBy("cutoff").agg(F.count_if(below).alias("interests_removed"),
-                                          F.count_if(~below).alias("interests_kept"))
+    per = interest_months(clean)
+    below = F.col("total_months") < cut
     rows = (clean.join(per.filter(below).select("interest_id"), "interest_id", "left_semi")
-            .agg(F.count(F.lit(1)).alias("rows_removed")))
-    return interests.crossJoin(rows).select("cutoff", "interests_removed", "rows_removed", "interests_kept")
+            .agg(F.count(F.lit(1))).scalar())
+    return per.agg(cut.cast("long").alias("cutoff"), F.count_if(below).alias("interests_removed"),
+                   rows.alias("rows_removed"), F.count_if(~below).alias("interests_kept"))
 
 
 def interests_after_cutoff(clean: DataFrame, threshold: float = 90) -> DataFrame:
     cut = _cutoff(clean, threshold)
-    kept = interest_months(clean).crossJoin(F.broadcast(cut)).filter(F.col("total_months") >= F.col("cutoff"))
+    kept = interest_months(clean).filter(F.col("total_months") >= cut)
     return (clean.join(kept.select("interest_id"), "interest_id", "left_semi")
             .groupBy("month_year").agg(F.count_distinct("interest_id").alias("interests")))

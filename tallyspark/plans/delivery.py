@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import id_list, leading_decimal, leading_integer, missing_as_null, month_start, \
     rounded_ratio, rounded_units, sql_pct, sql_ratio, weekday_name, weekday_sunday_zero
-from tallyspark.operators import small_lookup, top_k
+from tallyspark.operators import top_k
 from tallyspark.session import output_dir
 from tallyspark.sources import read_table, read_text_table, write_table
 
@@ -232,8 +232,9 @@ def net_after_courier_pay(lines: DataFrame, couriers: DataFrame, per_km: str = "
     pay_per_order = F.round(F.lit(per_km).cast("decimal(10,4)") * F.col("distance_km").cast("decimal(18,6)"), 2)
     pay = couriers.filter(F.col("delivered")).agg(
         F.coalesce(F.sum(pay_per_order), F.lit(0)).cast("decimal(18,2)").alias("courier_pay"))
-    return revenue.crossJoin(pay).select(
-        "revenue", "courier_pay", (F.col("revenue") - F.col("courier_pay")).cast("decimal(18,2)").alias("net"))
+    courier_pay = pay.scalar()
+    return revenue.select("revenue", courier_pay.alias("courier_pay"),
+                          (F.col("revenue") - courier_pay).cast("decimal(18,2)").alias("net"))
 
 
 def _order_times(lines: DataFrame) -> DataFrame:
@@ -399,34 +400,70 @@ FROM {_RUNS_SQL} GROUP BY 1
 
 # ---------------------------------------------------------------- menu and ingredients
 
-def menu_map(names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    """One row holding the whole menu as maps: pizza id to name, pizza id to recipe ids and
-    topping id to name. It is broadcast to the order lines after a size check."""
-    small_lookup(toppings)
-    pizzas = names.agg(F.map_from_entries(F.collect_list(F.struct("pizza_id", "pizza_name"))).alias("pizza_names"))
-    recipe = recipes.agg(F.map_from_entries(F.collect_list(F.struct("pizza_id", id_list("toppings")))).alias("recipes"))
-    tops = toppings.agg(F.map_from_entries(F.collect_list(F.struct("topping_id", "topping_name"))).alias("topping_names"))
-    return F.broadcast(pizzas.crossJoin(recipe).crossJoin(tops))
-
-
-def _names_of(ids: Column) -> Column:
-    return F.transform(ids, lambda i: F.coalesce(F.col("topping_names")[i], F.concat(F.lit("topping "), i.cast("string"))))
-
-
-def _sorted_names(names: Column) -> Column:
+# Topping catalogs up to this many rows are mapped to names with one broadcast lookup map;
+# larger ones are joined by shuffle instead.
+TOPPING_MAP_LIMIT = 100_000
+_NO_IDS = "array<int>"
+
+
+def pizza_menu(names: DataFrame, recipes: DataFrame) -> DataFrame:
+    """One row per pizza: id, name and standard recipe as an id array (a small lookup, joined to
+    order lines on ``pizza_id``)."""
+    return (names.join(recipes.select("pizza_id", id_list("toppings").alias("recipe")), "pizza_id", "full")
+            .select("pizza_id", "pizza_name", F.coalesce("recipe", F.array().cast(_NO_IDS)).alias("recipe")))
+
+
+def _topping_map(toppings: DataFrame) -> Column | None:
+    """The topping catalog as one map value (a scalar subquery, computed once and shipped to every
+    task) when the catalog has at most ``TOPPING_MAP_LIMIT`` rows; None when it is larger."""
+    if toppings.limit(TOPPING_MAP_LIMIT + 1).count() > TOPPING_MAP_LIMIT:
+        return None
+    return toppings.agg(F.map_from_entries(F.collect_list(F.struct("topping_id", "topping_name")))).scalar()
+
+
+def _fallback_name(i: Column) -> Column:
+    return F.concat(F.lit("topping "), i.cast("string"))
+
+
+def with_topping_names(df: DataFrame, keys: list[str], columns: dict[str, str], toppings: DataFrame) -> DataFrame:
+    """Add, for each ``out: ids`` pair in ``columns``, an array of the topping names of the id
+    array ``ids`` in the same order (unknown ids read 'topping <id>').
+
+    Small catalogs use one broadcast map and array functions per row; a large catalog is joined
+    instead: ids are exploded with their position, joined to the catalog by shuffle and gathered
+    back per ``keys`` (which must identify a row) in position order.
+    """
+    lookup = _topping_map(toppings)
+    if lookup is not None:
+        for out, ids in columns.items():
+            df = df.withColumn(out, F.transform(F.col(ids), lambda i: F.coalesce(lookup[i], _fallback_name(i))))
+        return df
+    cat = toppings.select(F.col("topping_id").alias("_tid"), F.col("topping_name").alias("_tname"))
+    for out, ids in columns.items():
+        parts = (df.select(*keys, F.posexplode(ids).alias("_pos", "_tid"))
+                 .join(cat, "_tid", "left")
+                 .groupBy(*keys)
+                 .agg(F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_tname", _fallback_name(F.col("_tid"))).alias("n")))).alias("_named")))
+        df = (df.join(parts, keys, "left")
+              .withColumn(out, F.coalesce(F.transform("_named", lambda x: x["n"]), F.array().cast("array<string>")))
+              .drop("_named"))
+    return df
+
+
+def _alphabetical(names: Column) -> Column:
     keyed = F.transform(F.array_distinct(names), lambda n: F.struct(F.lower(n).alias("k"), n.alias("n")))
-    return F.transform(F.array_sort(keyed), lambda s: s["n"])
+    return F.transform(F.array_sort(keyed), lambda x: x["n"])
 
 
 def recipe_ingredients(lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """Each ordered pizza's standard ingredient names, alphabetical and joined by ', ', with the
     number of items ordered."""
     ordered = lines.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("items"))
-    m = menu_map(names, recipes, toppings)
-    return ordered.crossJoin(m).select(
-        "pizza_id", F.col("pizza_names")[F.col("pizza_id")].alias("pizza_name"),
-        F.array_join(_sorted_names(_names_of(F.coalesce(F.col("recipes")[F.col("pizza_id")], F.array().cast("array<int>")))), ", ").alias("ingredients"),
-        "items")
+    menu = ordered.join(pizza_menu(names, recipes), "pizza_id", "left").withColumn(
+        "recipe", F.coalesce("recipe", F.array().cast(_NO_IDS)))
+    named = with_topping_names(menu, ["pizza_id"], {"_names": "recipe"}, toppings)
+    return named.select("pizza_id", "pizza_name", F.array_join(_alphabetical(F.col("_names")), ", ").alias("ingredients"),
+                        "items")
 
 
 def common_ingredients(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -435,52 +472,56 @@ def common_ingredients(lines: DataFrame, recipes: DataFrame, toppings: DataFrame
     ordered = lines.select("pizza_id").distinct()
     parts = (recipes.join(ordered, "pizza_id", "left_semi")
              .select("pizza_id", F.explode(F.array_distinct(id_list("toppings"))).alias("topping_id")))
-    total = ordered.agg(F.count(F.lit(1)).alias("_n"))
+    total = ordered.agg(F.count(F.lit(1))).scalar()
     per = parts.groupBy("topping_id").agg(F.count(F.lit(1)).alias("_in"))
-    return (per.crossJoin(F.broadcast(total)).filter(F.col("_in") == F.col("_n"))
+    return (per.filter(F.col("_in") == total)
             .join(toppings, "topping_id", "left").select("topping_id", "topping_name"))
 
 
+def _with_menu(clean_lines: DataFrame, names: DataFrame, recipes: DataFrame) -> DataFrame:
+    return clean_lines.join(pizza_menu(names, recipes), "pizza_id", "left").withColumn(
+        "recipe", F.coalesce("recipe", F.array().cast(_NO_IDS))).withColumn(
+        "pizza_name", F.coalesce("pizza_name", F.concat(F.lit("pizza "), F.col("pizza_id").cast("string"))))
+
+
 def order_line_labels(clean_lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """'Name - Exclude a, b - Extra c, d' per order line; the parts appear only when non-empty
     and list each topping once, in written order."""
-    m = menu_map(names, recipes, toppings)
-    excl = F.array_join(_names_of(F.array_distinct("exclusions")), ", ")
-    extra = F.array_join(_names_of(F.array_distinct("extras")), ", ")
+    lines = _with_menu(clean_lines, names, recipes).withColumn("_x", F.array_distinct("exclusions")) \
+        .withColumn("_e", F.array_distinct("extras"))
+    named = with_topping_names(lines, ["order_id", "line_no"], {"_xn": "_x", "_en": "_e"}, toppings)
     label = F.concat_ws(
-        " - ", F.coalesce(F.col("pizza_names")[F.col("pizza_id")], F.concat(F.lit("pizza "), F.col("pizza_id").cast("string"))),
-        F.when(F.size("exclusions") > 0, F.concat(F.lit("Exclude "), excl)),
-        F.when(F.size("extras") > 0, F.concat(F.lit("Extra "), extra)))
-    return clean_lines.crossJoin(m).select("order_id", "line_no", "customer_id", "pizza_id", label.alias("label"))
+        " - ", F.col("pizza_name"),
+        F.when(F.size("_x") > 0, F.concat(F.lit("Exclude "), F.array_join("_xn", ", "))),
+        F.when(F.size("_e") > 0, F.concat(F.lit("Extra "), F.array_join("_en", ", "))))
+    return named.select("order_id", "line_no", "customer_id", "pizza_id", label.alias("label"))
 
 
-def _line_ingredient_ids(pizza_recipe: Column) -> Column:
-    base = F.coalesce(pizza_recipe, F.array().cast("array<int>"))
-    return F.concat(F.array_except(base, F.col("exclusions")), F.col("extras"))
+def _line_ingredient_ids() -> Column:
+    """Recipe minus exclusions plus extras (an extra already in the recipe appears twice)."""
+    return F.concat(F.array_except(F.col("recipe"), F.col("exclusions")), F.col("extras"))
 
 
 def order_line_ingredients(clean_lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """Each line's ingredients: recipe minus exclusions plus extras, alphabetical, an ingredient
-    present twice shown as '2xName'. Computed per line with array functions, no explode."""
-    m = menu_map(names, recipes, toppings)
-    ids = _line_ingredient_ids(F.col("recipes")[F.col("pizza_id")])
-    counted = F.transform(
-        F.array_distinct(ids),
-        lambda i: F.struct(F.coalesce(F.col("topping_names")[i], F.concat(F.lit("topping "), i.cast("string"))).alias("n"),
-                           F.size(F.filter(ids, lambda j: j == i)).alias("c")))
-    keyed = F.array_sort(F.transform(counted, lambda s: F.struct(F.lower(s["n"]).alias("k"), s["n"].alias("n"), s["c"].alias("c"))))
-    text = F.transform(keyed, lambda s: F.when(s["c"] > 1, F.concat(s["c"].cast("string"), F.lit("x"), s["n"])).otherwise(s["n"]))
-    return clean_lines.crossJoin(m).select(
-        "order_id", "line_no", "pizza_id",
-        F.concat_ws(": ", F.col("pizza_names")[F.col("pizza_id")], F.array_join(text, ", ")).alias("ingredients"))
+    present twice shown as '2xName'. Counted per line with array functions, no explode."""
+    lines = _with_menu(clean_lines, names, recipes).withColumn("_ids", _line_ingredient_ids())
+    lines = lines.withColumn("_u", F.array_distinct("_ids")).withColumn(
+        "_c", F.transform("_u", lambda i: F.size(F.filter(F.col("_ids"), lambda j: j == i))))
+    named = with_topping_names(lines, ["order_id", "line_no"], {"_n": "_u"}, toppings)
+    pairs = F.transform(F.arrays_zip(F.col("_n").alias("n"), F.col("_c").alias("c")),
+                        lambda z: F.struct(F.lower(z["n"]).alias("k"), z["n"].alias("n"), z["c"].alias("c")))
+    text = F.transform(F.array_sort(pairs),
+                       lambda x: F.when(x["c"] > 1, F.concat(x["c"].cast("string"), F.lit("x"), x["n"])).otherwise(x["n"]))
+    return named.select("order_id", "line_no", "pizza_id",
+                        F.concat_ws(": ", F.col("pizza_name"), F.array_join(text, ", ")).alias("ingredients"))
 
 
 def ingredient_usage(clean_lines: DataFrame, couriers: DataFrame, names: DataFrame, recipes: DataFrame,
                      toppings: DataFrame) -> DataFrame:
     """Total units of each ingredient in delivered items (recipe minus exclusions plus extras)."""
-    m = menu_map(names, recipes, toppings).select("recipes")
-    d = delivered_lines(clean_lines, couriers).crossJoin(m)
-    used = d.select(F.explode(_line_ingredient_ids(F.col("recipes")[F.col("pizza_id")])).alias("topping_id"))
+    d = _with_menu(delivered_lines(clean_lines, couriers), names, recipes)
+    used = d.select(F.explode(_line_ingredient_ids()).alias("topping_id"))
     per = used.groupBy("topping_id").agg(F.count(F.lit(1)).alias("units"))
     return per.join(toppings, "topping_id", "left").select("topping_id", "topping_name", "units")
 
@@ -489,18 +530,15 @@ def extend_catalog(lines: DataFrame, names: DataFrame, recipes: DataFrame, toppi
                    new_name: str = "Supreme") -> DataFrame:
     """Add a pizza whose recipe is every topping and list the menu: id, name, ingredient names
     and items ordered so far (0 for the new pizza)."""
-    new_id = names.agg((F.max("pizza_id") + 1).alias("pizza_id"))
-    every = toppings.agg(F.array_join(F.array_sort(F.collect_list(F.col("topping_id"))).cast("array<string>"), ", ").alias("toppings"))
-    new_name_df = new_id.select("pizza_id", F.lit(new_name).alias("pizza_name"))
-    new_recipe = new_id.crossJoin(every)
-    all_names = names.unionByName(new_name_df)
-    all_recipes = recipes.unionByName(new_recipe)
+    every = toppings.agg(F.array_join(F.array_sort(F.collect_list("topping_id")).cast("array<string>"), ", ")).scalar()
+    new_id = F.max("pizza_id") + 1
+    all_names = names.unionByName(names.agg(new_id.alias("pizza_id"), F.lit(new_name).alias("pizza_name")))
+    all_recipes = recipes.unionByName(names.agg(new_id.alias("pizza_id"), every.alias("toppings")))
     counts = lines.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("items"))
-    m = menu_map(all_names, all_recipes, toppings)
-    return (all_names.join(counts, "pizza_id", "left").crossJoin(m)
-            .select("pizza_id", "pizza_name",
-                    F.array_join(_sorted_names(_names_of(F.coalesce(F.col("recipes")[F.col("pizza_id")], F.array().cast("array<int>")))), ", ").alias("ingredients"),
-                    F.coalesce("items", F.lit(0).cast("long")).alias("items")))
+    menu = pizza_menu(all_names, all_recipes).join(counts, "pizza_id", "left")
+    named = with_topping_names(menu, ["pizza_id"], {"_names": "recipe"}, toppings)
+    return named.select("pizza_id", "pizza_name", F.array_join(_alphabetical(F.col("_names")), ", ").alias("ingredients"),
+                        F.coalesce("items", F.lit(0).cast("long")).alias("items"))
 
 
 # ---------------------------------------------------------------- couriers and ratings

@@ -61,9 +61,8 @@ def spell_days(nodes: DataFrame, include_open: bool = False) -> DataFrame:
     spells = nodes.distinct()
     is_open = F.col("end_date") == F.lit(OPEN_END)
     if include_open:
-        last = spells.filter(~is_open).agg(F.max("end_date").alias("_last"))
-        spells = spells.crossJoin(F.broadcast(last)).withColumn(
-            "end_date", F.when(is_open, F.col("_last")).otherwise(F.col("end_date"))).drop("_last")
+        last = spells.filter(~is_open).agg(F.max("end_date")).scalar()
+        spells = spells.withColumn("end_date", F.when(is_open, last).otherwise(F.col("end_date")))
     else:
         spells = spells.filter(~is_open)
     return spells.withColumn("days", F.datediff("end_date", "start_date"))
@@ -162,10 +161,9 @@ def closing_balance(txns: DataFrame, fill_gaps: bool = False) -> DataFrame:
     per = (txns.groupBy("customer_id", month_start("txn_date").alias("month"))
            .agg(F.sum(signed_amount()).alias("net_change")))
     if fill_gaps:
-        last = per.agg(F.max("month").alias("_last"))
+        last = per.agg(F.max("month")).scalar()
         spans = (per.groupBy("customer_id").agg(F.min("month").alias("_first"))
-                 .crossJoin(F.broadcast(last))
-                 .select("customer_id", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month")))
+                 .select("customer_id", F.explode(F.sequence(F.col("_first"), last, F.expr("INTERVAL 1 MONTH"))).alias("month")))
         per = spans.join(per, ["customer_id", "month"], "left").withColumn(
             "net_change", F.coalesce("net_change", F.lit(0).cast("long")))
     w = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
@@ -229,9 +227,9 @@ def allocation_options(txns: DataFrame) -> DataFrame:
     figures are sums over runs, weighted by the days of overlap.
     """
     daily = _daily(txns)
-    end = txns.agg(F.last_day(F.max("txn_date")).alias("_end"))
+    end = txns.agg(F.last_day(F.max("txn_date"))).scalar()
     w = Window.partitionBy("customer_id").orderBy("txn_date")
-    runs = (daily.crossJoin(F.broadcast(end))
+    runs = (daily.withColumn("_end", end)
             .withColumn("_first", F.min("txn_date").over(Window.partitionBy("customer_id")))
             .withColumn("run_end", F.coalesce(F.date_sub(F.lead("txn_date").over(w), 1), F.col("_end")))
             .select("customer_id", "_first", "_end", F.col("txn_date").alias("run_start"), "run_end", "balance"))

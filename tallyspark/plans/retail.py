@@ -183,13 +183,13 @@ SELECT member, {sql_ratio('SUM(net)', 'COUNT(*)', 2, scale=6)} AS avg_net FROM {
 
 def product_penetration(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Share of all transactions holding each catalog product with a line of qty >= 1."""
-    total = lines.agg(F.count_distinct("txn_id").alias("_all"))
+    total = lines.agg(F.count_distinct("txn_id")).scalar()
     held = (lines.filter(F.col("qty") >= 1).groupBy("prod_id")
             .agg(F.count_distinct("txn_id").alias("transactions")))
     catalog = products.select(F.col("product_id").alias("prod_id"), "product_name")
-    return (held.join(catalog, "prod_id").crossJoin(F.broadcast(total))
+    return (held.join(catalog, "prod_id")
             .select(F.col("prod_id").alias("product_id"), "product_name", "transactions",
-                    pct("transactions", "_all").alias("pct")))
+                    pct(F.col("transactions"), total).alias("pct")))
 
 
 def top_products(lines: DataFrame, products: DataFrame, k: int | None = 3) -> DataFrame:

@@ -91,9 +91,9 @@ def churn_after_trial(subs: DataFrame) -> DataFrame:
 
 def plan_after_trial(subs: DataFrame) -> DataFrame:
     o = _ordered(subs)
-    total = subs.agg(F.count_distinct("customer_id").alias("_all"))
+    total = subs.agg(F.count_distinct("customer_id")).scalar()
     chosen = o.filter(F.col("prev_plan") == TRIAL).groupBy("plan_id").agg(F.count(F.lit(1)).alias("customers"))
-    return chosen.crossJoin(F.broadcast(total)).select("plan_id", "customers", pct("customers", "_all").alias("pct"))
+    return chosen.select("plan_id", "customers", pct(F.col("customers"), total).alias("pct"))
 
 
 def plan_mix_as_of(subs: DataFrame, as_of: dt.date = dt.date(2020, 12, 31)) -> DataFrame:
