@@ -435,9 +435,11 @@ def with_topping_names(df: DataFrame, keys: list[str], columns: dict[str, str],
     """
     lookup = _topping_map(toppings)
     if lookup is not None:
+        # The map is staged as a column first: Spark accepts no subquery inside a lambda.
+        df = df.withColumn("_tmap", lookup)
         for out, ids in columns.items():
-            df = df.withColumn(out, F.transform(F.col(ids), lambda i: F.coalesce(lookup[i], _fallback_name(i))))
-        return df
+            df = df.withColumn(out, F.transform(F.col(ids), lambda i: F.coalesce(F.col("_tmap")[i], _fallback_name(i))))
+        return df.drop("_tmap")
     cat = toppings.select(F.col("topping_id").alias("_tid"), F.col("topping_name").alias("_tname"))
     for out, ids in columns.items():
         parts = (df.select(*keys, F.posexplode(ids).alias("_pos", "_tid"))

@@ -33,17 +33,19 @@ def start_balance_stream(txns: DataFrame, table: str, checkpoint: str, available
     return writer.start()
 
 
-def current_balances(spark: SparkSession, table: str) -> DataFrame:
-    return latest(spark, table, "customer_id", BALANCE_COLUMNS)
+def current_balances(spark: SparkSession, table: str, schema=None) -> DataFrame:
+    """The latest balance of every customer; empty (with ``schema``) before any batch is stored."""
+    return latest(spark, table, "customer_id", BALANCE_COLUMNS, schema)
 
 
 def running_balance_stream_job(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Process every transaction available in ``source_dir`` (resuming from the checkpoint of an
     earlier run) and return the current balances."""
     table, checkpoint = job_paths(spark, "running_balance_stream", source_dir)
-    q = start_balance_stream(stream_table(spark, source_dir, "customer_transactions", max_files), table, checkpoint)
+    txns = stream_table(spark, source_dir, "customer_transactions", max_files)
+    q = start_balance_stream(txns, table, checkpoint)
     q.awaitTermination()
-    return current_balances(spark, table)
+    return current_balances(spark, table, balance_updates(txns).select(*BALANCE_COLUMNS).schema)
 
 
 RUNNING_BALANCE_STREAM_SQL = """

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from tallyspark.session import output_dir, shared_dir
+from tallyspark.session import output_dir
 from tallyspark.sources.tables import SCHEMAS, table_path
 
 BATCH = "batch_id"
@@ -28,11 +28,15 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files: int
 
 
 def job_paths(spark: SparkSession, name: str, source_dir: str) -> tuple[str, str]:
-    """Change-table and checkpoint folders for a stream over ``source_dir``; both are stable across
-    restarts so that a restarted job resumes where it stopped."""
+    """Change-table and checkpoint folders for a stream over ``source_dir``.
+
+    Both are stable across restarts, so a restarted job resumes where it stopped, and they sit side
+    by side below one folder: the checkpoint records which input the table already holds, so the
+    two must never be separated (a checkpoint without its table would skip input for good).
+    """
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return (output_dir(spark, f"{name}/{tag}"),
-            os.path.join(shared_dir(spark), "tallyspark_streams", name, tag))
+    base = output_dir(spark, f"{name}/{tag}")
+    return os.path.join(base, "table"), os.path.join(base, "_checkpoint")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
