@@ -1,6 +1,6 @@
 """Reusable DataFrame operators composed from Spark's built-in relational operations."""
 
-from tallyspark.operators.ranking import top_k, best_per_group, first_per_group
+from tallyspark.operators.ranking import top_k, best_per_group, first_per_group, number_within
 from tallyspark.operators.joins import asof_first, interval_label, small_lookup
 from tallyspark.operators.windows import (
     moving_average, weighted_moving_average, exponential_moving_average, running_total,
@@ -8,7 +8,7 @@ from tallyspark.operators.windows import (
 from tallyspark.operators.quality import duplicate_report, summary_statistics
 
 __all__ = [
-    "top_k", "best_per_group", "first_per_group",
+    "top_k", "best_per_group", "first_per_group", "number_within",
     "asof_first", "interval_label", "small_lookup",
     "moving_average", "weighted_moving_average", "exponential_moving_average", "running_total",
     "duplicate_report", "summary_statistics",

@@ -7,6 +7,9 @@ place. The rank column is numbered on those k rows only.
 ``first_per_group`` picks one row per key with ``min`` over a struct whose fields are the sort
 keys. That is an ordinary aggregate with a map-side partial step, so a key holding a third of all
 rows is reduced inside each task before the shuffle instead of landing whole in one task.
+
+``number_within`` numbers the rows of each key 1..n without sending a key's rows to one task: each
+input partition numbers its own share and a small table of per-partition counts supplies offsets.
 """
 
 from __future__ import annotations
@@ -46,3 +49,30 @@ def best_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int =
     (``WindowGroupLimit``)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k).drop("_rn")
+
+
+def number_within(df: DataFrame, keys: list[str], order: list[Column], out_col: str) -> DataFrame:
+    """Add ``out_col``: the rows of each ``keys`` group numbered 1..n with no gaps.
+
+    Which row gets which number is fixed only up to ``order``; rows equal on ``order`` are taken as
+    interchangeable. The work is split by input partition: a row's partition id joins the window
+    key, so a group holding a third of all rows (or a third of all rows as identical copies) is
+    numbered in as many tasks as it spans, and one count per (group, partition) gives each share
+    its offset. The input's partitioning must be reproducible (a file scan, or the output of a
+    hash or range shuffle) so that a re-run task sees the same rows.
+    """
+    part = "_part"
+    tagged = df.withColumn(part, F.spark_partition_id())
+    shares = tagged.groupBy(*keys, part).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = shares.select(*keys, part, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    local = Window.partitionBy(*keys, part).orderBy(*order)
+    numbered = tagged.withColumn("_local", F.row_number().over(local)).alias("_rows")
+    offsets = offsets.select(*[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)], F.col(part).alias("_opart"),
+                             "_before")
+    # NULL keys form a group of their own, so the keys are matched null-safely.
+    on = [F.col(f"_rows.{k}").eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(keys)]
+    on.append(F.col(f"_rows.{part}") == F.col("_opart"))
+    return (numbered.join(offsets, on)
+            .select(*[F.col(f"_rows.{c}") for c in df.columns],
+                    (F.col("_before") + F.col("_local")).cast("int").alias(out_col)))

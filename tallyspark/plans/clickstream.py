@@ -155,12 +155,14 @@ def product_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
     abandoned. Products nobody saw get zeros."""
     ev = distinct_events(events)
     counts = _page_counts(events)
-    per_visit = (ev.filter(F.col("event_type").isin(CART_ADD, PURCHASE)).groupBy("visit_id")
-                 .agg(F.bool_or(_is(PURCHASE)).alias("bought"),
-                      F.collect_list(F.when(_is(CART_ADD), F.col("page_id"))).alias("carted")))
-    outcomes = (per_visit.select(F.explode("carted").alias("page_id"), "bought")
-                .groupBy("page_id").agg(F.count_if("bought").alias("purchased"),
-                                        F.count_if(~F.col("bought")).alias("abandoned")))
+    # Cart adds are counted per (visit, page) before meeting the visits with a purchase, so a busy
+    # visit contributes at most one row per product page to the join, never its raw events.
+    carted = ev.filter(_is(CART_ADD)).groupBy("visit_id", "page_id").agg(F.count(F.lit(1)).alias("_n"))
+    bought = ev.filter(_is(PURCHASE)).select("visit_id").distinct().withColumn("_bought", F.lit(True))
+    is_bought = F.coalesce(F.col("_bought"), F.lit(False))
+    outcomes = (carted.join(bought, "visit_id", "left").groupBy("page_id")
+                .agg(F.sum(F.when(is_bought, F.col("_n")).otherwise(0)).cast("long").alias("purchased"),
+                     F.sum(F.when(is_bought, 0).otherwise(F.col("_n"))).cast("long").alias("abandoned")))
     zero = F.lit(0).cast("long")
     products = pages.filter(F.col("product_id").isNotNull()).select("page_id", "product_id", "page_name", "product_category")
     return (products.join(counts, "page_id", "left").join(outcomes, "page_id", "left")

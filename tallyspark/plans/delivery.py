@@ -19,12 +19,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import id_list, leading_decimal, leading_integer, missing_as_null, month_start, \
     rounded_ratio, rounded_units, sql_pct, sql_ratio, weekday_name, weekday_sunday_zero
-from tallyspark.operators import top_k
+from tallyspark.operators import number_within, top_k
 from tallyspark.session import output_dir
 from tallyspark.sources import read_table, read_text_table, write_table
 
@@ -92,8 +92,8 @@ def clean_customer_orders(lines: DataFrame) -> DataFrame:
     line number 1..n within each order; identical lines stay separate and are interchangeable."""
     parsed = lines.select("order_id", "customer_id", "pizza_id", id_list("exclusions").alias("exclusions"),
                           id_list("extras").alias("extras"), "order_time")
-    w = Window.partitionBy("order_id").orderBy("customer_id", "pizza_id", "order_time", "exclusions", "extras")
-    return parsed.withColumn("line_no", F.row_number().over(w).cast("int")).select(
+    order = [F.col(c) for c in ("customer_id", "pizza_id", "order_time", "exclusions", "extras")]
+    return number_within(parsed, ["order_id"], order, "line_no").select(
         "order_id", "line_no", "customer_id", "pizza_id", "exclusions", "extras", "order_time")
 
 
