@@ -44,3 +44,10 @@ def leading_integer(c) -> Column:
     """The leading whole number with all its digits (``'120 mins'`` gives 120), or NULL."""
     num = F.regexp_extract(F.trim(_col(c)), r"^([0-9]+)", 1)
     return F.when(num != "", num.try_cast("int"))
+
+
+def text_shape(c) -> Column:
+    """The shape of a raw value: every run of digits becomes ``9`` and every run of ASCII letters
+    ``a``; other characters stay (``'12.4km'`` gives ``'9.9a'``, ``'20 mins'`` gives ``'9 a'``).
+    NULL stays NULL."""
+    return F.regexp_replace(F.regexp_replace(_col(c), "[0-9]+", "9"), "[A-Za-z]+", "a")

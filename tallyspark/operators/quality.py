@@ -1,10 +1,13 @@
-"""Data-quality reports: repeated rows and per-group summary statistics."""
+"""Data-quality reports and table-wide cleaning: repeated rows, per-group summary statistics,
+pattern rewriting of text columns and a profile of raw text values by shape."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.text import text_shape
+
 
 def duplicate_report(df: DataFrame, cols: list[str] | None = None, count_col: str = "copies") -> DataFrame:
     """One row per distinct combination of ``cols`` occurring more than once, with its count.
@@ -30,3 +33,31 @@ def summary_statistics(df: DataFrame, keys: list[str], value: str) -> DataFrame:
         F.stddev_samp(v.cast("double")).alias("stddev"),
         F.percentile(v.cast("double"), 0.5).alias("median"),
     )
+
+
+def regex_clean(df: DataFrame, cols: list[str], pattern: str, replacement: str = "",
+                group: int | None = None) -> DataFrame:
+    """Rewrite the text columns ``cols`` by the regular expression ``pattern`` (Java syntax).
+
+    With ``group`` set, a value becomes that capture group of its first match, NULL when nothing
+    matches; otherwise every match is replaced by ``replacement``. Other columns are unchanged.
+    """
+    def clean(c):
+        v = F.col(c).cast("string")
+        if group is not None:
+            return F.when(v.rlike(pattern), F.regexp_extract(v, pattern, group))
+        return F.regexp_replace(v, pattern, replacement)
+    return df.withColumns({c: clean(c) for c in cols})
+
+
+def value_shapes(df: DataFrame, cols: list[str]) -> DataFrame:
+    """One row per (column, shape) of the raw text in ``cols``: the number of rows with a value of
+    that shape and the smallest such value as an example (shape and example are NULL for NULLs).
+
+    Columns are unpivoted row by row and counted with a partial aggregate, so the report costs one
+    pass and a shuffle of at most one row per task and shape.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])
+    long = df.select(F.explode(cells).alias("_c")).select("_c.column", "_c.value")
+    return long.groupBy("column", text_shape("value").alias("shape")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("value").alias("example"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import id_list, leading_decimal, leading_integer, missing_as_null, month_start, \
     rounded_ratio, rounded_units, sql_pct, sql_ratio, weekday_name, weekday_sunday_zero
-from tallyspark.operators import number_within, top_k
+from tallyspark.operators import number_within, top_k, value_shapes
 from tallyspark.session import output_dir
 from tallyspark.sources import read_table, read_text_table, write_table
 
@@ -134,6 +134,30 @@ SELECT order_id, CAST(ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY customer
 """
 
 
+# Raw text columns of the two feeds, profiled by ``raw_value_shapes``.
+RAW_TEXT_COLUMNS = {"customer_orders": ["exclusions", "extras"],
+                    "runner_orders": ["pickup_time", "distance", "duration", "cancellation"]}
+
+
+def raw_value_shapes(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """How the raw text of both feeds is written: per table, column and shape (digit runs as 9,
+    letter runs as a), the rows and the smallest example. It shows at a glance which spellings of
+    missing values, units and lists the cleaning steps must handle."""
+    return (value_shapes(lines, RAW_TEXT_COLUMNS["customer_orders"]).withColumn("table", F.lit("customer_orders"))
+            .unionByName(value_shapes(runs, RAW_TEXT_COLUMNS["runner_orders"]).withColumn("table", F.lit("runner_orders")))
+            .select("table", "column", "shape", "rows", "example"))
+
+
+def _shapes_sql(table: str, cols: list[str]) -> str:
+    shape = "regexp_replace(regexp_replace(v, '[0-9]+', '9', 'g'), '[A-Za-z]+', 'a', 'g')"
+    cells = " UNION ALL ".join(f"SELECT '{c}' AS col, CAST({c} AS VARCHAR) AS v FROM {table}" for c in cols)
+    return (f"SELECT '{table}' AS \"table\", col AS \"column\", {shape} AS shape, COUNT(*) AS rows, MIN(v) AS example "
+            f"FROM ({cells}) GROUP BY col, shape")
+
+
+RAW_VALUE_SHAPES_SQL = " UNION ALL ".join(_shapes_sql(t, cs) for t, cs in RAW_TEXT_COLUMNS.items())
+
+
 # ---------------------------------------------------------------- orders and items
 
 def delivered_lines(lines: DataFrame, couriers: DataFrame) -> DataFrame:
@@ -614,6 +638,10 @@ def clean_customer_orders_job(spark, source_dir, target: str | None = None):
     return write_table(clean_lines_from(spark, source_dir), target or output_dir(spark, "customer_orders"))
 
 
+def raw_value_shapes_job(spark, source_dir):
+    return raw_value_shapes(lines_from(spark, source_dir), _raw_runs(spark, source_dir))
+
+
 def items_ordered_job(spark, source_dir):
     return items_ordered(lines_from(spark, source_dir))
 

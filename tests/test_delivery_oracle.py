@@ -7,6 +7,7 @@ from tests.oracle import assert_same, duck
 
 CASES = [
     (d.clean_runner_orders_job, d.CLEAN_RUNNER_ORDERS_SQL),
+    (d.raw_value_shapes_job, d.RAW_VALUE_SHAPES_SQL),
     (d.items_ordered_job, d.ITEMS_ORDERED_SQL),
     (d.unique_orders_job, d.UNIQUE_ORDERS_SQL),
     (d.deliveries_per_courier_job, d.DELIVERIES_PER_COURIER_SQL),

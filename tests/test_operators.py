@@ -6,7 +6,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from tallyspark.operators import asof_first, first_per_group, interval_label, number_within, running_total, top_k
+from tallyspark.operators import (
+    asof_first, first_per_group, interval_label, number_within, regex_clean, running_total, top_k, value_shapes,
+)
 
 
 def test_number_within_splits_a_hot_key_and_its_copies(spark):
@@ -73,3 +75,19 @@ def test_running_total_shares_ties_and_top_k_numbers_rows(spark):
     assert got == [(1, 1, 5, 5), (1, 2, 3, 12), (1, 2, 4, 12), (2, 1, 1, 1)]
     top = [(r.rank, r.v) for r in top_k(df, [F.col("v").desc(), F.col("k"), F.col("o")], 2).collect()]
     assert top == [(1, 5), (2, 4)]
+
+
+def test_regex_clean_replaces_or_extracts(spark):
+    df = spark.createDataFrame([(1, "12.4km", " 20 mins"), (2, None, "null"), (3, "km", "")],
+                               "id INT, distance STRING, duration STRING")
+    replaced = {r.id: (r.distance, r.duration) for r in regex_clean(df, ["distance", "duration"], "[^0-9.]").collect()}
+    assert replaced == {1: ("12.4", "20"), 2: (None, ""), 3: ("", "")}
+    extracted = {r.id: r.distance for r in regex_clean(df, ["distance"], r"^([0-9]+(\.[0-9]+)?)", group=1).collect()}
+    assert extracted == {1: "12.4", 2: None, 3: None}
+
+
+def test_value_shapes_counts_each_spelling(spark):
+    # Made-up raw courier text in the spellings the shapes report groups together.
+    df = spark.createDataFrame([("20km",), ("13.4 km",), ("25km",), (None,), ("null",), ("null",)], "distance STRING")
+    got = sorted((r.shape or "", r.rows, r.example or "") for r in value_shapes(df, ["distance"]).collect())
+    assert got == [("", 1, ""), ("9.9 a", 1, "13.4 km"), ("9a", 2, "20km"), ("a", 2, "null")]
