@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import month_start, pct, rounded_ratio, sql_pct, sql_ratio
 from tallyspark.session import output_dir
-from tallyspark.sources import read_table, replace_partitions
+from tallyspark.sources import read_table, write_table
 
 # The plan catalog: id, name and price (churn has no price).
 PLANS = [
@@ -192,10 +192,10 @@ def payment_schedule(subs: DataFrame, year: int = 2020) -> DataFrame:
 
 def write_payment_schedule(subs: DataFrame, path: str, year: int = 2020) -> DataFrame:
     """Store the year's payments under ``path``, partitioned by year; re-running a year
-    replaces only that year's payments. Returns the stored payments of the year."""
+    replaces only that year's payments (``current_table(spark, path, ["payment_year"])`` reads
+    every year's latest run). Returns the stored payments of the year."""
     p = payment_schedule(subs, year).withColumn("payment_year", F.lit(year))
-    stored = replace_partitions(p, path, ["payment_year"])
-    return stored.filter(F.col("payment_year") == year).drop("payment_year")
+    return write_table(p, path, ["payment_year"]).drop("payment_year")
 
 
 _DISTINCT_SQL = "(SELECT DISTINCT * FROM subscriptions)"

@@ -1,34 +1,74 @@
 """Writers for persisted tables.
 
-A rerun replaces its output: whole tables are written with ``overwrite``; tables partitioned by a
-period replace only the periods being written (dynamic partition overwrite), so re-running one
-year leaves the others alone. Writes go through Spark's commit protocol, so a lost executor's
-partial files are never published.
+Every write adds a new *version* of a table and never deletes anything: rows are appended under a
+``_version=<v>`` partition, where ``v`` is the run's start time in microseconds, so later runs sort
+higher. A rerun therefore replaces its output for every reader without removing the earlier one:
+
+* ``current_table`` reads the latest version of a whole table;
+* for tables partitioned by a period (``partition_by``), it reads, for each period, the latest
+  version that wrote that period, so re-running one year replaces that year and leaves the others.
+
+Older versions stay on storage until whoever owns the folder removes them. Writes go through
+Spark's commit protocol, so a lost executor's partial files are never published, and a failed run
+leaves no version behind for readers to pick up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+VERSION = "_version"
+
+
+def _new_version() -> int:
+    return time.time_ns() // 1000
+
+
+def append_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Append ``df`` to the Parquet table at ``path`` as a new version; returns the version."""
+    version = _new_version()
+    (df.withColumn(VERSION, F.lit(version)).write.mode("append")
+       .partitionBy(VERSION, *(partition_by or [])).parquet(path))
+    return version
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing what was there, and return the stored table.
+    """Store ``df`` as a new version of the Parquet table at ``path`` and return what was stored.
+
+    Reading the stored version back cuts the lineage: later steps start from the files instead of
+    recomputing the plan. The read is pruned to this version's partition folder.
+    """
+    version = append_version(df, path, partition_by)
+    parts = partition_by or []
+    # The declared schema also reads an empty write (no partition folder) as an empty table.
+    fields = [f for f in df.schema.fields if f.name not in parts] + \
+        [StructField(VERSION, LongType())] + [df.schema[p] for p in parts]
+    stored = df.sparkSession.read.schema(StructType(fields)).parquet(path).filter(F.col(VERSION) == version)
+    return stored.select(*df.columns)
+
+
+def current_table(spark: SparkSession, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """The table at ``path`` as its latest writes left it: the newest version, or, per value of
+    the ``partition_by`` columns, the newest version that wrote that value.
 
-    Reading the stored table back cuts the lineage: later steps start from the files instead of
-    recomputing the plan.
+    Finding the versions reads only partition values (folder names and file footers), never data
+    columns; the rows are then read from the chosen partitions only.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
-        df.sparkSession.read.parquet(path).select(*df.columns)
+    stored = spark.read.parquet(path)
+    parts = partition_by or []
+    if not parts:
+        latest = stored.agg(F.max(VERSION)).scalar()
+        return stored.filter(F.col(VERSION) == latest).drop(VERSION)
+    chosen = stored.select(*parts, VERSION).distinct().groupBy(*parts).agg(F.max(VERSION).alias(VERSION))
+    return stored.join(chosen, [*parts, VERSION], "left_semi").drop(VERSION)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
-    """Overwrite only the partitions present in ``df`` and return the whole stored table."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .parquet(path))
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    """Store ``df`` as the new content of the ``partition_by`` values it holds and return the
+    whole current table (other values keep the content of their latest write)."""
+    write_table(df, path, partition_by)
+    return current_table(df.sparkSession, path, partition_by).select(*df.columns)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from tallyspark.session import output_dir
+from tallyspark.sources.sinks import VERSION, append_version
 from tallyspark.sources.tables import SCHEMAS, table_path
 
 BATCH = "batch_id"
@@ -40,15 +41,19 @@ def job_paths(spark: SparkSession, name: str, source_dir: str) -> tuple[str, str
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store one micro-batch's rows as partition ``batch_id``, replacing that partition only."""
-    (df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
+    """Append one micro-batch's rows under partition ``batch_id`` as a new version.
+
+    A batch replayed after a failure is appended again rather than overwritten; the replay holds the
+    same rows (the state store restarts from the previous batch), and readers take each key's row
+    from the latest batch and, within it, the latest write. Nothing is deleted.
+    """
+    append_version(df.withColumn(BATCH, F.lit(batch_id).cast("long")), path, [BATCH])
 
 
 def latest(spark: SparkSession, path: str, key: str, columns: list[str], schema=None) -> DataFrame:
-    """The current table: for each key, its row from the latest batch (a partial aggregate, so
-    keys updated in many batches are reduced map-side). Before any batch has been stored the
-    table is empty, with ``schema`` when given."""
+    """The current table: for each key, its row from the latest batch and latest write of that
+    batch (a partial aggregate, so keys updated in many batches are reduced map-side). Before any
+    batch has been stored the table is empty, with ``schema`` when given."""
     try:
         changes = spark.read.parquet(path)
     except AnalysisException:
@@ -56,5 +61,6 @@ def latest(spark: SparkSession, path: str, key: str, columns: list[str], schema=
             raise
         return spark.createDataFrame([], schema)
     values = [c for c in columns if c != key]
-    best = changes.groupBy(key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
+    when = F.struct(F.col(BATCH), F.col(VERSION))
+    best = changes.groupBy(key).agg(F.max_by(F.struct(*values), when).alias("_row"))
     return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*columns)
