@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import money, pct, rounded_ratio, sql_pct, sql_ratio
-from tallyspark.operators import top_k
+from tallyspark.operators import exact_percentiles, top_k
 from tallyspark.sources import read_table
 
 
@@ -118,12 +118,10 @@ SELECT AVG(n) AS avg_products FROM (SELECT txn_id, COUNT(DISTINCT prod_id) AS n
 def revenue_quartiles(lines: DataFrame, grain: str = "transaction") -> DataFrame:
     """Continuous 25th, 50th and 75th percentiles of net revenue per transaction (or line).
 
-    Spark's exact ``percentile`` keeps one counter per distinct value, so memory grows with the
-    number of distinct nets, not with the number of transactions.
+    All nets form one group, so the exact percentiles are found bucket by bucket
+    (``exact_percentiles``) rather than by one task holding every distinct net.
     """
-    q = F.percentile(F.col("net").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return _grain(lines, grain).agg(q.alias("q")).select(
-        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
+    return exact_percentiles(_grain(lines, grain), [], "net", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
 
 
 def average_discount(lines: DataFrame, grain: str = "transaction") -> DataFrame:

@@ -7,7 +7,8 @@ import random
 from pyspark.sql import functions as F
 
 from tallyspark.operators import (
-    asof_first, first_per_group, interval_label, number_within, regex_clean, running_total, top_k, value_shapes,
+    asof_first, exact_percentiles, first_per_group, interval_label, number_within, regex_clean, running_total, top_k,
+    value_shapes,
 )
 
 
@@ -91,3 +92,32 @@ def test_value_shapes_counts_each_spelling(spark):
     df = spark.createDataFrame([("20km",), ("13.4 km",), ("25km",), (None,), ("null",), ("null",)], "distance STRING")
     got = sorted((r.shape or "", r.rows, r.example or "") for r in value_shapes(df, ["distance"]).collect())
     assert got == [("", 1, ""), ("9.9 a", 1, "13.4 km"), ("9a", 2, "20km"), ("a", 2, "null")]
+
+
+def _spark_percentiles(df, keys, value, ps):
+    q = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(p) for p in ps]))
+    got = df.groupBy(*keys).agg(q.alias("q")).collect()
+    return {tuple(r[k] for k in keys): [round(x, 9) for x in r.q] for r in got if r.q is not None}
+
+
+def test_exact_percentiles_match_spark_percentile(spark):
+    # A hot group with many distinct values, repeated values, a NULL key, NULL values and a
+    # one-row group; few buckets so that every group spans several.
+    rng = random.Random(11)
+    rows = [("hot", rng.randint(0, 5000) / 4) for _ in range(3000)]
+    rows += [("rep", float(v)) for v in [1, 1, 1, 2, 2, 9]] + [(None, 3.5), (None, 7.0), ("one", 42.0)]
+    rows += [("hot", None), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g STRING, v DOUBLE")
+    ps = [0.25, 0.5, 0.8, 0.95]
+    expected = _spark_percentiles(df, ["g"], "v", ps)
+    for limit in (0, 10_000):  # the bucketed path, then the direct one
+        got = exact_percentiles(df, ["g"], "v", ps, ["a", "b", "c", "d"], buckets=8, max_distinct=limit).collect()
+        assert {(r.g,): [round(r[c], 9) for c in "abcd"] for r in got} == expected
+
+
+def test_exact_percentiles_without_keys(spark):
+    df = spark.range(0, 1001, numPartitions=4).select((F.col("id") * 3 % 1001).alias("v"))
+    for limit in (0, 10_000):
+        got = exact_percentiles(df, [], "v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], buckets=16,
+                                max_distinct=limit).first()
+        assert (got.p25, got.p50, got.p75) == (250.0, 500.0, 750.0)
