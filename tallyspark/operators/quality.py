@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import text_shape
+from tallyspark.operators.quantiles import exact_percentiles
 
 
 def duplicate_report(df: DataFrame, cols: list[str] | None = None, count_col: str = "copies") -> DataFrame:
@@ -22,17 +23,24 @@ def duplicate_report(df: DataFrame, cols: list[str] | None = None, count_col: st
 
 def summary_statistics(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per group: rows, NULL values, and over non-NULL values min, max, mean, sample standard
-    deviation and exact median."""
+    deviation and exact median.
+
+    The moments are one partial aggregate; the median comes from ``exact_percentiles`` (which never
+    holds a whole group in one task) and is joined back on the keys, NULL keys included.
+    """
     v = F.col(value)
-    return df.groupBy(*keys).agg(
+    stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(v.isNull()).alias("nulls"),
         F.min(v).alias("min_amount"),
         F.max(v).alias("max_amount"),
         F.avg(v.cast("double")).alias("mean"),
         F.stddev_samp(v.cast("double")).alias("stddev"),
-        F.percentile(v.cast("double"), 0.5).alias("median"),
-    )
+    ).alias("_s")
+    med = exact_percentiles(df, keys, value, [0.5], ["median"])
+    med = med.select(*[F.col(k).alias(f"_m{i}") for i, k in enumerate(keys)], "median")
+    on = [F.col(f"_s.{k}").eqNullSafe(F.col(f"_m{i}")) for i, k in enumerate(keys)]
+    return stats.join(med, on, "left").select(*[F.col(f"_s.{c}") for c in stats.columns], "median")
 
 
 def regex_clean(df: DataFrame, cols: list[str], pattern: str, replacement: str = "",
