@@ -333,6 +333,10 @@ FROM c
 
 # ---------------------------------------------------------------- baskets
 
+# Baskets with more distinct products than this have their triples generated across tasks.
+WIDE_BASKET = 64
+
+
 def basket_triples(lines: DataFrame, products: DataFrame, k: int | None = 1) -> DataFrame:
     """Most common unordered triples of distinct catalog products bought in one transaction.
 
@@ -345,8 +349,12 @@ def basket_triples(lines: DataFrame, products: DataFrame, k: int | None = 1) ->
     baskets = items.groupBy("txn_id").agg(F.array_sort(F.collect_set("product_name")).alias("b"))
     baskets = baskets.filter(F.size("b") >= 3)
     n = F.size("b")
-    triples = (baskets
-               .select(F.col("b"), F.posexplode(F.slice("b", 1, n - 2)).alias("i", "p1"))
+    firsts = baskets.select("txn_id", F.col("b"), F.posexplode(F.slice("b", 1, n - 2)).alias("i", "p1"))
+    # A wide basket yields O(n^2) triples per first product: its (basket, first product) rows are
+    # spread over tasks before the inner explodes, so one basket's triples never fill one task.
+    wide = F.size("b") > WIDE_BASKET
+    firsts = firsts.filter(~wide).unionByName(firsts.filter(wide).repartition("txn_id", "i"))
+    triples = (firsts
                .select(F.col("b"), "i", "p1",
                        F.posexplode(F.slice("b", F.col("i") + 2, n)).alias("j", "p2"))
                .select("p1", "p2",
