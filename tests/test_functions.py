@@ -37,3 +37,14 @@ def test_leading_numbers(spark):
     got = df.select(leading_decimal("t"), leading_integer("t")).collect()
     assert [r[0] for r in got] == [12.4, 12.4, 12.0, 20.0, None, 120.0, 32.0]
     assert [r[1] for r in got] == [12, 12, 12, 20, None, 120, 32]
+
+
+def test_scale_settings_size_partitions_from_input():
+    from tallyspark.session import scale_settings
+    small = scale_settings(10 * 2**20)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = scale_settings(100 * 2**40)
+    assert big["spark.sql.shuffle.partitions"] == "200000"
+    assert scale_settings(50 * 2**30)["spark.sql.shuffle.partitions"] == "200"
+    assert scale_settings(500 * 2**30)["spark.sql.shuffle.partitions"] == "2000"
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 2**20)
