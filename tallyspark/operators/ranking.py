@@ -8,8 +8,9 @@ place. The rank column is numbered on those k rows only.
 keys. That is an ordinary aggregate with a map-side partial step, so a key holding a third of all
 rows is reduced inside each task before the shuffle instead of landing whole in one task.
 
-``number_within`` numbers the rows of each key 1..n without sending a key's rows to one task: each
-input partition numbers its own share and a small table of per-partition counts supplies offsets.
+``number_within`` numbers the rows of each key 1..n without sending a hot key's rows (or a pile of
+identical copies) to one task: such a group is split into content-hash buckets and a small table of
+per-bucket totals supplies offsets.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.operators.joins import small_lookup
+
 
 def top_k(df: DataFrame, order: list[Column], k: int | None, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` (which must break every tie), numbered from 1.
@@ -51,28 +54,39 @@ def best_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int =
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k).drop("_rn")
 
 
-def number_within(df: DataFrame, keys: list[str], order: list[Column], out_col: str) -> DataFrame:
-    """Add ``out_col``: the rows of each ``keys`` group numbered 1..n with no gaps.
+def number_within(df: DataFrame, keys: list[str], order: list[Column], out_col: str,
+                  hot_rows: int = 1_000_000, buckets: int = 1024, piece_rows: int = 1 << 20) -> DataFrame:
+    """Add ``out_col``: the rows of each ``keys`` group numbered 1..n with no gaps, in ``order``
+    (then by every column; identical rows are interchangeable). NULL keys form a group.
+
+    Every step is a deterministic function of the rows, so a re-run task or a re-evaluated branch
+    always agrees with the rest of the plan:
 
-    Which row gets which number is fixed only up to ``order``; rows equal on ``order`` are taken as
-    interchangeable. The work is split by input partition: a row's partition id joins the window
-    key, so a group holding a third of all rows (or a third of all rows as identical copies) is
-    numbered in as many tasks as it spans, and one count per (group, partition) gives each share
-    its offset. The input's partitioning must be reproducible (a file scan, or the output of a
-    hash or range shuffle) so that a re-run task sees the same rows.
+    * identical rows are collapsed to (row, copies) with a map-side aggregate;
+    * groups above ``hot_rows`` rows (found with a checked small lookup) are split into
+      ``buckets`` content-hash buckets, and rows with more than ``piece_rows`` copies into pieces,
+      so such a group is numbered in many tasks; the numbers then follow ``order`` within each
+      bucket only. Smaller groups stay in one bucket and are numbered exactly in ``order``;
+    * per-bucket totals give each bucket its offset, a running sum inside the bucket gives each
+      row its first number, and each piece expands to its copies with consecutive numbers.
     """
-    part = "_part"
-    tagged = df.withColumn(part, F.spark_partition_id())
-    shares = tagged.groupBy(*keys, part).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = shares.select(*keys, part, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    local = Window.partitionBy(*keys, part).orderBy(*order)
-    numbered = tagged.withColumn("_local", F.row_number().over(local)).alias("_rows")
-    offsets = offsets.select(*[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)], F.col(part).alias("_opart"),
-                             "_before")
-    # NULL keys form a group of their own, so the keys are matched null-safely.
-    on = [F.col(f"_rows.{k}").eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(keys)]
-    on.append(F.col(f"_rows.{part}") == F.col("_opart"))
-    return (numbered.join(offsets, on)
-            .select(*[F.col(f"_rows.{c}") for c in df.columns],
-                    (F.col("_before") + F.col("_local")).cast("int").alias(out_col)))
+    cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).withColumn("_gk", F.struct(*keys))
+    sizes = counted.groupBy("_gk").agg(F.sum("_m").alias("_size"))
+    hot = small_lookup(sizes.filter(F.col("_size") > hot_rows).select("_gk", F.lit(True).alias("_hot")))
+    pieces = (counted.join(hot, "_gk", "left")
+              .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                          F.floor((F.col("_m") - 1) / piece_rows).cast("long"))))
+              .withColumn("_len", F.least(F.col("_m") - F.col("_piece") * piece_rows, F.lit(piece_rows).cast("long")))
+              .withColumn("_bk", F.when(F.col("_hot"), F.pmod(F.xxhash64(*cols, "_piece"), F.lit(buckets)))
+                          .otherwise(F.lit(0).cast("long"))))
+    shares = pieces.groupBy("_gk", "_bk").agg(F.sum("_len").alias("_n"))
+    earlier = Window.partitionBy("_gk").orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = shares.select("_gk", "_bk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = (Window.partitionBy("_gk", "_bk").orderBy(*order, *[F.col(c) for c in cols], "_piece")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    first = F.col("_before") + F.coalesce(F.sum("_len").over(within), F.lit(0)) + 1
+    starts = pieces.join(offsets, ["_gk", "_bk"]).withColumn("_first", first)
+    last = (F.col("_first") + F.col("_len") - 1).cast("int")
+    numbers = F.explode(F.sequence(F.col("_first").cast("int"), last))
+    return starts.select(*cols, numbers.alias(out_col))

@@ -14,22 +14,28 @@ from tallyspark.operators import (
 
 def test_number_within_splits_a_hot_key_and_its_copies(spark):
     # Key 0 holds most rows, half of them identical copies; every partition holds part of it.
+    # Small thresholds make key 0 hot and cut its copies into pieces; the input is also given
+    # round-robin repartitioned, whose row placement differs between evaluations.
     df = (spark.range(0, 20000, numPartitions=8)
           .select(F.when(F.col("id") % 10 < 7, 0).otherwise(F.col("id") % 97 + 1).alias("k"),
                   F.when(F.col("id") % 2 == 0, F.lit(None)).otherwise(F.col("id") % 5).alias("v")))
-    out = number_within(df, ["k"], [F.col("v")], "n")
-    assert out.count() == 20000
-    per_key = out.groupBy("k").agg(F.count(F.lit(1)).alias("rows"), F.min("n").alias("lo"),
-                                   F.max("n").alias("hi"), F.count_distinct("n").alias("distinct"))
-    bad = per_key.filter((F.col("lo") != 1) | (F.col("hi") != F.col("rows")) | (F.col("distinct") != F.col("rows")))
-    assert bad.count() == 0
-    assert per_key.filter("k = 0").first().rows == 14000
+    for source in (df, df.repartition(9)):
+        out = number_within(source, ["k"], [F.col("v")], "n", hot_rows=1000, buckets=16, piece_rows=500)
+        assert out.count() == 20000
+        def counts(d):
+            return sorted((r.k, -1 if r.v is None else r.v, r["count"]) for r in d.groupBy("k", "v").count().collect())
+        assert counts(out) == counts(df)
+        per_key = out.groupBy("k").agg(F.count(F.lit(1)).alias("rows"), F.min("n").alias("lo"),
+                                       F.max("n").alias("hi"), F.count_distinct("n").alias("distinct"))
+        bad = per_key.filter((F.col("lo") != 1) | (F.col("hi") != F.col("rows")) | (F.col("distinct") != F.col("rows")))
+        assert bad.count() == 0
+        assert per_key.filter("k = 0").first().rows == 14000
 
 
 def test_number_within_follows_order_and_keeps_null_keys(spark):
     df = spark.createDataFrame([(1, "b"), (1, "a"), (1, "c"), (2, "z"), (2, "z"), (None, "q"), (None, "p")],
                                "k INT, v STRING")
-    got = sorted(((r.k or 0), r.v, r.n) for r in number_within(df.coalesce(1), ["k"], [F.col("v")], "n").collect())
+    got = sorted(((r.k or 0), r.v, r.n) for r in number_within(df.repartition(3), ["k"], [F.col("v")], "n").collect())
     assert got == [(0, "p", 1), (0, "q", 2), (1, "a", 1), (1, "b", 2), (1, "c", 3), (2, "z", 1), (2, "z", 2)]
 
 
