@@ -87,11 +87,17 @@ def runner_order_rejects(runs: DataFrame) -> DataFrame:
             .select("order_id", "r.column", "r.value"))
 
 
+def parse_order_lines(lines: DataFrame) -> DataFrame:
+    """Order lines with exclusions and extras as integer id arrays (empty when missing); every
+    row stays. Reports that never address a single line read this, without line numbers."""
+    return lines.select("order_id", "customer_id", "pizza_id", id_list("exclusions").alias("exclusions"),
+                        id_list("extras").alias("extras"), "order_time")
+
+
 def clean_customer_orders(lines: DataFrame) -> DataFrame:
     """Order lines with exclusions and extras as integer id arrays (empty when missing) and a
     line number 1..n within each order; identical lines stay separate and are interchangeable."""
-    parsed = lines.select("order_id", "customer_id", "pizza_id", id_list("exclusions").alias("exclusions"),
-                          id_list("extras").alias("extras"), "order_time")
+    parsed = parse_order_lines(lines)
     order = [F.col(c) for c in ("customer_id", "pizza_id", "order_time", "exclusions", "extras")]
     return number_within(parsed, ["order_id"], order, "line_no").select(
         "order_id", "line_no", "customer_id", "pizza_id", "exclusions", "extras", "order_time")
@@ -627,6 +633,10 @@ def clean_lines_from(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_customer_orders(lines_from(spark, source_dir))
 
 
+def parsed_lines_from(spark: SparkSession, source_dir: str) -> DataFrame:
+    return parse_order_lines(lines_from(spark, source_dir))
+
+
 def clean_runner_orders_job(spark, source_dir, target: str | None = None):
     """Clean the raw courier rows; store the table and the rejected values (replacing earlier runs)."""
     base = target or output_dir(spark, "runner_orders")
@@ -667,19 +677,19 @@ def largest_delivery_job(spark, source_dir):
 
 
 def changed_vs_unchanged_job(spark, source_dir):
-    return changed_vs_unchanged(clean_lines_from(spark, source_dir), couriers_from(spark, source_dir))
+    return changed_vs_unchanged(parsed_lines_from(spark, source_dir), couriers_from(spark, source_dir))
 
 
 def delivered_with_both_changes_job(spark, source_dir):
-    return delivered_with_both_changes(clean_lines_from(spark, source_dir), couriers_from(spark, source_dir))
+    return delivered_with_both_changes(parsed_lines_from(spark, source_dir), couriers_from(spark, source_dir))
 
 
 def top_extra_job(spark, source_dir):
-    return top_extra(clean_lines_from(spark, source_dir))
+    return top_extra(parsed_lines_from(spark, source_dir))
 
 
 def top_exclusion_job(spark, source_dir):
-    return top_exclusion(clean_lines_from(spark, source_dir))
+    return top_exclusion(parsed_lines_from(spark, source_dir))
 
 
 def hourly_volume_job(spark, source_dir):
@@ -695,7 +705,7 @@ def delivered_revenue_job(spark, source_dir):
 
 
 def revenue_with_extras_job(spark, source_dir):
-    return revenue_with_extras(clean_lines_from(spark, source_dir), couriers_from(spark, source_dir))
+    return revenue_with_extras(parsed_lines_from(spark, source_dir), couriers_from(spark, source_dir))
 
 
 def net_after_courier_pay_job(spark, source_dir):
