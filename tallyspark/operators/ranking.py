@@ -18,8 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.operators.joins import small_lookup
-
 
 def top_k(df: DataFrame, order: list[Column], k: int | None, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` (which must break every tie), numbered from 1.
@@ -63,7 +61,7 @@ def number_within(df: DataFrame, keys: list[str], order: list[Column], out_col:
     always agrees with the rest of the plan:
 
     * identical rows are collapsed to (row, copies) with a map-side aggregate;
-    * groups above ``hot_rows`` rows (found with a checked small lookup) are split into
+    * groups above ``hot_rows`` rows (at most rows / ``hot_rows`` of them) are split into
       ``buckets`` content-hash buckets, and rows with more than ``piece_rows`` copies into pieces,
       so such a group is numbered in many tasks; the numbers then follow ``order`` within each
       bucket only. Smaller groups stay in one bucket and are numbered exactly in ``order``;
@@ -73,7 +71,9 @@ def number_within(df: DataFrame, keys: list[str], order: list[Column], out_col:
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).withColumn("_gk", F.struct(*keys))
     sizes = counted.groupBy("_gk").agg(F.sum("_m").alias("_size"))
-    hot = small_lookup(sizes.filter(F.col("_size") > hot_rows).select("_gk", F.lit(True).alias("_hot")))
+    # At most rows / hot_rows groups are hot; adaptive execution broadcasts this table by its
+    # measured size at run time, with no separate job to count it first.
+    hot = sizes.filter(F.col("_size") > hot_rows).select("_gk", F.lit(True).alias("_hot"))
     pieces = (counted.join(hot, "_gk", "left")
               .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"),
                                                           F.floor((F.col("_m") - 1) / piece_rows).cast("long"))))
