@@ -1,12 +1,12 @@
 """Exact continuous percentiles without gathering an unbounded group's values in one task.
 
 Spark's ``percentile`` keeps a counter for every distinct value of a group inside one task. Over a
-histogram of (group, value) counts, reduced map-side, that is bounded by the distinct values of the
-widest group, which ``exact_percentiles`` measures first:
+histogram of (group, value) counts, reduced map-side and checkpointed once, that is bounded by the
+distinct values of the widest group, which ``exact_percentiles`` measures first:
 
 * up to ``max_distinct`` distinct values per group, Spark's ``percentile`` runs over the histogram
   with the counts as frequencies (one map of at most ``max_distinct`` entries per group);
-* beyond it, the percentiles are found rank by rank. The histogram is checkpointed; per group,
+* beyond it, the percentiles are found rank by rank over the same stored histogram; per group,
   bucket bounds come from a quantile sketch of the distinct values (small: one array per group,
   also checkpointed, so every later step buckets values the same way); per (group, bucket) totals
   give each bucket its offset in the group's order; the ranks that the percentiles need are located
@@ -33,15 +33,17 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[float
     NULL keys form a group of their own."""
     group = F.struct(*keys) if keys else F.lit(0)
     v = F.col(value).cast("double")
+    # The histogram is stored once (in the session's checkpoint folder): the size check and the
+    # percentiles then read it instead of aggregating the input twice.
     hist = (df.filter(v.isNotNull()).groupBy(group.alias(_GROUP), v.alias("_v"))
-            .agg(F.count(F.lit(1)).alias("_c")))
+            .agg(F.count(F.lit(1)).alias("_c"))).checkpoint()
     key_cols = [F.col(f"{_GROUP}.{k}").alias(k) for k in keys]
     widest = hist.groupBy(_GROUP).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
     if widest is None or widest <= max_distinct:
         q = F.percentile(F.col("_v"), F.array(*[F.lit(float(p)) for p in ps]), F.col("_c"))
         return (hist.groupBy(_GROUP).agg(q.alias("_q"))
                 .select(*key_cols, *[F.col("_q")[i].alias(c) for i, c in enumerate(out_cols)]))
-    return _bucketed(hist.checkpoint(), keys, ps, out_cols, buckets)
+    return _bucketed(hist, keys, ps, out_cols, buckets)
 
 
 def _bucketed(hist: DataFrame, keys: list[str], ps: list[float], out_cols: list[str], buckets: int) -> DataFrame:
