@@ -50,6 +50,38 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     append_version(df.withColumn(BATCH, F.lit(batch_id).cast("long")), path, [BATCH])
 
 
+def _snapshots_path(path: str) -> str:
+    return os.path.join(os.path.dirname(path.rstrip("/")), "snapshots")
+
+
+def _snapshot_batch(spark: SparkSession, path: str):
+    """The batch id of the newest compaction snapshot of the change table, or None."""
+    try:
+        return spark.read.parquet(_snapshots_path(path)).agg(F.max(BATCH)).first()[0]
+    except AnalysisException:
+        return None
+
+
+def compact_changes(spark: SparkSession, path: str, key: str, columns: list[str]) -> int | None:
+    """Store the current table as a snapshot under the newest batch id, so later reads skip every
+    older batch. Returns that batch id (None for an empty table).
+
+    The snapshot is appended as the newest write of that batch, so it wins over the batch's own
+    rows, and every later batch still wins over it; nothing is deleted. Run it between
+    micro-batches (for example from a scheduled job) while the stream keeps appending.
+    """
+    try:
+        top = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+    except AnalysisException:
+        return None
+    if top is None:
+        return None
+    current = latest(spark, path, key, columns)
+    write_batch(current, path, top)
+    append_version(spark.range(1).select(F.lit(top).cast("long").alias(BATCH)), _snapshots_path(path))
+    return top
+
+
 def latest(spark: SparkSession, path: str, key: str, columns: list[str], schema=None) -> DataFrame:
     """The current table: for each key, its row from the latest batch and latest write of that
     batch (a partial aggregate, so keys updated in many batches are reduced map-side). Before any
@@ -60,6 +92,10 @@ def latest(spark: SparkSession, path: str, key: str, columns: list[str], schema=
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
+    since = _snapshot_batch(spark, path)
+    if since is not None:
+        # A snapshot holds every key as of its batch: older batches are pruned from the read.
+        changes = changes.filter(F.col(BATCH) >= F.lit(since))
     values = [c for c in columns if c != key]
     when = F.struct(F.col(BATCH), F.col(VERSION))
     best = changes.groupBy(key).agg(F.max_by(F.struct(*values), when).alias("_row"))

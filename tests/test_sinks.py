@@ -29,3 +29,21 @@ def test_partition_rewrite_keeps_other_periods(spark, tmp_path):
     assert sorted(tuple(r) for r in current.collect()) == [(1, 11, 2020), (2, 20, 2021)]
     again = current_table(spark, path, ["payment_year"]).select("customer_id", "amount", "payment_year")
     assert sorted(tuple(r) for r in again.collect()) == [(1, 11, 2020), (2, 20, 2021)]
+
+
+def test_compaction_keeps_the_current_table_and_prunes_older_batches(spark, tmp_path):
+    from tallyspark.streaming.changes import compact_changes, latest, write_batch
+    path = str(tmp_path / "changes" / "table")
+    schema = "k INT, v STRING"
+    cols = ["k", "v"]
+    write_batch(spark.createDataFrame([(1, "a"), (2, "b")], schema), path, 0)
+    write_batch(spark.createDataFrame([(1, "a2")], schema), path, 1)
+    write_batch(spark.createDataFrame([(1, "a2")], schema), path, 1)          # a replayed batch
+    before = sorted(tuple(r) for r in latest(spark, path, "k", cols).collect())
+    assert before == [(1, "a2"), (2, "b")]
+    assert compact_changes(spark, path, "k", cols) == 1
+    assert sorted(tuple(r) for r in latest(spark, path, "k", cols).collect()) == before
+    write_batch(spark.createDataFrame([(2, "b3"), (3, "c")], schema), path, 2)
+    after = latest(spark, path, "k", cols)
+    assert sorted(tuple(r) for r in after.collect()) == [(1, "a2"), (2, "b3"), (3, "c")]
+    assert "batch_id" in after._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1][:200]
