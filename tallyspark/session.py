@@ -27,6 +27,9 @@ def build_session(master: str | None = None, app_name: str = "tallyspark",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Checkpoints written during a run (e.g. percentile histograms) are removed by Spark once
+        # nothing refers to them any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Streaming state (per-visit and per-customer aggregates) lives in RocksDB, off the JVM heap.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
