@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.plans.ledger import signed_amount
-from tallyspark.streaming.changes import job_paths, latest, stream_table, write_batch
+from tallyspark.streaming.changes import compact_changes, job_paths, latest, stream_table, write_batch
 
 BALANCE_COLUMNS = ["customer_id", "balance", "txns", "last_txn_date"]
 
@@ -23,9 +23,13 @@ def balance_updates(txns: DataFrame) -> DataFrame:
 
 
 def start_balance_stream(txns: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                         processing_time: str | None = None):
+                         processing_time: str | None = None, compact_every: int | None = None):
+    """Start the streaming query; with ``compact_every``, the change table is compacted after
+    every that many batches. Returns the ``StreamingQuery``."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*BALANCE_COLUMNS), table, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_changes(batch.sparkSession, table, "customer_id", BALANCE_COLUMNS)
 
     writer = (balance_updates(txns).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(upsert))
@@ -38,12 +42,13 @@ def current_balances(spark: SparkSession, table: str, schema=None) -> DataFrame:
     return latest(spark, table, "customer_id", BALANCE_COLUMNS, schema)
 
 
-def running_balance_stream_job(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+def running_balance_stream_job(spark: SparkSession, source_dir: str, max_files: int | None = None,
+                               compact_every: int | None = None) -> DataFrame:
     """Process every transaction available in ``source_dir`` (resuming from the checkpoint of an
     earlier run) and return the current balances."""
     table, checkpoint = job_paths(spark, "running_balance_stream", source_dir)
     txns = stream_table(spark, source_dir, "customer_transactions", max_files)
-    q = start_balance_stream(txns, table, checkpoint)
+    q = start_balance_stream(txns, table, checkpoint, compact_every=compact_every)
     q.awaitTermination()
     return current_balances(spark, table, balance_updates(txns).select(*BALANCE_COLUMNS).schema)
 

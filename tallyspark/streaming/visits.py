@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.plans.clickstream import CART_ADD, CLICK, IMPRESSION, PAGE_VIEW, PURCHASE, VISIT_COLUMNS, finish_visits
 from tallyspark.sources import read_table
-from tallyspark.streaming.changes import job_paths, latest, stream_table, write_batch
+from tallyspark.streaming.changes import compact_changes, job_paths, latest, stream_table, write_batch
 
 
 def visit_updates(events: DataFrame, pages: DataFrame) -> DataFrame:
@@ -34,10 +34,14 @@ def visit_updates(events: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def start_visit_stream(events: DataFrame, users: DataFrame, pages: DataFrame, campaigns: DataFrame,
-                       table: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
-    """Start the streaming query; returns the ``StreamingQuery``."""
+                       table: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None,
+                       compact_every: int | None = None):
+    """Start the streaming query; with ``compact_every``, the change table is compacted after
+    every that many batches. Returns the ``StreamingQuery``."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(finish_visits(batch, users, campaigns), table, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_changes(batch.sparkSession, table, "visit_id", VISIT_COLUMNS)
 
     writer = (visit_updates(events, pages).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(upsert))
@@ -49,12 +53,14 @@ def current_visits(spark: SparkSession, table: str) -> DataFrame:
     return latest(spark, table, "visit_id", VISIT_COLUMNS)
 
 
-def visit_summary_stream_job(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+def visit_summary_stream_job(spark: SparkSession, source_dir: str, max_files: int | None = None,
+                             compact_every: int | None = None) -> DataFrame:
     """Process every page event available in ``source_dir`` (resuming from the checkpoint of an
     earlier run) and return the current visit table."""
     table, checkpoint = job_paths(spark, "visit_summary_stream", source_dir)
     events = stream_table(spark, source_dir, "page_events", max_files)
     q = start_visit_stream(events, read_table(spark, source_dir, "users"), read_table(spark, source_dir, "page_hierarchy"),
-                           read_table(spark, source_dir, "campaigns"), table, checkpoint)
+                           read_table(spark, source_dir, "campaigns"), table, checkpoint,
+                           compact_every=compact_every)
     q.awaitTermination()
     return current_visits(spark, table)

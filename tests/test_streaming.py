@@ -48,13 +48,14 @@ def test_visit_stream_resumes_and_matches_batch(spark, arrivals, sf001):
     assert again.count() == final.count()
 
 
-def test_balance_stream_resumes_and_matches_batch(spark, tmp_path, sf001):
+@pytest.mark.parametrize("compact_every", [None, 1])
+def test_balance_stream_resumes_and_matches_batch(spark, tmp_path, sf001, compact_every):
     data = pq.read_table(os.path.join(sf001, "customer_transactions.parquet"))
     folder = tmp_path / "customer_transactions.parquet"
     os.makedirs(folder)
     half = data.num_rows // 2
     pq.write_table(data.slice(half), folder / "part-0.parquet")
-    balances.running_balance_stream_job(spark, str(tmp_path))
+    balances.running_balance_stream_job(spark, str(tmp_path), max_files=1, compact_every=compact_every)
     pq.write_table(data.slice(0, half), folder / "part-1.parquet")
-    final = balances.running_balance_stream_job(spark, str(tmp_path))
+    final = balances.running_balance_stream_job(spark, str(tmp_path), max_files=1, compact_every=compact_every)
     assert assert_same(final, duck(sf001), balances.RUNNING_BALANCE_STREAM_SQL) > 0
