@@ -19,7 +19,9 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _INSIDE_RUN = re.compile(f"[{SPACE}] (?:[{SPACE}]|$)")
 
 #: Words kept by one worker, twice over: when they are more, only those used since the last time stay.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
+#: Texts are split into words so many characters at a time, which bounds the memory for them.
+GROUP_CHARS = 2_000_000
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -63,6 +65,16 @@ class WordEncoder:
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as 32-bit integers."""
+        found, group, size = [], [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size >= GROUP_CHARS:
+                found += self.encode_group(group)
+                group, size = [], 0
+        return found + self.encode_group(group)
+
+    def encode_group(self, texts: list[str]) -> list[np.ndarray]:
         whole = [bool(_INSIDE_RUN.search(text)) for text in texts]
         parts = [[text] if uncut else text.split(" ") for text, uncut in zip(texts, whole)]
         self.learn({word for text in parts for word in text[1:]})
