@@ -20,7 +20,7 @@ from tallyspark.llm.repeats import Windows, covered, identified, repeated
 from tallyspark.llm.texts import read_texts
 
 WINDOW_WORDS = 50
-ANCHOR_WORDS = 12
+ANCHOR_WORDS = (12, 36)
 
 
 def text_words(text: str) -> list[bytes]:
@@ -33,7 +33,7 @@ def word_codes(text: str) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def without_repeated_phrases(docs: DataFrame, length: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
+def without_repeated_phrases(docs: DataFrame, length: int = WINDOW_WORDS, anchors: tuple[int, ...] = ANCHOR_WORDS) -> DataFrame:
     """(doc_id, n_words, n_removed, kept): the words of each text, joined by spaces, without repeated passages.
 
     A word goes if ``length`` words in a row over it also stand in a document with a smaller doc_id. Passages
@@ -51,7 +51,7 @@ def without_repeated_phrases(docs: DataFrame, length: int = WINDOW_WORDS, anchor
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"])
 
     texts = identified(docs)
-    runs = repeated(texts, Windows(length, anchor, word_codes), F.col("first.doc_id") < F.col("doc_id"))
+    runs = repeated(texts, Windows(length, anchors, word_codes), F.col("first.doc_id") < F.col("doc_id"))
     kept = (texts.join(runs, ["doc_id", "version"], "left").select("doc_id", "text", "starts", "counts")
             .mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept binary"))
     return kept.withColumn("doc_id", F.expr("nullif(doc_id, -9223372036854775808)"))

@@ -7,7 +7,8 @@ are a block. Equal windows have equal anchors, wherever they stand. So
 
 * a block whose anchor occurs once in the corpus holds no repeated window;
 * of blocks that are alike from end to end, all windows of all but the first are repeated;
-* only where different blocks share an anchor, at the ends of repeated passages, windows are compared singly.
+* only where different blocks share an anchor, at the ends of repeated passages, windows are looked at again,
+  in smaller blocks with longer anchors, and at last singly.
 
 Codes are 64-bit hashes and stand for what they hash. All grouping is by aggregates that combine before
 the shuffle, and joins of stored tables, which Spark splits where a key is frequent.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -68,25 +70,34 @@ def least(values: np.ndarray, width: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Windows:
-    """``length`` units make a window and ``anchor`` units an anchor; ``units`` gives the codes of a text's units."""
+    """``length`` units make a window, and first ``anchors[0]``, then ``anchors[1]`` and so on an anchor.
+
+    ``units`` gives the codes of a text's units.
+    """
 
     length: int
-    anchor: int
+    anchors: tuple[int, ...]
     units: Callable[[str], np.ndarray]
 
-    def blocks(self, text: str) -> tuple[np.ndarray, ...]:
-        """Of each block of a text: its first window, its number of windows, and the codes of anchor and content."""
+    def blocks(self, text: str, anchor: int, starts: list[int] | None, counts: list[int] | None) -> tuple[np.ndarray, ...]:
+        """Of each block of a text: its first window, its number of windows, and the codes of anchor and content.
+
+        Only the windows in the given runs are looked at, or all of them.
+        """
         units, found = self.units(text), []
+        wanted = np.ones(len(units), bool) if starts is None else covered(len(units), np.array(starts), np.array(counts), 1)
         stretch = int(_PLACE) + 1 - self.length
         for at in range(0, max(1, len(units) - self.length + 1), stretch):
             part = units[at:at + stretch + self.length - 1]
-            codes, short = window_codes(part, self.length), window_codes(part, self.anchor)
+            codes, short = window_codes(part, self.length), window_codes(part, anchor)
             if not len(codes):
                 continue
             places = np.arange(len(short), dtype=np.uint64)
-            anchors = least(short & ~_PLACE | places, self.length - self.anchor + 1) & _PLACE
-            first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+            anchors = least(short & ~_PLACE | places, self.length - anchor + 1) & _PLACE
+            own = wanted[at:at + len(codes)]
+            first = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (own[1:] != own[:-1])))
             last = np.append(first[1:], len(codes)) - 1
+            first, last = first[own[first]], last[own[first]]
             content = joined(joined(codes[first], codes[last]), (last - first).astype(np.uint64))
             found.append((first + at, last - first + 1, short[anchors[first].astype(np.int64)], content))
         return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, np.int64),) * 4
@@ -104,12 +115,13 @@ def _batch(columns: dict[str, tuple[pa.DataType, list[np.ndarray]]]) -> pa.Recor
          for kind, parts in columns.values()], names=list(columns))
 
 
-def corpus_blocks(docs: DataFrame, windows: Windows) -> DataFrame:
-    """(doc_id, version, start, n, anchor, content): the blocks of every text."""
+def corpus_blocks(docs: DataFrame, windows: Windows, anchor: int) -> DataFrame:
+    """(doc_id, version, start, n, anchor, content): the blocks of every text, or of its runs (starts, counts)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, versions, texts = batch.to_pydict().values()
-            found = [windows.blocks(text) for text in texts]
+            ids, versions, texts, *runs = batch.to_pydict().values()
+            runs = zip(*runs) if runs else [(None, None)] * len(ids)
+            found = [windows.blocks(text, anchor, *run) for text, run in zip(texts, runs)]
             sizes = [len(x[0]) for x in found]
             starts, counts, anchors, contents = map(list, zip(*found)) if found else ([],) * 4
             yield _batch({"doc_id": (pa.int64(), [np.repeat(np.array(ids, np.int64), sizes)]),
@@ -121,22 +133,26 @@ def corpus_blocks(docs: DataFrame, windows: Windows) -> DataFrame:
     return docs.mapInArrow(cut, "doc_id long, version int, start int, n int, anchor long, content long")
 
 
-def single_windows(docs: DataFrame, blocks: DataFrame, windows: Windows) -> DataFrame:
-    """(doc_id, version, start, code): each window of the given blocks."""
+def single_windows(docs: DataFrame, windows: Windows) -> DataFrame:
+    """(doc_id, version, start, code): each window in the runs (starts, counts) of every text."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {"doc_id": (pa.int64(), []), "version": (pa.int32(), []), "start": (pa.int32(), []), "code": (pa.int64(), [])}
-            for doc_id, version, text, own in zip(*batch.to_pydict().values()):
+            for doc_id, version, text, starts, counts in zip(*batch.to_pydict().values()):
                 codes = window_codes(windows.units(text), windows.length).view(np.int64)
-                starts = np.concatenate([np.arange(b["start"], b["start"] + b["n"]) for b in own])
-                for name, values in (("doc_id", np.full(len(starts), doc_id)), ("version", np.full(len(starts), version)),
-                                     ("start", starts), ("code", codes[starts])):
+                own = np.flatnonzero(covered(len(codes), np.array(starts), np.array(counts), 1))
+                for name, values in (("doc_id", np.full(len(own), doc_id)), ("version", np.full(len(own), version)),
+                                     ("start", own), ("code", codes[own])):
                     rows[name][1].append(values)
             yield _batch(rows)
 
-    own = blocks.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n")).alias("own"))
-    return (docs.dropDuplicates(["doc_id", "version"]).join(own, ["doc_id", "version"]).select("doc_id", "version", "text", "own")
-            .mapInArrow(each, "doc_id long, version int, start int, code long"))
+    return docs.mapInArrow(each, "doc_id long, version int, start int, code long")
+
+
+def text_runs(rows: DataFrame) -> DataFrame:
+    """(doc_id, version, starts, counts): the rows (start, n) of each text together."""
+    runs = rows.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
+    return runs.select("doc_id", "version", F.col("runs.start").alias("starts"), F.col("runs.n").alias("counts"))
 
 
 def with_first(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -152,18 +168,21 @@ def repeated(docs: DataFrame, windows: Windows, earlier: Column) -> DataFrame:
     ``docs`` comes from ``identified``. ``earlier`` says whether ``first``, a struct of doc_id, version and
     start, counts as earlier than a row with these columns.
     """
-    blocks = corpus_blocks(docs, windows)
-    shared = blocks.groupBy("anchor").count().where("count > 1").select("anchor")
-    blocks = stored(blocks.join(stored(shared, "shared-anchors"), "anchor"), "shared-blocks")
-    blocks = stored(with_first(blocks, "content", "first-blocks").withColumn("known", F.coalesce(earlier, F.lit(False))).drop("first"),
-                    "known-blocks")
-    mixed = blocks.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b").select("anchor")
-    open_blocks = blocks.where("not known").join(stored(mixed, "mixed-anchors"), "anchor")
-    singles = stored(single_windows(docs, open_blocks, windows), "single-windows")
-    late = with_first(singles, "code", "first-windows").where(earlier).select("doc_id", "version", "start", F.lit(1).alias("n"))
-    known = blocks.where("known").select("doc_id", "version", "start", "n")
-    runs = known.union(late).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    return runs.select("doc_id", "version", F.col("runs.start").alias("starts"), F.col("runs.n").alias("counts"))
+    looked_at, found = docs, []
+    for anchor in windows.anchors:
+        blocks = corpus_blocks(looked_at, windows, anchor)
+        shared = blocks.groupBy("anchor").count().where("count > 1").select("anchor")
+        blocks = stored(blocks.join(stored(shared, "shared-anchors"), "anchor"), "shared-blocks")
+        known = with_first(blocks, "content", "first-blocks").withColumn("known", F.coalesce(earlier, F.lit(False)))
+        blocks = stored(known.select("doc_id", "version", "start", "n", "anchor", "content", "known"), "known-blocks")
+        found.append(blocks.where("known").select("doc_id", "version", "start", "n"))
+        mixed = blocks.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b").select("anchor")
+        runs = stored(text_runs(blocks.where("not known").join(stored(mixed, "mixed-anchors"), "anchor")), "open-runs")
+        looked_at = (docs.dropDuplicates(["doc_id", "version"]).join(runs, ["doc_id", "version"])
+                     .select("doc_id", "version", "text", "starts", "counts"))
+    singles = stored(single_windows(looked_at, windows), "single-windows")
+    late = with_first(singles, "code", "first-windows").where(earlier)
+    return text_runs(reduce(DataFrame.union, [*found, late.select("doc_id", "version", "start", F.lit(1).alias("n"))]))
 
 
 def covered(size: int, starts: np.ndarray | None, counts: np.ndarray | None, length: int) -> np.ndarray:

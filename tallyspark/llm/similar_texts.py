@@ -73,12 +73,15 @@ def frequencies(docs: DataFrame) -> np.ndarray:
     return result.ravel()
 
 
-def prefix(codes: np.ndarray, counts: np.ndarray) -> tuple[int, np.ndarray]:
-    """The matches that a set asks for, and the shingles among which they must be, the rarest ones."""
+def prefix(codes: np.ndarray, counts: np.ndarray, chance: float) -> tuple[int, np.ndarray]:
+    """The matches that a set asks for, and the shingles among which they must be, the rarest ones.
+
+    ``chance`` is what a slot of ``counts`` has of other shingles on average.
+    """
     often = counts[slots(codes)]
     order = np.lexsort((codes, often))
     need = -(-PERCENT * len(codes) // 100)
-    candidates = np.maximum(often[order[:len(codes) - need + 1]] - 2 * counts.mean() - 1, 0).mean()
+    candidates = np.maximum(often[order[:len(codes) - need + 1]] - 2 * chance - 1, 0).mean()
     matches = min(1 + int(np.log2(1 + candidates) / 2), MOST_MATCHES, need)
     return matches, codes[order[:len(codes) - need + matches]]
 
@@ -86,10 +89,11 @@ def prefix(codes: np.ndarray, counts: np.ndarray) -> tuple[int, np.ndarray]:
 def text_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     """(doc_id, n_shingles, set_id, matches, prefix) of each text; equal sets have equal ids, an empty one has none."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance = counts.mean()
         for batch in batches:
             ids, texts = batch.to_pydict().values()
             sets = [shingles(text) for text in texts]
-            found = [prefix(codes, counts) if len(codes) else (0, codes) for codes in sets]
+            found = [prefix(codes, counts, chance) if len(codes) else (0, codes) for codes in sets]
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids, pa.int64()), pa.array([len(codes) for codes in sets], pa.int64()),
                 pa.array([set_id(codes) for codes in sets], pa.int64()), pa.array([m for m, _ in found], pa.int32()),
@@ -115,7 +119,7 @@ def members(sets: DataFrame) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, codes): the whole sets with the ids in ``wanted``, each from one of its texts."""
+    """(set_id, codes): the whole sets with the ids in ``wanted``, each from one doc_id; its rows may repeat a set."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(text) for text in batch.column(0).to_pylist()]
@@ -124,7 +128,7 @@ def whole_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame
 
     one = sets.join(wanted, "set_id").groupBy("set_id").agg(F.min(F.coalesce("doc_id", F.lit(-1))).alias("one"))
     texts = docs.join(one, F.coalesce(docs["doc_id"], F.lit(-1)) == one["one"]).select("text")
-    return texts.mapInArrow(rows, "set_id long, codes binary").where("set_id is not null").dropDuplicates(["set_id"])
+    return texts.mapInArrow(rows, "set_id long, codes binary").where("set_id is not null")
 
 
 def similar(pairs: DataFrame, own: DataFrame, whole: DataFrame) -> DataFrame:

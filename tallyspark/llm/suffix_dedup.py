@@ -14,7 +14,7 @@ from tallyspark.llm.repeats import Windows, covered, identified, repeated
 from tallyspark.llm.texts import read_texts
 
 LENGTH = 100
-ANCHOR_BYTES = 40
+ANCHOR_BYTES = (40, 80)
 
 _BYTE_CODES = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 
@@ -27,7 +27,7 @@ def byte_codes(text: str) -> np.ndarray:
     return _BYTE_CODES[np.frombuffer(utf8(text), np.uint8)]
 
 
-def without_repeated_bytes(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR_BYTES) -> DataFrame:
+def without_repeated_bytes(docs: DataFrame, length: int = LENGTH, anchors: tuple[int, ...] = ANCHOR_BYTES) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): each text as UTF-8 without its repeated bytes.
 
     A byte goes if a string of ``length`` bytes over it also starts earlier: in a document with a smaller
@@ -47,7 +47,7 @@ def without_repeated_bytes(docs: DataFrame, length: int = LENGTH, anchor: int =
 
     texts = identified(docs)
     earlier = F.col("first") < F.struct("doc_id", "version", "start")
-    runs = repeated(texts, Windows(length, anchor, byte_codes), earlier)
+    runs = repeated(texts, Windows(length, anchors, byte_codes), earlier)
     kept = (texts.join(runs, ["doc_id", "version"], "left").select("doc_id", "text", "starts", "counts")
             .mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
     return kept.withColumn("doc_id", F.expr("nullif(doc_id, -9223372036854775808)"))
