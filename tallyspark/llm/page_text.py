@@ -129,16 +129,15 @@ class Field(NamedTuple):
         if not len(features):
             return []
         (stay0, rise), (fall, stay1) = self.follows.tolist()
-        zero, one, back = 0.0, 0.0, []
-        for score in (features @ self.weights).tolist():
+        first, *rest = (features @ self.weights).tolist()
+        zero, one, back = 0.0, first, []
+        for score in rest:
             from_one = (zero + stay0 < one + fall, zero + rise < one + stay1)
             zero, one = max(zero + stay0, one + fall), max(zero + rise, one + stay1) + score
             back.append(from_one)
-        label = int(one > zero)
-        found = []
+        found = [int(one > zero)]
         for from_one in reversed(back):
-            found.append(label)
-            label = int(from_one[label])
+            found.append(int(from_one[found[-1]]))
         return found[::-1]
 
 
