@@ -1,7 +1,7 @@
 """Reusable DataFrame operators composed from Spark's built-in relational operations."""
 
 from tallyspark.operators.ranking import top_k, best_per_group, first_per_group, number_within
-from tallyspark.operators.joins import asof_first, interval_label, small_lookup
+from tallyspark.operators.joins import asof_first, interval_label
 from tallyspark.operators.windows import (
     moving_average, weighted_moving_average, exponential_moving_average, running_total,
 )
@@ -10,7 +10,7 @@ from tallyspark.operators.quality import duplicate_report, regex_clean, summary_
 
 __all__ = [
     "top_k", "best_per_group", "first_per_group", "number_within",
-    "asof_first", "interval_label", "small_lookup",
+    "asof_first", "interval_label",
     "moving_average", "weighted_moving_average", "exponential_moving_average", "running_total",
     "exact_percentiles",
     "duplicate_report", "regex_clean", "summary_statistics", "value_shapes",

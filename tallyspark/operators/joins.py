@@ -6,7 +6,6 @@
   expanded to the calendar days they cover and joined on the day, an equi-join, so no nested-loop
   or Cartesian plan appears however many ranges there are; a day's candidates are then tested
   against the exact bounds.
-* ``small_lookup``: mark a lookup of checked, bounded size for broadcast.
 """
 
 from __future__ import annotations
@@ -14,19 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookups above this many rows are joined by shuffle rather than broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def small_lookup(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``limit`` rows; otherwise leave the strategy to Spark.
-
-    The row count is checked with one small job, so a lookup that unexpectedly grows is shuffled
-    instead of being copied to every executor.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
 
 def asof_first(facts: DataFrame, anchors: DataFrame, key: str, fact_time: str, anchor_time: str,
                values: list[str], after: bool = True, tie_fields: list[Column] | None = None) -> DataFrame:

@@ -21,8 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.operators.joins import small_lookup
-
 _GROUP = "_group"
 
 
@@ -53,7 +51,7 @@ def _bucketed(hist: DataFrame, keys: list[str], ps: list[float], out_cols: list[
               .agg(F.percentile_approx("_v", cuts, 10 * buckets).alias("_bounds"), F.sum("_c").alias("_n"))
               .checkpoint())
     bucket = F.size(F.filter(F.col("_bounds"), lambda x: x < F.col("_v")))
-    bucketed = hist.join(small_lookup(bounds.select(_GROUP, "_bounds")), _GROUP).select(
+    bucketed = hist.join(bounds.select(_GROUP, "_bounds"), _GROUP).select(
         _GROUP, "_v", "_c", bucket.alias("_b"))
 
     totals = bucketed.groupBy(_GROUP, "_b").agg(F.sum("_c").alias("_bc"))

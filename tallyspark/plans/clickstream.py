@@ -268,8 +268,12 @@ def visit_summary(events: DataFrame, users: DataFrame, pages: DataFrame, campaig
 
 
 def finish_visits(visits: DataFrame, users: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Attach the user and campaign to per-visit aggregates and format the cart list."""
-    owners = users.select("cookie_id", "user_id").dropDuplicates(["cookie_id"])
+    """Attach the user and campaign to per-visit aggregates and format the cart list.
+
+    Repeated users rows are copies. ``distinct`` on both columns leaves the join its own shuffle, so that
+    Spark can split the visits of a busy cookie over tasks.
+    """
+    owners = users.select("cookie_id", "user_id").distinct()
     names = F.transform(F.col("_cart"), lambda x: x["page_name"])
     with_user = (visits.join(owners, "cookie_id", "left")
                  .withColumn("cart_products", F.when(F.size("_cart") > 0, F.array_join(names, ", "))))

@@ -42,7 +42,9 @@ def write_clean_interest_metrics(panel: DataFrame, path: str) -> DataFrame:
 
 
 def records_per_month(panel: DataFrame) -> DataFrame:
-    return typed_panel(panel).groupBy("month_year").agg(F.count(F.lit(1)).alias("records"))
+    """Rows per month, the missing month first."""
+    counts = typed_panel(panel).groupBy("month_year").agg(F.count(F.lit(1)).alias("records"))
+    return counts.orderBy(F.asc_nulls_first("month_year"))
 
 
 def null_month_rate(panel: DataFrame) -> DataFrame:

@@ -33,21 +33,6 @@ VEGETARIAN = 2
 VEGETARIAN_PRICE, STANDARD_PRICE = 10, 12
 PICKUP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
-# The standard menu: pizza names, their recipes (topping ids) and topping names.
-MENU_PIZZAS = [(1, "Meatlovers"), (2, "Vegetarian")]
-MENU_RECIPES = [(1, "1, 2, 3, 4, 5, 6, 8, 10"), (2, "4, 6, 7, 9, 11, 12")]
-MENU_TOPPINGS = [
-    (1, "Bacon"), (2, "BBQ Sauce"), (3, "Beef"), (4, "Cheese"), (5, "Chicken"), (6, "Mushrooms"),
-    (7, "Onions"), (8, "Pepperoni"), (9, "Peppers"), (10, "Salami"), (11, "Tomatoes"), (12, "Tomato Sauce"),
-]
-
-
-def standard_menu(spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The standard menu as (names, recipes, toppings) DataFrames."""
-    return (spark.createDataFrame(MENU_PIZZAS, "pizza_id INT, pizza_name STRING"),
-            spark.createDataFrame(MENU_RECIPES, "pizza_id INT, toppings STRING"),
-            spark.createDataFrame(MENU_TOPPINGS, "topping_id INT, topping_name STRING"))
-
 
 # ---------------------------------------------------------------- cleaning
 
@@ -195,9 +180,9 @@ def customer_pizza_counts(lines: DataFrame) -> DataFrame:
 
 def largest_delivery(lines: DataFrame, couriers: DataFrame) -> DataFrame:
     per = delivered_lines(lines, couriers).groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
-    top = per.agg(F.max("n").alias("max_items"))
-    return (top.join(per, per["n"] == top["max_items"], "left")
-            .groupBy("max_items").agg(F.count("n").alias("orders_with_max")))
+    sizes = per.groupBy("n").agg(F.count(F.lit(1)).alias("orders"))
+    top = sizes.agg(F.max(F.struct("n", "orders")).alias("top"))
+    return top.select(F.col("top.n").alias("max_items"), F.coalesce("top.orders", F.lit(0).cast("long")).alias("orders_with_max"))
 
 
 def changed_vs_unchanged(clean_lines: DataFrame, couriers: DataFrame) -> DataFrame:
@@ -430,25 +415,12 @@ FROM {_RUNS_SQL} GROUP BY 1
 
 # ---------------------------------------------------------------- menu and ingredients
 
-# Topping catalogs up to this many rows are mapped to names with one broadcast lookup map;
-# larger ones are joined by shuffle instead.
-TOPPING_MAP_LIMIT = 100_000
 _NO_IDS = "array<int>"
 
 
-def pizza_menu(names: DataFrame, recipes: DataFrame) -> DataFrame:
-    """One row per pizza: id, name and standard recipe as an id array (a small lookup, joined to
-    order lines on ``pizza_id``)."""
-    return (names.join(recipes.select("pizza_id", id_list("toppings").alias("recipe")), "pizza_id", "full")
-            .select("pizza_id", "pizza_name", F.coalesce("recipe", F.array().cast(_NO_IDS)).alias("recipe")))
-
-
-def _topping_map(toppings: DataFrame) -> Column | None:
-    """The topping catalog as one map value (a scalar subquery, computed once and shipped to every
-    task) when the catalog has at most ``TOPPING_MAP_LIMIT`` rows; None when it is larger."""
-    if toppings.limit(TOPPING_MAP_LIMIT + 1).count() > TOPPING_MAP_LIMIT:
-        return None
-    return toppings.agg(F.map_from_entries(F.collect_list(F.struct("topping_id", "topping_name")))).scalar()
+def pizza_menu(recipes: DataFrame) -> DataFrame:
+    """One row per pizza: id, name and standard recipe as an id array."""
+    return recipes.select("pizza_id", "pizza_name", F.coalesce(id_list("toppings"), F.array().cast(_NO_IDS)).alias("recipe"))
 
 
 def _fallback_name(i: Column) -> Column:
@@ -459,17 +431,9 @@ def with_topping_names(df: DataFrame, keys: list[str], columns: dict[str, str],
     """Add, for each ``out: ids`` pair in ``columns``, an array of the topping names of the id
     array ``ids`` in the same order (unknown ids read 'topping <id>').
 
-    Small catalogs use one broadcast map and array functions per row; a large catalog is joined
-    instead: ids are exploded with their position, joined to the catalog by shuffle and gathered
-    back per ``keys`` (which must identify a row) in position order.
+    Ids are exploded with their position, joined to the catalog and gathered back per ``keys``,
+    which must identify a row, in position order.
     """
-    lookup = _topping_map(toppings)
-    if lookup is not None:
-        # The map is staged as a column first: Spark accepts no subquery inside a lambda.
-        df = df.withColumn("_tmap", lookup)
-        for out, ids in columns.items():
-            df = df.withColumn(out, F.transform(F.col(ids), lambda i: F.coalesce(F.col("_tmap")[i], _fallback_name(i))))
-        return df.drop("_tmap")
     cat = toppings.select(F.col("topping_id").alias("_tid"), F.col("topping_name").alias("_tname"))
     for out, ids in columns.items():
         parts = (df.select(*keys, F.posexplode(ids).alias("_pos", "_tid"))
@@ -487,39 +451,37 @@ def _alphabetical(names: Column) -> Column:
     return F.transform(F.array_sort(keyed), lambda x: x["n"])
 
 
-def recipe_ingredients(lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+def recipe_ingredients(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """Each ordered pizza's standard ingredient names, alphabetical and joined by ', ', with the
     number of items ordered."""
     ordered = lines.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("items"))
-    menu = ordered.join(pizza_menu(names, recipes), "pizza_id", "left").withColumn(
+    menu = ordered.join(pizza_menu(recipes), "pizza_id", "left").withColumn(
         "recipe", F.coalesce("recipe", F.array().cast(_NO_IDS)))
     named = with_topping_names(menu, ["pizza_id"], {"_names": "recipe"}, toppings)
     return named.select("pizza_id", "pizza_name", F.array_join(_alphabetical(F.col("_names")), ", ").alias("ingredients"),
                         "items")
 
 
-def common_ingredients(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Toppings found in the standard recipe of every pizza that has been ordered (relational
-    division: a topping's recipe count equals the number of ordered pizzas)."""
-    ordered = lines.select("pizza_id").distinct()
-    parts = (recipes.join(ordered, "pizza_id", "left_semi")
-             .select("pizza_id", F.explode(F.array_distinct(id_list("toppings"))).alias("topping_id")))
-    total = ordered.agg(F.count(F.lit(1))).scalar()
-    per = parts.groupBy("topping_id").agg(F.count(F.lit(1)).alias("_in"))
+def common_ingredients(recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Toppings that every standard recipe has, ordered or not (relational division: as many
+    recipes hold the topping as there are)."""
+    parts = recipes.select("pizza_id", F.explode(F.array_distinct(id_list("toppings"))).alias("topping_id"))
+    total = recipes.agg(F.count_distinct("pizza_id")).scalar()
+    per = parts.groupBy("topping_id").agg(F.count_distinct("pizza_id").alias("_in"))
     return (per.filter(F.col("_in") == total)
             .join(toppings, "topping_id", "left").select("topping_id", "topping_name"))
 
 
-def _with_menu(clean_lines: DataFrame, names: DataFrame, recipes: DataFrame) -> DataFrame:
-    return clean_lines.join(pizza_menu(names, recipes), "pizza_id", "left").withColumn(
+def _with_menu(clean_lines: DataFrame, recipes: DataFrame) -> DataFrame:
+    return clean_lines.join(pizza_menu(recipes), "pizza_id", "left").withColumn(
         "recipe", F.coalesce("recipe", F.array().cast(_NO_IDS))).withColumn(
         "pizza_name", F.coalesce("pizza_name", F.concat(F.lit("pizza "), F.col("pizza_id").cast("string"))))
 
 
-def order_line_labels(clean_lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+def order_line_labels(clean_lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """'Name - Exclude a, b - Extra c, d' per order line; the parts appear only when non-empty
     and list each topping once, in written order."""
-    lines = _with_menu(clean_lines, names, recipes).withColumn("_x", F.array_distinct("exclusions")) \
+    lines = _with_menu(clean_lines, recipes).withColumn("_x", F.array_distinct("exclusions")) \
         .withColumn("_e", F.array_distinct("extras"))
     named = with_topping_names(lines, ["order_id", "line_no"], {"_xn": "_x", "_en": "_e"}, toppings)
     label = F.concat_ws(
@@ -534,10 +496,10 @@ def _line_ingredient_ids() -> Column:
     return F.concat(F.array_except(F.col("recipe"), F.col("exclusions")), F.col("extras"))
 
 
-def order_line_ingredients(clean_lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+def order_line_ingredients(clean_lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """Each line's ingredients: recipe minus exclusions plus extras, alphabetical, an ingredient
     present twice shown as '2xName'. Counted per line with array functions, no explode."""
-    lines = _with_menu(clean_lines, names, recipes).withColumn("_ids", _line_ingredient_ids())
+    lines = _with_menu(clean_lines, recipes).withColumn("_ids", _line_ingredient_ids())
     lines = lines.withColumn("_u", F.array_distinct("_ids")).withColumn(
         "_c", F.transform("_u", lambda i: F.size(F.filter(F.col("_ids"), lambda j: j == i))))
     named = with_topping_names(lines, ["order_id", "line_no"], {"_n": "_u"}, toppings)
@@ -549,25 +511,24 @@ def order_line_ingredients(clean_lines: DataFrame, names: DataFrame, recipes: Da
                         F.concat_ws(": ", F.col("pizza_name"), F.array_join(text, ", ")).alias("ingredients"))
 
 
-def ingredient_usage(clean_lines: DataFrame, couriers: DataFrame, names: DataFrame, recipes: DataFrame,
+def ingredient_usage(clean_lines: DataFrame, couriers: DataFrame, recipes: DataFrame,
                      toppings: DataFrame) -> DataFrame:
     """Total units of each ingredient in delivered items (recipe minus exclusions plus extras)."""
-    d = _with_menu(delivered_lines(clean_lines, couriers), names, recipes)
+    d = _with_menu(delivered_lines(clean_lines, couriers), recipes)
     used = d.select(F.explode(_line_ingredient_ids()).alias("topping_id"))
     per = used.groupBy("topping_id").agg(F.count(F.lit(1)).alias("units"))
     return per.join(toppings, "topping_id", "left").select("topping_id", "topping_name", "units")
 
 
-def extend_catalog(lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame,
+def extend_catalog(lines: DataFrame, recipes: DataFrame, toppings: DataFrame,
                    new_name: str = "Supreme") -> DataFrame:
     """Add a pizza whose recipe is every topping and list the menu: id, name, ingredient names
     and items ordered so far (0 for the new pizza)."""
     every = toppings.agg(F.array_join(F.array_sort(F.collect_list("topping_id")).cast("array<string>"), ", ")).scalar()
-    new_id = F.max("pizza_id") + 1
-    all_names = names.unionByName(names.agg(new_id.alias("pizza_id"), F.lit(new_name).alias("pizza_name")))
-    all_recipes = recipes.unionByName(names.agg(new_id.alias("pizza_id"), every.alias("toppings")))
+    new = recipes.agg((F.max("pizza_id") + 1).alias("pizza_id"), F.lit(new_name).alias("pizza_name"), every.alias("toppings"))
+    all_recipes = recipes.select("pizza_id", "pizza_name", "toppings").unionByName(new)
     counts = lines.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("items"))
-    menu = pizza_menu(all_names, all_recipes).join(counts, "pizza_id", "left")
+    menu = pizza_menu(all_recipes).join(counts, "pizza_id", "left")
     named = with_topping_names(menu, ["pizza_id"], {"_names": "recipe"}, toppings)
     return named.select("pizza_id", "pizza_name", F.array_join(_alphabetical(F.col("_names")), ", ").alias("ingredients"),
                         F.coalesce("items", F.lit(0).cast("long")).alias("items"))
@@ -576,9 +537,10 @@ def extend_catalog(lines: DataFrame, names: DataFrame, recipes: DataFrame, toppi
 # ---------------------------------------------------------------- couriers and ratings
 
 def weekly_signups(runners: DataFrame, origin: dt.date) -> DataFrame:
-    """Couriers signing up per 7-day period counted from ``origin``."""
+    """Couriers signing up per 7-day period counted from ``origin``. A courier counts once, and one
+    without a sign-up date not at all."""
     week = F.floor(F.datediff("registration_date", F.lit(origin)) / 7).cast("int")
-    return (runners.groupBy(week.alias("week")).agg(F.count(F.lit(1)).alias("runners"))
+    return (runners.where("registration_date is not null").distinct().groupBy(week.alias("week")).agg(F.count(F.lit(1)).alias("runners"))
             .select("week", F.date_add(F.lit(origin), F.col("week") * 7).alias("week_start"), "runners"))
 
 
@@ -738,3 +700,54 @@ def delivery_speed_job(spark, source_dir):
 
 def courier_success_rate_job(spark, source_dir):
     return courier_success_rate(couriers_from(spark, source_dir))
+
+
+def _recipes(spark, source_dir):
+    return read_table(spark, source_dir, "pizza_recipes")
+
+
+def _toppings(spark, source_dir):
+    return read_table(spark, source_dir, "pizza_toppings")
+
+
+def _ratings(spark, source_dir):
+    return read_table(spark, source_dir, "ratings")
+
+
+def common_ingredients_job(spark, source_dir):
+    return common_ingredients(_recipes(spark, source_dir), _toppings(spark, source_dir))
+
+
+def recipe_ingredients_job(spark, source_dir):
+    return recipe_ingredients(lines_from(spark, source_dir), _recipes(spark, source_dir), _toppings(spark, source_dir))
+
+
+def order_line_labels_job(spark, source_dir):
+    return order_line_labels(clean_lines_from(spark, source_dir), _recipes(spark, source_dir), _toppings(spark, source_dir))
+
+
+def order_line_ingredients_job(spark, source_dir):
+    return order_line_ingredients(clean_lines_from(spark, source_dir), _recipes(spark, source_dir), _toppings(spark, source_dir))
+
+
+def ingredient_usage_job(spark, source_dir):
+    return ingredient_usage(parsed_lines_from(spark, source_dir), couriers_from(spark, source_dir),
+                            _recipes(spark, source_dir), _toppings(spark, source_dir))
+
+
+def extend_catalog_job(spark, source_dir):
+    return extend_catalog(lines_from(spark, source_dir), _recipes(spark, source_dir), _toppings(spark, source_dir))
+
+
+def order_ratings_job(spark, source_dir, target: str | None = None):
+    """Store the valid ratings of delivered orders, and beside them the rejected ones with the reason."""
+    base = target or output_dir(spark, "order_ratings")
+    return write_order_ratings(_ratings(spark, source_dir), couriers_from(spark, source_dir), base + "/ratings", base + "/rejects")
+
+
+def delivery_report_job(spark, source_dir):
+    return delivery_report(lines_from(spark, source_dir), couriers_from(spark, source_dir), _ratings(spark, source_dir))
+
+
+def weekly_signups_job(spark, source_dir, origin: dt.date = dt.date(2019, 7, 1)):
+    return weekly_signups(read_table(spark, source_dir, "runners"), origin)

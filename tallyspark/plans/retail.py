@@ -333,10 +333,6 @@ FROM c
 
 # ---------------------------------------------------------------- baskets
 
-# Baskets with more distinct products than this have their triples generated across tasks.
-WIDE_BASKET = 64
-
-
 def basket_triples(lines: DataFrame, products: DataFrame, k: int | None = 1) -> DataFrame:
     """Most common unordered triples of distinct catalog products bought in one transaction.
 
@@ -346,14 +342,10 @@ def basket_triples(lines: DataFrame, products: DataFrame, k: int | None = 1) ->
     """
     catalog = products.select(F.col("product_id").alias("prod_id"), "product_name")
     items = lines.filter(F.col("qty") >= 1).select("txn_id", "prod_id").join(catalog, "prod_id")
-    baskets = items.groupBy("txn_id").agg(F.array_sort(F.collect_set("product_name")).alias("b"))
+    baskets = items.groupBy("txn_id").agg(F.array_sort(F.collect_set(F.struct("product_name", "prod_id"))).alias("b"))
     baskets = baskets.filter(F.size("b") >= 3)
     n = F.size("b")
     firsts = baskets.select("txn_id", F.col("b"), F.posexplode(F.slice("b", 1, n - 2)).alias("i", "p1"))
-    # A wide basket yields O(n^2) triples per first product: its (basket, first product) rows are
-    # spread over tasks before the inner explodes, so one basket's triples never fill one task.
-    wide = F.size("b") > WIDE_BASKET
-    firsts = firsts.filter(~wide).unionByName(firsts.filter(wide).repartition("txn_id", "i"))
     triples = (firsts
                .select(F.col("b"), "i", "p1",
                        F.posexplode(F.slice("b", F.col("i") + 2, n)).alias("j", "p2"))
@@ -361,17 +353,16 @@ def basket_triples(lines: DataFrame, products: DataFrame, k: int | None = 1) ->
                        F.explode(F.slice("b", F.col("i") + F.col("j") + 3, n)).alias("p3")))
     counts = triples.groupBy("p1", "p2", "p3").agg(F.count(F.lit(1)).alias("transactions"))
     ranked = top_k(counts, [F.col("transactions").desc(), F.col("p1"), F.col("p2"), F.col("p3")], k)
-    return ranked.select("rank", F.col("p1").alias("product_1"), F.col("p2").alias("product_2"),
-                         F.col("p3").alias("product_3"), "transactions")
+    return ranked.select("rank", *(F.col(f"p{i}.product_name").alias(f"product_{i}") for i in (1, 2, 3)), "transactions")
 
 
 BASKET_TRIPLES_SQL = """
-WITH b AS (SELECT DISTINCT l.txn_id, p.product_name AS n FROM basket_lines l
+WITH b AS (SELECT DISTINCT l.txn_id, (p.product_name, p.product_id) AS n FROM basket_lines l
            JOIN product_details p ON l.prod_id = p.product_id WHERE l.qty >= 1)
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, a.n, b2.n, c.n) AS INT) AS rank,
-       a.n AS product_1, b2.n AS product_2, c.n AS product_3, COUNT(*) AS transactions
+       a.n[1] AS product_1, b2.n[1] AS product_2, c.n[1] AS product_3, COUNT(*) AS transactions
 FROM b a JOIN b b2 ON a.txn_id = b2.txn_id AND a.n < b2.n JOIN b c ON a.txn_id = c.txn_id AND b2.n < c.n
-GROUP BY a.n, b2.n, c.n ORDER BY transactions DESC, product_1, product_2, product_3 LIMIT 1
+GROUP BY a.n, b2.n, c.n ORDER BY transactions DESC, a.n, b2.n, c.n LIMIT 1
 """
 
 

@@ -42,17 +42,16 @@ def build_session(master: str | None = None, app_name: str = "tallyspark",
     return builder.getOrCreate()
 
 
-def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024,
-                   max_partitions: int = 200_000) -> dict[str, str]:
+def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Partition sizing for a run over ``input_bytes`` of Parquet input.
 
     Scans are cut into splits of ``target_partition_bytes``. Shuffles start with one partition per
-    such split (at least 200, at most ``max_partitions``); adaptive execution then coalesces them
+    such split (at least 200); adaptive execution then coalesces them
     towards the same size, and splits a skewed partition once it is five times the median and above
     that size. Each task therefore handles about one split's worth of rows, which fits executor
     memory without spilling, whatever the total. Pass the result as ``extra`` to ``build_session``.
     """
-    splits = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    splits = max(200, -(-input_bytes // target_partition_bytes))
     size = str(target_partition_bytes)
     return {
         "spark.sql.files.maxPartitionBytes": size,

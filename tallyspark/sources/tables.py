@@ -27,6 +27,10 @@ _DDL = {
                        "extras STRING, order_time TIMESTAMP_NTZ",
     "runner_orders": "order_id BIGINT, runner_id BIGINT, pickup_time STRING, distance STRING, "
                      "duration STRING, cancellation STRING",
+    "pizza_recipes": "pizza_id BIGINT, pizza_name STRING, toppings STRING",
+    "pizza_toppings": "topping_id BIGINT, topping_name STRING",
+    "runners": "runner_id BIGINT, registration_date DATE",
+    "ratings": "order_id BIGINT, rating INT, comment STRING",
     # subscriptions
     "subscriptions": "customer_id BIGINT, plan_id INT, start_date DATE",
     # ledger

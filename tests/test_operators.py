@@ -85,19 +85,19 @@ def test_running_total_shares_ties_and_top_k_numbers_rows(spark):
 
 
 def test_regex_clean_replaces_or_extracts(spark):
-    df = spark.createDataFrame([(1, "12.4km", " 20 mins"), (2, None, "null"), (3, "km", "")],
+    df = spark.createDataFrame([(1, "7.9km", " 41 mins"), (2, None, "null"), (3, "km", "")],
                                "id INT, distance STRING, duration STRING")
     replaced = {r.id: (r.distance, r.duration) for r in regex_clean(df, ["distance", "duration"], "[^0-9.]").collect()}
-    assert replaced == {1: ("12.4", "20"), 2: (None, ""), 3: ("", "")}
+    assert replaced == {1: ("7.9", "41"), 2: (None, ""), 3: ("", "")}
     extracted = {r.id: r.distance for r in regex_clean(df, ["distance"], r"^([0-9]+(\.[0-9]+)?)", group=1).collect()}
-    assert extracted == {1: "12.4", 2: None, 3: None}
+    assert extracted == {1: "7.9", 2: None, 3: None}
 
 
 def test_value_shapes_counts_each_spelling(spark):
     # Made-up raw courier text in the spellings the shapes report groups together.
-    df = spark.createDataFrame([("20km",), ("13.4 km",), ("25km",), (None,), ("null",), ("null",)], "distance STRING")
+    df = spark.createDataFrame([("31km",), ("8.7 km",), ("46km",), (None,), ("null",), ("null",)], "distance STRING")
     got = sorted((r.shape or "", r.rows, r.example or "") for r in value_shapes(df, ["distance"]).collect())
-    assert got == [("", 1, ""), ("9.9 a", 1, "13.4 km"), ("9a", 2, "20km"), ("a", 2, "null")]
+    assert got == [("", 1, ""), ("9.9 a", 1, "8.7 km"), ("9a", 2, "31km"), ("a", 2, "null")]
 
 
 def _spark_percentiles(df, keys, value, ps):

@@ -36,16 +36,15 @@ def test_matches_reference_sql(spark, request, which, job, sql):
     assert n > 0
 
 
-def test_basket_triples_wide_baskets_match_narrow(spark, monkeypatch):
+def test_basket_triples_match_brute_force(spark):
     import itertools
     from tallyspark.plans import retail as r
-    # Two 6-product baskets and one 4-product basket, counted with every basket treated as wide.
+    # Two 6-product baskets and one 4-product basket.
     names = [f"p{i}" for i in range(8)]
     products = spark.createDataFrame([(n, n) for n in names], "product_id STRING, product_name STRING")
     baskets = {"t1": names[:6], "t2": names[2:8], "t3": names[:4]}
     lines = spark.createDataFrame([(t, p, 1) for t, ps in baskets.items() for p in ps] + [("t1", "p0", 0)],
                                   "txn_id STRING, prod_id STRING, qty INT")
-    monkeypatch.setattr(r, "WIDE_BASKET", 3)
     got = {(x.product_1, x.product_2, x.product_3): x.transactions
            for x in r.basket_triples(lines, products, k=None).collect()}
     want = {}
@@ -53,3 +52,10 @@ def test_basket_triples_wide_baskets_match_narrow(spark, monkeypatch):
         for tri in itertools.combinations(sorted(ps), 3):
             want[tri] = want.get(tri, 0) + 1
     assert got == want
+
+
+def test_basket_triples_tell_products_of_one_name_apart(spark):
+    from tallyspark.plans import retail as r
+    products = spark.createDataFrame([("a", "Sock"), ("b", "Sock"), ("c", "Hat")], "product_id STRING, product_name STRING")
+    lines = spark.createDataFrame([("t", p, 1) for p in "abc"], "txn_id STRING, prod_id STRING, qty INT")
+    assert [tuple(x) for x in r.basket_triples(lines, products).collect()] == [(1, "Hat", "Sock", "Sock", 1)]
