@@ -44,7 +44,7 @@ def test_scale_settings_size_partitions_from_input():
     small = scale_settings(10 * 2**20)
     assert small["spark.sql.shuffle.partitions"] == "200"
     big = scale_settings(100 * 2**40)
-    assert big["spark.sql.shuffle.partitions"] == "200000"
+    assert big["spark.sql.shuffle.partitions"] == "409600"
     assert scale_settings(50 * 2**30)["spark.sql.shuffle.partitions"] == "200"
     assert scale_settings(500 * 2**30)["spark.sql.shuffle.partitions"] == "2000"
     assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 2**20)
