@@ -13,6 +13,7 @@ once they are linked no further pair among them can change a group. Only what is
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm.components import components
 from tallyspark.llm.phrase_dedup import word_codes
 from tallyspark.llm.repeats import window_codes
-from tallyspark.llm.texts import read_texts, stored
+from tallyspark.llm.texts import read_texts, remove, stored
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -86,8 +87,14 @@ def prefix(codes: np.ndarray, counts: np.ndarray, chance: float) -> tuple[int, n
     return matches, codes[order[:len(codes) - need + matches]]
 
 
+def parities(codes: np.ndarray) -> np.ndarray:
+    """A bit for each slot of the codes: whether the set has an odd number of them there."""
+    odd = np.bincount((codes >> np.uint64(64 - 10)).astype(np.int64), minlength=1 << 10) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def text_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """(doc_id, n_shingles, set_id, matches, prefix) of each text; equal sets have equal ids, an empty one has none."""
+    """(doc_id, n_shingles, set_id, matches, prefix, odd) of each text; equal sets have equal ids, an empty one has none."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chance = counts.mean()
         for batch in batches:
@@ -97,10 +104,12 @@ def text_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids, pa.int64()), pa.array([len(codes) for codes in sets], pa.int64()),
                 pa.array([set_id(codes) for codes in sets], pa.int64()), pa.array([m for m, _ in found], pa.int32()),
-                pa.array([codes.view(np.int64) for _, codes in found], pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_id", "matches", "prefix"])
+                pa.array([codes.view(np.int64) for _, codes in found], pa.list_(pa.int64())),
+                pa.array([parities(codes) for codes in sets], pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set_id", "matches", "prefix", "odd"])
 
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, n_shingles long, set_id long, matches int, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        rows, "doc_id long, n_shingles long, set_id long, matches int, prefix array<long>, odd array<long>")
 
 
 def set_id(codes: np.ndarray) -> int | None:
@@ -111,11 +120,14 @@ def set_id(codes: np.ndarray) -> int | None:
 
 
 def members(sets: DataFrame) -> DataFrame:
-    """(token, set_id, n, matches, shared): the prefix shingles that several sets have; ``shared`` counts a set's own."""
-    tokens = sets.select(F.explode("prefix").alias("token"), "set_id", F.col("n_shingles").alias("n"), "matches")
+    """(token, set_id, n, shared): the prefix shingles that several sets have; ``shared`` counts a set's own."""
+    tokens = sets.select(F.explode("prefix").alias("token"), "set_id", F.col("n_shingles").alias("n"))
     several = (tokens.groupBy("token").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a != b").select("token"))
-    own = stored(tokens.join(stored(several, "shared-shingles"), "token").distinct(), "prefixes")
-    return stored(own.join(own.groupBy("set_id").agg(F.count("*").alias("shared")), "set_id"), "members")
+    several = stored(several, "shared-shingles")
+    own = stored(tokens.join(several, "token").distinct(), "prefixes")
+    result = stored(own.join(own.groupBy("set_id").agg(F.count("*").alias("shared")), "set_id"), "members")
+    remove(several, own)
+    return result
 
 
 def whole_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -127,12 +139,21 @@ def whole_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame
                                               pa.array([codes.tobytes() for codes in found], pa.binary())], names=["set_id", "codes"])
 
     one = sets.join(wanted, "set_id").groupBy("set_id").agg(F.min(F.coalesce("doc_id", F.lit(-1))).alias("one"))
-    texts = docs.join(one, F.coalesce(docs["doc_id"], F.lit(-1)) == one["one"]).select("text")
+    texts = docs.join(one.select("one").distinct(), F.coalesce(docs["doc_id"], F.lit(-1)) == F.col("one")).select("text")
     return texts.mapInArrow(rows, "set_id long, codes binary").where("set_id is not null")
 
 
-def similar(pairs: DataFrame, own: DataFrame, whole: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) of set ids that share enough: first of their prefixes, then of the sets themselves."""
+def may_be_similar(n_a: Column, odd_a: Column, n_b: Column, odd_b: Column) -> Column:
+    """False only for sets that can't share enough: by their sizes, or as their slots differ more often than their shingles may."""
+    differ = reduce(Column.__add__, [F.bit_count(odd_a[i].bitwiseXOR(odd_b[i])) for i in range(16)])
+    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * PERCENT) & (differ * (100 + PERCENT) <= (n_a + n_b) * (100 - PERCENT))
+
+
+def similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, own: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) of set ids that share enough: first of their prefixes, then of the sets themselves.
+
+    Whole sets are large, so only those of pairs that pass the first check are made. Few different ``b`` are best.
+    """
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, left, right = (column.to_pylist() for column in batch.columns)
@@ -146,22 +167,25 @@ def similar(pairs: DataFrame, own: DataFrame, whole: DataFrame) -> DataFrame:
     def sided(table: DataFrame, side: str) -> DataFrame:
         return table.select(*(F.col(c).alias(side if c == "set_id" else f"{c}_{side}") for c in table.columns))
 
-    close = (pairs.join(sided(own, "a"), "a").join(sided(own, "b"), "b")
-             .where(F.size(F.array_intersect("tokens_a", "tokens_b")) >= F.least("matches_a", "matches_b")).select("a", "b"))
+    sides = pairs.join(sided(own, "a"), "a").join(sided(own, "b"), "b")
+    close = stored(sides.where(may_be_similar(*map(F.col, ("n_a", "odd_a", "n_b", "odd_b"))))
+                   .where(F.size(F.array_intersect("tokens_a", "tokens_b")) >= F.least("matches_a", "matches_b")).select("a", "b"), "close-pairs")
+    wanted = close.select(F.col("a").alias("set_id")).union(close.select("b")).distinct()
+    whole = stored(whole_sets(docs, sets, wanted), "whole-sets")
     compared = close.join(sided(whole, "a"), "a").join(sided(whole, "b"), "b").select("a", "b", "codes_a", "codes_b")
-    return compared.mapInArrow(check, "a long, b long, link boolean").where("link").select("a", "b")
-
-
-def sizes_fit(a: Column, b: Column) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
+    links = stored(compared.mapInArrow(check, "a long, b long, link boolean").where("link").select("a", "b"), "links")
+    remove(close, whole)
+    return links
 
 
 def set_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, component) for the sets that are linked with others."""
-    apart = members(sets).withColumn("component", F.col("set_id"))
-    own = stored(apart.groupBy("set_id").agg(F.first("matches").alias("matches"), F.collect_list("token").alias("tokens")), "own-prefixes")
-    whole = stored(whole_sets(docs, sets, own.select("set_id")), "whole-sets")
-    links = tried = docs.sparkSession.createDataFrame([], "a long, b long")
+    apart = members(sets)
+    tokens = apart.groupBy("set_id").agg(F.collect_list("token").alias("tokens"))
+    about = sets.select("set_id", F.col("n_shingles").alias("n"), "matches", "odd").dropDuplicates(["set_id"])
+    own = stored(tokens.join(about, "set_id"), "own-prefixes")
+    apart = apart.withColumn("component", F.col("set_id"))
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
     groups = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     for last in [False] * CENTRES + [True]:
         centre = F.max(F.struct("shared", "set_id", "n", "component"))
@@ -170,20 +194,22 @@ def set_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
         if open_tokens.isEmpty():
             break
         if last:
-            centres = apart.select("token", F.struct("shared", "set_id", "n", "component").alias("centre"))
-            met = apart.join(open_tokens, "token", "left_semi").join(centres, "token").where("centre.set_id < set_id")
+            rest = apart.join(open_tokens, "token", "left_semi").join(own.select("set_id", "odd"), "set_id")
+            rest = stored(rest.select("token", "set_id", "n", "component", "odd"), "still-apart")
+            others = rest.select("token", F.struct("set_id", "n", "component", "odd").alias("centre"))
+            met = rest.join(others, "token").where("centre.set_id < set_id").where(
+                may_be_similar(F.col("n"), F.col("odd"), F.col("centre.n"), F.col("centre.odd")))
         else:
             met = apart.join(open_tokens, "token")
-        met = met.where((F.col("centre.component") != F.col("component")) & sizes_fit(F.col("centre.n"), F.col("n")))
-        pairs = met.select(F.least("centre.set_id", "set_id").alias("a"), F.greatest("centre.set_id", "set_id").alias("b")).distinct()
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        tried = tried.union(pairs)
-        links = stored(links.union(similar(pairs, own, whole)), "links")
+        met = met.where(F.col("centre.component") != F.col("component"))
+        pairs = stored(met.select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).distinct(), "pairs")
+        links = links.union(similar(docs, sets, pairs, own))
         groups = components(links)
         if not last:
             left = apart.join(open_tokens, "token").where("set_id != centre.set_id").drop("centre", "component")
             apart = stored(left.join(groups, left["set_id"] == groups["node"], "left")
-                           .withColumn("component", F.coalesce("component", "set_id")).drop("node"), "members")
+                           .select("token", "set_id", "n", "shared", F.coalesce("component", "set_id").alias("component")), "members")
+        remove(pairs)
     return groups
 
 
@@ -197,6 +223,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     groups = set_components(docs, sets.where("set_id is not null"))
     named = sets.select("doc_id", "n_shingles", "set_id").join(groups, sets["set_id"] == groups["node"], "left")
     named = stored(named.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("group")), "named-groups")
+    remove(sets)
     first = stored(named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first")), "group-ids")
     return named.join(first, "group", "left").select(
         "doc_id", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("first")).alias("component_id"))

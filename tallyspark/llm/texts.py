@@ -6,6 +6,7 @@ import gc
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from tallyspark.session import ensure_checkpoint_dir
 #: A word is a run of anything but ASCII white space.
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def read_texts(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables, whole."""
@@ -36,4 +39,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(path)
     gc.collect()
     df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def remove(*tables: DataFrame) -> None:
+    """Delete tables made by ``stored``, once nothing reads them any more."""
+    for table in tables:
+        jvm = table.sparkSession.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
