@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.texts import stored
+from tallyspark.llm.texts import remove, stored
 
 _FACTOR, _FOLD = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
 #: Bits of a position in a stretch of text; longer texts are taken in stretches.
@@ -155,11 +155,10 @@ def text_runs(rows: DataFrame) -> DataFrame:
     return runs.select("doc_id", "version", F.col("runs.start").alias("starts"), F.col("runs.n").alias("counts"))
 
 
-def with_first(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """``rows`` and, as ``first``, the earliest row with the same ``key``; null where no other row has it."""
-    first = (rows.groupBy(key).agg(F.min(F.struct("doc_id", "version", "start")).alias("first"), F.count("*").alias("rows"))
-             .where("rows > 1").drop("rows"))
-    return rows.join(stored(first, name), key, "left")
+def first_rows(rows: DataFrame, key: str) -> DataFrame:
+    """For each ``key`` that several rows have, the earliest of them as ``first``."""
+    return (rows.groupBy(key).agg(F.min(F.struct("doc_id", "version", "start")).alias("first"), F.count("*").alias("rows"))
+            .where("rows > 1").drop("rows"))
 
 
 def repeated(docs: DataFrame, windows: Windows, earlier: Column) -> DataFrame:
@@ -168,21 +167,28 @@ def repeated(docs: DataFrame, windows: Windows, earlier: Column) -> DataFrame:
     ``docs`` comes from ``identified``. ``earlier`` says whether ``first``, a struct of doc_id, version and
     start, counts as earlier than a row with these columns.
     """
-    looked_at, found = docs, []
+    looked_at, runs, found = docs, None, []
+    run = ["doc_id", "version", "start", "n"]
     for anchor in windows.anchors:
         blocks = corpus_blocks(looked_at, windows, anchor)
-        shared = blocks.groupBy("anchor").count().where("count > 1").select("anchor")
-        blocks = stored(blocks.join(stored(shared, "shared-anchors"), "anchor"), "shared-blocks")
-        known = with_first(blocks, "content", "first-blocks").withColumn("known", F.coalesce(earlier, F.lit(False)))
-        blocks = stored(known.select("doc_id", "version", "start", "n", "anchor", "content", "known"), "known-blocks")
-        found.append(blocks.where("known").select("doc_id", "version", "start", "n"))
+        shared = stored(blocks.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
+        blocks = stored(blocks.join(shared, "anchor"), "shared-blocks")
+        remove(shared, *([runs] if runs else []))
+        first = stored(first_rows(blocks, "content"), "first-blocks")
+        known = blocks.join(first, "content", "left").withColumn("known", F.coalesce(earlier, F.lit(False)))
+        found.append(stored(known.where("known").select(run), "repeated-blocks"))
         mixed = blocks.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b").select("anchor")
-        runs = stored(text_runs(blocks.where("not known").join(stored(mixed, "mixed-anchors"), "anchor")), "open-runs")
+        mixed = stored(mixed, "mixed-anchors")
+        runs = stored(text_runs(known.where("not known").join(mixed, "anchor")), "open-runs")
+        remove(blocks, first, mixed)
         looked_at = (docs.dropDuplicates(["doc_id", "version"]).join(runs, ["doc_id", "version"])
                      .select("doc_id", "version", "text", "starts", "counts"))
     singles = stored(single_windows(looked_at, windows), "single-windows")
-    late = with_first(singles, "code", "first-windows").where(earlier)
-    return text_runs(reduce(DataFrame.union, [*found, late.select("doc_id", "version", "start", F.lit(1).alias("n"))]))
+    first = stored(first_rows(singles, "code"), "first-windows")
+    late = singles.join(first, "code").where(earlier).select("doc_id", "version", "start", F.lit(1).alias("n"))
+    found.append(stored(late, "repeated-windows"))
+    remove(runs, singles, first)
+    return text_runs(reduce(DataFrame.union, found))
 
 
 def covered(size: int, starts: np.ndarray | None, counts: np.ndarray | None, length: int) -> np.ndarray:
