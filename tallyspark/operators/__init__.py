@@ -5,13 +5,13 @@ from tallyspark.operators.joins import asof_first, interval_label
 from tallyspark.operators.windows import (
     moving_average, weighted_moving_average, exponential_moving_average, running_total,
 )
-from tallyspark.operators.quantiles import exact_percentiles
+from tallyspark.operators.quantiles import exact_percentiles, few_value_percentiles
 from tallyspark.operators.quality import duplicate_report, regex_clean, summary_statistics, value_shapes
 
 __all__ = [
     "top_k", "best_per_group", "first_per_group", "number_within",
     "asof_first", "interval_label",
     "moving_average", "weighted_moving_average", "exponential_moving_average", "running_total",
-    "exact_percentiles",
+    "exact_percentiles", "few_value_percentiles",
     "duplicate_report", "regex_clean", "summary_statistics", "value_shapes",
 ]

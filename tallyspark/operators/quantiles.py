@@ -1,19 +1,18 @@
-"""Exact continuous percentiles without gathering an unbounded group's values in one task.
+"""Exact continuous percentiles, by what is known of the values.
 
-Spark's ``percentile`` keeps a counter for every distinct value of a group inside one task. Over a
-histogram of (group, value) counts, reduced map-side and checkpointed once, that is bounded by the
-distinct values of the widest group, which ``exact_percentiles`` measures first:
+* ``few_value_percentiles`` is for values from a bounded domain, such as days or ages: Spark's
+  ``percentile`` over counts per value, which are reduced before the shuffle. A task holds one
+  counter for each distinct value of a group.
+* ``exact_percentiles`` is for values without such a bound, such as amounts. It works rank by rank
+  over a stored histogram: per group, bucket bounds come from a quantile sketch of the distinct
+  values (small: one array per group, also checkpointed, so every later step buckets values the
+  same way); per (group, bucket) totals give each bucket its offset in the group's order; the ranks
+  that the percentiles need are located in their buckets on these small tables, and only inside
+  those buckets are values ordered and counted, one task per bucket.
 
-* up to ``max_distinct`` distinct values per group, Spark's ``percentile`` runs over the histogram
-  with the counts as frequencies (one map of at most ``max_distinct`` entries per group);
-* beyond it, the percentiles are found rank by rank over the same stored histogram; per group,
-  bucket bounds come from a quantile sketch of the distinct values (small: one array per group,
-  also checkpointed, so every later step buckets values the same way); per (group, bucket) totals
-  give each bucket its offset in the group's order; the ranks that the percentiles need are located
-  in their buckets on these small tables, and only inside those buckets are values ordered and
-  counted, one task per bucket.
-
-Both give linear interpolation at position ``p * (n - 1)`` of the ascending values.
+Both give linear interpolation at position ``p * (n - 1)`` of the ascending values, one row per
+``keys`` group with a non-NULL ``value``: percentile ``ps[i]`` is the double column
+``out_cols[i]``. NULL values are ignored and NULL keys form a group of their own.
 """
 
 from __future__ import annotations
@@ -24,28 +23,24 @@ from pyspark.sql import functions as F
 _GROUP = "_group"
 
 
-def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[float], out_cols: list[str],
-                      buckets: int = 512, max_distinct: int = 1_000_000) -> DataFrame:
-    """One row per ``keys`` group with a non-NULL ``value``: the exact continuous percentile
-    ``ps[i]`` of the group's values as double column ``out_cols[i]``. NULL values are ignored and
-    NULL keys form a group of their own."""
+def _histogram(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """(``_group``, ``_v``, ``_c``): how often each group has each value."""
     group = F.struct(*keys) if keys else F.lit(0)
     v = F.col(value).cast("double")
-    # The histogram is stored once (in the session's checkpoint folder): the size check and the
-    # percentiles then read it instead of aggregating the input twice.
-    hist = (df.filter(v.isNotNull()).groupBy(group.alias(_GROUP), v.alias("_v"))
-            .agg(F.count(F.lit(1)).alias("_c"))).checkpoint()
-    key_cols = [F.col(f"{_GROUP}.{k}").alias(k) for k in keys]
-    widest = hist.groupBy(_GROUP).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
-    if widest is None or widest <= max_distinct:
-        q = F.percentile(F.col("_v"), F.array(*[F.lit(float(p)) for p in ps]), F.col("_c"))
-        return (hist.groupBy(_GROUP).agg(q.alias("_q"))
-                .select(*key_cols, *[F.col("_q")[i].alias(c) for i, c in enumerate(out_cols)]))
-    return _bucketed(hist, keys, ps, out_cols, buckets)
+    return df.filter(v.isNotNull()).groupBy(group.alias(_GROUP), v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+
 
+def few_value_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[float], out_cols: list[str]) -> DataFrame:
+    """Exact percentiles of values from a bounded domain."""
+    q = F.percentile(F.col("_v"), F.array(*[F.lit(float(p)) for p in ps]), F.col("_c"))
+    return (_histogram(df, keys, value).groupBy(_GROUP).agg(q.alias("_q"))
+            .select(*[F.col(f"{_GROUP}.{k}").alias(k) for k in keys], *[F.col("_q")[i].alias(c) for i, c in enumerate(out_cols)]))
 
-def _bucketed(hist: DataFrame, keys: list[str], ps: list[float], out_cols: list[str], buckets: int) -> DataFrame:
-    """The rank-by-rank path over a stored histogram (``_group``, ``_v``, ``_c``)."""
+
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[float], out_cols: list[str],
+                      buckets: int = 512) -> DataFrame:
+    """Exact percentiles of any values; no task holds a whole group."""
+    hist = _histogram(df, keys, value).checkpoint()
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = (hist.groupBy(_GROUP)
               .agg(F.percentile_approx("_v", cuts, 10 * buckets).alias("_bounds"), F.sum("_c").alias("_n"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import month_start, pct, rounded_ratio, rounded_units, sql_pct, sql_ratio
-from tallyspark.operators import exact_percentiles, summary_statistics as _summary
+from tallyspark.operators import few_value_percentiles, summary_statistics as _summary
 from tallyspark.sources import read_table
 
 OPEN_END = dt.date(9999, 12, 31)
@@ -75,10 +75,10 @@ def mean_spell_days(nodes: DataFrame, include_open: bool = False) -> DataFrame:
 
 
 def spell_percentiles(nodes: DataFrame, ps=(0.5, 0.8, 0.95)) -> DataFrame:
-    """Exact continuous percentiles of closed spell length per region, found bucket by bucket
-    (``exact_percentiles``) so that a region holding most spells is spread over many tasks."""
-    return exact_percentiles(spell_days(nodes), ["region_id"], "days", list(ps),
-                             [f"p{round(p * 100)}" for p in ps])
+    """Exact continuous percentiles of closed spell length per region. Lengths are whole days, so
+    a region's spells are counted per length before they meet in one task."""
+    return few_value_percentiles(spell_days(nodes), ["region_id"], "days", list(ps),
+                                 [f"p{round(p * 100)}" for p in ps])
 
 
 def approx_spell_percentiles(nodes: DataFrame, ps=(0.5, 0.8, 0.95), accuracy: int = 10_000) -> DataFrame:

@@ -3,11 +3,12 @@ span every input partition, identical copies and NULLs."""
 
 import datetime as dt
 import random
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from tallyspark.operators import (
-    asof_first, exact_percentiles, first_per_group, interval_label, number_within, regex_clean, running_total, top_k,
+    asof_first, exact_percentiles, few_value_percentiles, first_per_group, interval_label, number_within, regex_clean, running_total, top_k,
     value_shapes,
 )
 
@@ -116,14 +117,13 @@ def test_exact_percentiles_match_spark_percentile(spark):
     df = spark.createDataFrame(rows, "g STRING, v DOUBLE")
     ps = [0.25, 0.5, 0.8, 0.95]
     expected = _spark_percentiles(df, ["g"], "v", ps)
-    for limit in (0, 10_000):  # the bucketed path, then the direct one
-        got = exact_percentiles(df, ["g"], "v", ps, ["a", "b", "c", "d"], buckets=8, max_distinct=limit).collect()
+    for found in (partial(exact_percentiles, buckets=8), few_value_percentiles):
+        got = found(df, ["g"], "v", ps, ["a", "b", "c", "d"]).collect()
         assert {(r.g,): [round(r[c], 9) for c in "abcd"] for r in got} == expected
 
 
 def test_exact_percentiles_without_keys(spark):
     df = spark.range(0, 1001, numPartitions=4).select((F.col("id") * 3 % 1001).alias("v"))
-    for limit in (0, 10_000):
-        got = exact_percentiles(df, [], "v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], buckets=16,
-                                max_distinct=limit).first()
+    for found in (partial(exact_percentiles, buckets=16), few_value_percentiles):
+        got = found(df, [], "v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"]).first()
         assert (got.p25, got.p50, got.p75) == (250.0, 500.0, 750.0)
