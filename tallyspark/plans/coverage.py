@@ -37,7 +37,14 @@ def clean_interest_metrics(panel: DataFrame) -> DataFrame:
     return typed_panel(panel).filter(F.col("month_year").isNotNull())
 
 
-def write_clean_interest_metrics(panel: DataFrame, path: str) -> DataFrame:
+def dropped_interest_metrics(panel: DataFrame) -> DataFrame:
+    """One row: how many panel rows the cleaning drops, as they have no month."""
+    return typed_panel(panel).agg(F.count_if(F.col("month_year").isNull()).alias("dropped_rows"))
+
+
+def write_clean_interest_metrics(panel: DataFrame, path: str, dropped_path: str) -> DataFrame:
+    """Store the cleaned panel and, beside it, the number of rows dropped."""
+    write_table(dropped_interest_metrics(panel), dropped_path)
     return write_table(clean_interest_metrics(panel), path)
 
 
