@@ -11,7 +11,9 @@ never seen, and a block says which documents it has. Files follow each other by
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +82,18 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return ids
 
 
+@cache
+def load_encoder(path: str) -> WordEncoder:
+    """An encoder by the tokenizer at ``path``; tasks that follow each other in one process share it and its words."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    token_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, rank in tokenizer.get_vocab().items():  # each character of a token stands for a byte
+        token_bytes[rank] = len(token)
+    return WordEncoder(lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, token_bytes)
+
+
 def write_ids(docs: DataFrame, tokenizer_path: str, path: str) -> None:
     """Write the ids of each text, and an end id, to ``path`` in ascending order of doc_id.
 
@@ -87,12 +101,7 @@ def write_ids(docs: DataFrame, tokenizer_path: str, path: str) -> None:
     without a doc_id come first. An empty table gives files without blocks.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.encode_special_tokens = True
-        token_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
-        for token, rank in tokenizer.get_vocab().items():  # each character of a token stands for a byte
-            token_bytes[rank] = len(token)
-        encode = WordEncoder(lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, token_bytes)
+        encode = load_encoder(tokenizer_path)
         part, block, start = TaskContext.get().partitionId(), 0, 0
         doc_ids, held, size = [], [], 0
 

@@ -1,8 +1,8 @@
 """Encoding text word by word, with the ids of each distinct word kept for the next time it occurs.
 
 A byte-level BPE vocabulary splits text into pre-tokens before it merges bytes, and a pre-token that
-holds a word takes at most the one space before it. So a text cut before its single spaces has the ids
-of its parts, one after another, and most parts of a corpus have been seen before.
+holds a word takes at most the one space before it. So a text cut before its single spaces and line ends
+has the ids of its parts, one after another, and most parts of a corpus have been seen before.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ import numpy as np
 
 #: White space as the vocabularies' split pattern sees it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A space amid a longer run of white space, where the text can't be cut: the run may be one pre-token.
-_INSIDE_RUN = re.compile(f"[{SPACE}] (?:[{SPACE}]|$)")
+#: A space or line end amid a longer run of white space, where the text can't be cut: the run may be one pre-token.
+_INSIDE_RUN = re.compile(f"[{SPACE}][ \n](?:[{SPACE}]|\\Z)")
 
 #: Words kept by one worker, twice over: when they are more, only those used since the last time stay.
 KEPT_WORDS = 250_000
@@ -44,19 +44,23 @@ class WordEncoder:
         return np.array(self.encode(text), np.int32).tobytes()
 
     def learn(self, words: set[str]) -> None:
-        """Keep the ids of each word with a space before it. They are encoded as one text, and told apart by length."""
+        """Keep the ids of each word with a space before it, or as it is if it starts with a line end.
+
+        New ones are encoded as one text, and told apart by length.
+        """
         if len(self.known) > KEPT_WORDS:
             self.known, self.older = {}, self.known
         new = []
         for word in words - self.known.keys():
             if word in self.older:
                 self.known[word] = self.older[word]
-            elif word and word == word.strip():
+            elif (bare := word.removeprefix("\n")) and bare == bare.strip():
                 new.append(word)
             else:
-                self.known[word] = self.direct(" " + word)
-        ids = np.array(self.encode("".join(f" {word}" for word in new)), np.int32)
-        ends = np.cumsum([1 + len(word.encode("utf-8", "surrogatepass")) for word in new], dtype=np.int64)
+                self.known[word] = self.direct(word if word[:1] == "\n" else " " + word)
+        spaced = [word if word[0] == "\n" else " " + word for word in new]
+        ids = np.array(self.encode("".join(spaced)), np.int32)
+        ends = np.cumsum([len(word.encode("utf-8", "surrogatepass")) for word in spaced], dtype=np.int64)
         cuts = 4 * (np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1)
         data, start = ids.tobytes(), 0
         for word, end in zip(new, cuts.tolist()):
@@ -76,7 +80,7 @@ class WordEncoder:
 
     def encode_group(self, texts: list[str]) -> list[np.ndarray]:
         whole = [bool(_INSIDE_RUN.search(text)) for text in texts]
-        parts = [[text] if uncut else text.split(" ") for text, uncut in zip(texts, whole)]
+        parts = [[text] if uncut else text.replace("\n", " \n").split(" ") for text, uncut in zip(texts, whole)]
         self.learn({word for text in parts for word in text[1:]})
         return [np.frombuffer(self.direct(text[0]) + b"".join(map(self.known.__getitem__, text[1:])), np.int32)
                 for text in parts]

@@ -11,7 +11,7 @@ from tallyspark.llm import bpe, packed_ids
 from tallyspark.llm.spans import vocabulary_file
 
 TEXTS = ["Hello world, it's  me\n\n again ", "", None, "   ", "a b 　 c", "x" * 700 + " y", " lead", "tab\t \tend  ",
-         "日本語 text 123", "<|endoftext|>"]
+         "日本語 text 123", "<|endoftext|>", "\nline\n\nline \n line\n\n\nline\r\nline.\n", "end\n\n"]
 
 
 @pytest.fixture(scope="module")
