@@ -58,6 +58,23 @@ def regex_clean(df: DataFrame, cols: list[str], pattern: str, replacement: str =
     return df.withColumns({c: clean(c) for c in cols})
 
 
+def key_matches(child: DataFrame, parent: DataFrame) -> DataFrame:
+    """One row on how the only column of ``child`` refers to that of ``parent``: rows, rows without a key, rows
+    and distinct keys missing from the parent, and parent keys that no child row has.
+
+    Both sides are counted per key before they meet, so a key of many rows is one row in the join.
+    """
+    rows = child.toDF("_k").groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+    keys = parent.toDF("_p").where("_p IS NOT NULL").distinct()
+    both = rows.join(keys, F.col("_k") == F.col("_p"), "full")
+    orphan = F.col("_k").isNotNull() & F.col("_p").isNull()
+    total = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("_n"))), F.lit(0)).cast("long")
+    return both.agg(
+        total(F.lit(True)).alias("rows"), total(F.col("_k").isNull()).alias("null_rows"),
+        total(orphan).alias("orphan_rows"), F.count_if(orphan).alias("orphan_keys"),
+        F.count_if(F.col("_p").isNotNull() & F.col("_k").isNull()).alias("unused_keys"))
+
+
 def value_shapes(df: DataFrame, cols: list[str]) -> DataFrame:
     """One row per (column, shape) of the raw text in ``cols``: the number of rows with a value of
     that shape and the smallest such value as an example (shape and example are NULL for NULLs).

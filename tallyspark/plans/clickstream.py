@@ -33,9 +33,12 @@ VISIT_COLUMNS = ["visit_id", "user_id", "visit_start_time", "page_views", "cart_
                  "campaign_name", "impressions", "clicks", "cart_products"]
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per (visit_id, sequence_number); repeats are copies of one event."""
-    return events.dropDuplicates(["visit_id", "sequence_number"])
+def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
+    """One row per (visit_id, sequence_number) with ``columns``; repeats are copies of one event.
+
+    Filter ``events`` first: what is left after that, and these columns only, go through the shuffle.
+    """
+    return events.select("visit_id", "sequence_number", *columns).distinct()
 
 
 def _is(t: int):
@@ -61,7 +64,7 @@ def monthly_visits(events: DataFrame) -> DataFrame:
 
 def events_by_type(events: DataFrame) -> DataFrame:
     names = F.create_map(*[x for k, v in EVENT_NAMES.items() for x in (F.lit(k), F.lit(v))])
-    per = distinct_events(events).groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
+    per = distinct_events(events, "event_type").groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
     return per.select("event_type", names[F.col("event_type")].alias("event_name"), "events")
 
 
@@ -131,14 +134,14 @@ FROM page_events GROUP BY ALL HAVING COUNT(*) > 1
 
 # ---------------------------------------------------------------- pages and funnels
 
-def _page_counts(events: DataFrame, types=(PAGE_VIEW, CART_ADD)) -> DataFrame:
-    ev = distinct_events(events)
+def _page_counts(events: DataFrame) -> DataFrame:
+    ev = distinct_events(events.filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD)), "page_id", "event_type")
     return ev.groupBy("page_id").agg(F.count_if(_is(PAGE_VIEW)).alias("views"),
                                      F.count_if(_is(CART_ADD)).alias("cart_adds"))
 
 
 def top_pages(events: DataFrame, pages: DataFrame, k: int | None = 3, types=(PAGE_VIEW,)) -> DataFrame:
-    per = (distinct_events(events).filter(F.col("event_type").isin(list(types)))
+    per = (distinct_events(events.filter(F.col("event_type").isin(list(types))), "page_id")
            .groupBy("page_id").agg(F.count(F.lit(1)).alias("views")))
     named = per.join(pages.select("page_id", "page_name"), "page_id", "left").select("page_id", "page_name", "views")
     return top_k(named, [F.col("views").desc(), F.col("page_id")], k)
@@ -153,19 +156,19 @@ def category_engagement(events: DataFrame, pages: DataFrame) -> DataFrame:
 def product_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
     """Per product page: views, cart adds, and cart adds bought (their visit has a purchase) or
     abandoned. Products nobody saw get zeros."""
-    ev = distinct_events(events)
-    counts = _page_counts(events)
-    # Cart adds are counted per (visit, page) before meeting the visits with a purchase, so a busy
-    # visit contributes at most one row per product page to the join, never its raw events.
-    carted = ev.filter(_is(CART_ADD)).groupBy("visit_id", "page_id").agg(F.count(F.lit(1)).alias("_n"))
-    bought = ev.filter(_is(PURCHASE)).select("visit_id").distinct().withColumn("_bought", F.lit(True))
-    is_bought = F.coalesce(F.col("_bought"), F.lit(False))
-    outcomes = (carted.join(bought, "visit_id", "left").groupBy("page_id")
-                .agg(F.sum(F.when(is_bought, F.col("_n")).otherwise(0)).cast("long").alias("purchased"),
-                     F.sum(F.when(is_bought, 0).otherwise(F.col("_n"))).cast("long").alias("abandoned")))
+    ev = distinct_events(events.filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD, PURCHASE)), "page_id", "event_type")
+    # A busy visit has at most one row per page in the window, never its raw events.
+    visited = ev.groupBy("visit_id", "page_id").agg(
+        F.count_if(_is(PAGE_VIEW)).alias("views"), F.count_if(_is(CART_ADD)).alias("cart_adds"),
+        F.max(_is(PURCHASE)).alias("_purchase"))
+    bought = F.max("_purchase").over(Window.partitionBy("visit_id"))
+    counts = (visited.withColumn("_bought", bought).groupBy("page_id")
+              .agg(F.sum("views").alias("views"), F.sum("cart_adds").alias("cart_adds"),
+                   F.sum(F.when(F.col("_bought"), F.col("cart_adds"))).alias("purchased"),
+                   F.sum(F.when(~F.col("_bought"), F.col("cart_adds"))).alias("abandoned")))
     zero = F.lit(0).cast("long")
     products = pages.filter(F.col("product_id").isNotNull()).select("page_id", "product_id", "page_name", "product_category")
-    return (products.join(counts, "page_id", "left").join(outcomes, "page_id", "left")
+    return (products.join(counts, "page_id", "left")
             .select("product_id", "page_name", "product_category",
                     *[F.coalesce(c, zero).alias(c) for c in ["views", "cart_adds", "purchased", "abandoned"]]))
 
@@ -254,7 +257,7 @@ FROM ({PRODUCT_FUNNEL_SQL})
 def visit_summary(events: DataFrame, users: DataFrame, pages: DataFrame, campaigns: DataFrame) -> DataFrame:
     """One row per visit: user, start time, event counts, purchase flag, campaign and the names
     of the pages added to the cart, in sequence order (repeats kept)."""
-    ev = distinct_events(events).join(pages.select("page_id", "page_name"), "page_id", "left")
+    ev = distinct_events(events, "cookie_id", "page_id", "event_type", "event_time").join(pages.select("page_id", "page_name"), "page_id", "left")
     visits = ev.groupBy("visit_id").agg(
         F.min_by("cookie_id", "sequence_number").alias("cookie_id"),
         F.min("event_time").alias("visit_start_time"),
@@ -300,6 +303,29 @@ FROM v LEFT JOIN u USING (cookie_id) LEFT JOIN c USING (visit_id)
 """
 
 
+def campaign_report(visits: DataFrame) -> DataFrame:
+    """Per campaign and response to its adverts: visits, users, cart adds and purchases, and by how many points
+    the purchase rate exceeds that of visits that saw no advert."""
+    response = F.when(F.col("clicks") > 0, "clicked").when(F.col("impressions") > 0, "seen").otherwise("none")
+    groups = (visits.groupBy("campaign_name", response.alias("response"))
+              .agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("user_id").alias("users"),
+                   F.sum("cart_adds").alias("cart_adds"), F.sum("purchase").cast("long").alias("purchases"))
+              .withColumn("purchase_pct", pct("purchases", "visits")))
+    # A campaign has at most three rows in this window.
+    unseen = F.max(F.when(F.col("response") == "none", F.col("purchase_pct"))).over(Window.partitionBy("campaign_name"))
+    return groups.withColumn("uplift", F.round(F.col("purchase_pct") - unseen, 2))
+
+
+CAMPAIGN_REPORT_SQL = f"""
+WITH g AS (SELECT campaign_name, CASE WHEN clicks > 0 THEN 'clicked' WHEN impressions > 0 THEN 'seen' ELSE 'none' END AS response,
+                  COUNT(*) AS visits, COUNT(DISTINCT user_id) AS users, CAST(SUM(cart_adds) AS BIGINT) AS cart_adds,
+                  CAST(SUM(purchase) AS BIGINT) AS purchases, {sql_pct('SUM(purchase)', 'COUNT(*)')} AS purchase_pct
+           FROM ({VISIT_SUMMARY_SQL}) GROUP BY 1, 2)
+SELECT g.*, ROUND(g.purchase_pct - n.purchase_pct, 2) AS uplift
+FROM g LEFT JOIN g n ON g.campaign_name IS NOT DISTINCT FROM n.campaign_name AND n.response = 'none'
+"""
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -376,6 +402,11 @@ def funnel_conversion_job(spark, source_dir):
     return funnel_conversion(_funnel(spark, source_dir))
 
 
+def campaign_report_job(spark, source_dir):
+    return campaign_report(visit_summary(_events(spark, source_dir), read_table(spark, source_dir, "users"),
+                                         _pages(spark, source_dir), read_table(spark, source_dir, "campaigns")))
+
+
 def visit_summary_job(spark, source_dir, target: str | None = None):
     """Build and store the visit table (replacing an earlier run) and return it."""
     visits = visit_summary(_events(spark, source_dir), read_table(spark, source_dir, "users"),

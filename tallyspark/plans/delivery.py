@@ -18,13 +18,14 @@ on ``order_id``); per-order figures aggregate lines per order first, then join t
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import id_list, leading_decimal, leading_integer, missing_as_null, month_start, \
     rounded_ratio, rounded_units, sql_pct, sql_ratio, weekday_name, weekday_sunday_zero
-from tallyspark.operators import number_within, top_k, value_shapes
+from tallyspark.operators import key_matches, number_within, regex_clean, top_k, value_shapes
 from tallyspark.session import output_dir
 from tallyspark.sources import read_table, read_text_table, write_table
 
@@ -149,6 +150,32 @@ def _shapes_sql(table: str, cols: list[str]) -> str:
 RAW_VALUE_SHAPES_SQL = " UNION ALL ".join(_shapes_sql(t, cs) for t, cs in RAW_TEXT_COLUMNS.items())
 
 
+REGEX_CLEAN_SQL = """
+SELECT order_id, runner_id, CAST(pickup_time AS VARCHAR) AS pickup_time,
+       regexp_replace(distance, '[^0-9.]', '', 'g') AS distance,
+       regexp_replace(duration, '[^0-9.]', '', 'g') AS duration, cancellation
+FROM runner_orders
+"""
+
+# Pairs of a child and a parent column that joins between the delivery tables rely on.
+RELATIONSHIPS = (("customer_orders.order_id", "runner_orders.order_id"),
+                 ("customer_orders.pizza_id", "pizza_recipes.pizza_id"),
+                 ("runner_orders.runner_id", "runners.runner_id"),
+                 ("ratings.order_id", "customer_orders.order_id"))
+
+
+def _relationship_sql(child: str, parent: str) -> str:
+    (c, k), (p, q) = child.split("."), parent.split(".")
+    orphan = f"{k} IS NOT NULL AND {k} NOT IN (SELECT {q} FROM {p} WHERE {q} IS NOT NULL)"
+    return (f"SELECT '{child}' AS child, '{parent}' AS parent, COUNT(*) AS rows, COUNT(*) - COUNT({k}) AS null_rows, "
+            f"COUNT(*) FILTER ({orphan}) AS orphan_rows, COUNT(DISTINCT {k}) FILTER ({orphan}) AS orphan_keys, "
+            f"(SELECT COUNT(DISTINCT {q}) FROM {p} WHERE {q} NOT IN (SELECT {k} FROM {c} WHERE {k} IS NOT NULL)) AS unused_keys "
+            f"FROM {c}")
+
+
+RELATIONSHIP_REPORT_SQL = " UNION ALL ".join(_relationship_sql(*r) for r in RELATIONSHIPS)
+
+
 # ---------------------------------------------------------------- orders and items
 
 def delivered_lines(lines: DataFrame, couriers: DataFrame) -> DataFrame:
@@ -614,6 +641,21 @@ def raw_value_shapes_job(spark, source_dir):
     return raw_value_shapes(lines_from(spark, source_dir), _raw_runs(spark, source_dir))
 
 
+def regex_clean_job(spark, source_dir, columns=("distance", "duration"), pattern: str = "[^0-9.]",
+                    replacement: str = ""):
+    """The raw courier table with every match of ``pattern`` replaced: by default, units are taken off."""
+    return regex_clean(_raw_runs(spark, source_dir), list(columns), pattern, replacement)
+
+
+def relationship_report_job(spark, source_dir, relationships=RELATIONSHIPS):
+    """How well the keys of each (child, parent) pair of ``table.column`` names match, one row a pair."""
+    def report(child: str, parent: str) -> DataFrame:
+        keys = [read_table(spark, source_dir, table).select(column)
+                for table, column in (child.split("."), parent.split("."))]
+        return key_matches(*keys).select(F.lit(child).alias("child"), F.lit(parent).alias("parent"), "*")
+    return reduce(DataFrame.unionByName, [report(*pair) for pair in relationships])
+
+
 def items_ordered_job(spark, source_dir):
     return items_ordered(lines_from(spark, source_dir))
 

@@ -68,6 +68,38 @@ def spell_days(nodes: DataFrame, include_open: bool = False) -> DataFrame:
     return spells.withColumn("days", F.datediff("end_date", "start_date"))
 
 
+def node_stays(nodes: DataFrame) -> DataFrame:
+    """Unbroken stays on one node: spells on it that follow each other without a day between them.
+
+    An open stay has no length, and a customer's last stay no next node.
+    """
+    spells = Window.partitionBy("customer_id").orderBy("start_date")
+    goes_on = ((F.col("region_id") == F.lag("region_id").over(spells)) & (F.col("node_id") == F.lag("node_id").over(spells))
+               & (F.datediff("start_date", F.lag("end_date").over(spells)) == 1))
+    begins = F.when(goes_on, 0).otherwise(1)
+    stays = (nodes.select("customer_id", "region_id", "node_id", "start_date", "end_date").distinct()
+             .withColumn("_begins", begins).withColumn("_stay", F.sum("_begins").over(spells))
+             .groupBy("customer_id", "_stay", "region_id", "node_id")
+             .agg(F.max_by("end_date", "start_date").alias("end_date"), F.min("start_date").alias("start_date"),
+                  F.count(F.lit(1)).alias("spells")))
+    return stays.select(
+        "customer_id", "region_id", "node_id", "start_date", "end_date", "spells",
+        F.when(F.col("end_date") != F.lit(OPEN_END), F.datediff("end_date", "start_date")).cast("long").alias("days"),
+        F.lead("node_id").over(spells).alias("next_node_id"))
+
+
+NODE_STAYS_SQL = """
+WITH s AS (SELECT *, CASE WHEN region_id = LAG(region_id) OVER w AND node_id = LAG(node_id) OVER w
+                           AND date_diff('day', LAG(end_date) OVER w, start_date) = 1 THEN 0 ELSE 1 END AS begins
+           FROM (SELECT DISTINCT * FROM customer_nodes) WINDOW w AS (PARTITION BY customer_id ORDER BY start_date)),
+n AS (SELECT *, SUM(begins) OVER (PARTITION BY customer_id ORDER BY start_date) AS stay FROM s),
+g AS (SELECT customer_id, region_id, node_id, MIN(start_date) AS start_date, arg_max(end_date, start_date) AS end_date,
+             COUNT(*) AS spells FROM n GROUP BY customer_id, stay, region_id, node_id)
+SELECT *, CASE WHEN end_date <> DATE '9999-12-31' THEN date_diff('day', start_date, end_date) END AS days,
+       LEAD(node_id) OVER (PARTITION BY customer_id ORDER BY start_date) AS next_node_id FROM g
+"""
+
+
 def mean_spell_days(nodes: DataFrame, include_open: bool = False) -> DataFrame:
     s = spell_days(nodes, include_open)
     return s.agg(rounded_ratio(F.sum("days"), F.count(F.lit(1)), 2).alias("avg_days"),
@@ -362,6 +394,10 @@ def customers_per_region_job(spark, source_dir):
     return customers_per_region(_nodes(spark, source_dir))
 
 
+def node_stays_job(spark, source_dir):
+    return node_stays(_nodes(spark, source_dir))
+
+
 def mean_spell_days_job(spark, source_dir):
     return mean_spell_days(_nodes(spark, source_dir))
 

@@ -18,10 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions import money, pct, rounded_ratio, sql_pct, sql_ratio
+from tallyspark.functions import money, month_start, pct, rounded_ratio, sql_pct, sql_ratio
 from tallyspark.operators import exact_percentiles, top_k
-from tallyspark.sources import read_table
-
+from tallyspark.session import output_dir
+from tallyspark.sources import read_table, write_table
 
 
 def _gross():
@@ -368,6 +368,56 @@ GROUP BY a.n, b2.n, c.n ORDER BY transactions DESC, a.n, b2.n, c.n LIMIT 1
 
 # ---------------------------------------------------------------- jobs over a table folder
 
+def sales_report(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly sales of everything, each category, segment and product, and the change of net sales from the
+    month before (a month without sales counts as 0; the first month has no change)."""
+    levels = F.explode(F.array(
+        F.struct(F.lit("total").alias("level"), F.lit("all").alias("id"), F.lit("all").alias("name")),
+        *[F.struct(F.lit(level).alias("level"), F.col(f"{level}_id").cast("string").alias("id"),
+                   F.col(f"{level}_name").alias("name")) for level in ("category", "segment", "product")]))
+    names = products.select(levels.alias("m")).groupBy("m.level", "m.id").agg(F.min("m.name").alias("name"))
+    catalog = products.select(F.col("product_id").alias("prod_id"), "product_id", "product_name", "category_id",
+                              "category_name", "segment_id", "segment_name")
+    known = (line_amounts(lines).withColumn("month", month_start("start_txn_time")).join(catalog, "prod_id"))
+    members = (known.select("month", "txn_id", "qty", "gross", "discount_amount", "net", levels.alias("m"))
+               .groupBy("month", "m.level", "m.id")
+               .agg(F.count_distinct("txn_id").alias("transactions"), F.sum("qty").cast("long").alias("qty"),
+                    money(F.sum("gross")).alias("gross"), money(F.sum("discount_amount")).alias("discount"),
+                    money(F.sum("net")).alias("net")))
+    # A member has one row a month in this window.
+    earlier = Window.partitionBy("level", "id").orderBy("month")
+    follows = F.lag("month").over(earlier) == F.add_months("month", -1)
+    before = F.when(follows, F.lag("net").over(earlier)).otherwise(F.lit(0))
+    first = known.agg(F.min("month")).scalar()
+    change = F.when(F.col("month") > first, F.col("net") - before).cast("decimal(18,2)")
+    return (members.withColumn("net_change", change).join(names, ["level", "id"])
+            .select("month", "level", "id", "name", "transactions", "qty", "gross", "discount", "net", "net_change"))
+
+
+SALES_REPORT_SQL = """
+WITH levels AS (
+  SELECT product_id, 'total' AS level, 'all' AS id, 'all' AS name FROM product_details
+  UNION ALL SELECT product_id, 'category', CAST(category_id AS VARCHAR), category_name FROM product_details
+  UNION ALL SELECT product_id, 'segment', CAST(segment_id AS VARCHAR), segment_name FROM product_details
+  UNION ALL SELECT product_id, 'product', product_id, product_name FROM product_details),
+names AS (SELECT level, id, MIN(name) AS name FROM levels GROUP BY ALL),
+m AS (SELECT CAST(date_trunc('month', start_txn_time) AS DATE) AS month, level, id, COUNT(DISTINCT txn_id) AS transactions,
+             CAST(SUM(qty) AS BIGINT) AS qty, CAST(SUM(qty * price) AS DECIMAL(18,2)) AS gross,
+             CAST(SUM(qty * price * discount) * 0.01 AS DECIMAL(18,2)) AS discount,
+             CAST(SUM(qty * price * (100 - discount)) * 0.01 AS DECIMAL(18,2)) AS net
+      FROM basket_lines JOIN levels ON prod_id = product_id GROUP BY ALL)
+SELECT m.month, level, id, name, m.transactions, m.qty, m.gross, m.discount, m.net,
+       CASE WHEN m.month > (SELECT MIN(month) FROM m) THEN m.net - COALESCE(p.net, 0) END AS net_change
+FROM m JOIN names USING (level, id) LEFT JOIN m p USING (level, id)
+WHERE p.month = m.month - INTERVAL 1 MONTH
+UNION ALL
+SELECT m.month, level, id, name, m.transactions, m.qty, m.gross, m.discount, m.net,
+       CASE WHEN m.month > (SELECT MIN(month) FROM m) THEN m.net END AS net_change
+FROM m JOIN names USING (level, id)
+WHERE NOT EXISTS (SELECT 1 FROM m p WHERE p.level = m.level AND p.id = m.id AND p.month = m.month - INTERVAL 1 MONTH)
+"""
+
+
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "basket_lines")
 
@@ -420,6 +470,12 @@ def top_products_job(spark, source_dir):
     return top_products(_lines(spark, source_dir), _catalog(spark, source_dir))
 
 
+def sales_report_job(spark, source_dir, target: str | None = None):
+    """Build and store the monthly report (replacing an earlier run) and return it."""
+    report = sales_report(_lines(spark, source_dir), _catalog(spark, source_dir))
+    return write_table(report, target or output_dir(spark, "sales_report"))
+
+
 def segment_totals_job(spark, source_dir):
     return segment_totals(_lines(spark, source_dir), _catalog(spark, source_dir))
 

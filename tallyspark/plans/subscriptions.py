@@ -106,6 +106,46 @@ def plan_mix_as_of(subs: DataFrame, as_of: dt.date = dt.date(2020, 12, 31)) -> D
     return per.select("plan_id", "customers", pct(F.col("customers"), F.sum("customers").over(w)).alias("pct"))
 
 
+def subscription_movements(subs: DataFrame) -> DataFrame:
+    """Paying customers at each month's start and end, and how many started, moved up or down, or stopped.
+
+    Only plans at the ends of months count: what is undone within a month doesn't show.
+    """
+    history = Window.partitionBy("customer_id").orderBy("month")
+    paid = lambda plan: F.coalesce(plan.isin(BASIC, PRO_MONTHLY, PRO_ANNUAL), F.lit(False))
+    before, now = F.col("before"), F.col("now")
+    changes = (subs.groupBy("customer_id", month_start("start_date").alias("month"))
+               .agg(F.max_by("plan_id", "start_date").alias("now"))
+               .withColumn("before", F.lag("now").over(history))
+               .groupBy("month").agg(F.count_if(~paid(before) & paid(now)).alias("started"),
+                                     F.count_if(paid(before) & paid(now) & (now > before)).alias("upgraded"),
+                                     F.count_if(paid(before) & paid(now) & (now < before)).alias("downgraded"),
+                                     F.count_if(paid(before) & ~paid(now)).alias("stopped")))
+    months = changes.agg(F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    # One row a month goes through this window.
+    closing = F.sum(F.col("started") - F.col("stopped")).over(Window.orderBy("month"))
+    return (months.join(changes, "month", "left").na.fill(0).withColumn("closing", closing)
+            .select("month", (F.col("closing") - F.col("started") + F.col("stopped")).alias("opening"),
+                    "started", "upgraded", "downgraded", "stopped", "closing"))
+
+
+SUBSCRIPTION_MOVEMENTS_SQL = """
+WITH months AS (SELECT CAST(unnest(generate_series(date_trunc('month', MIN(start_date)), date_trunc('month', MAX(start_date)),
+                                                   INTERVAL 1 MONTH)) AS DATE) AS month FROM subscriptions),
+ends AS (SELECT m.month, c.customer_id,
+                (SELECT arg_max(plan_id, start_date) FROM subscriptions s
+                 WHERE s.customer_id = c.customer_id AND s.start_date < m.month) AS b,
+                (SELECT arg_max(plan_id, start_date) FROM subscriptions s
+                 WHERE s.customer_id = c.customer_id AND s.start_date < m.month + INTERVAL 1 MONTH) AS n
+         FROM months m, (SELECT DISTINCT customer_id FROM subscriptions) c),
+paid AS (SELECT *, COALESCE(b IN (1, 2, 3), FALSE) AS pb, COALESCE(n IN (1, 2, 3), FALSE) AS pn FROM ends)
+SELECT month, COUNT(*) FILTER (pb) AS opening, COUNT(*) FILTER (NOT pb AND pn) AS started,
+       COUNT(*) FILTER (pb AND pn AND n > b) AS upgraded, COUNT(*) FILTER (pb AND pn AND n < b) AS downgraded,
+       COUNT(*) FILTER (pb AND NOT pn) AS stopped, COUNT(*) FILTER (pn) AS closing
+FROM paid GROUP BY month
+"""
+
+
 def annual_upgrades(subs: DataFrame, year: int = 2020) -> DataFrame:
     o = _ordered(subs)
     hit = (F.col("plan_id") == PRO_ANNUAL) & (F.col("pos") > 1) & (F.year("start_date") == year)
@@ -296,6 +336,10 @@ def plan_mix_as_of_job(spark, source_dir):
     return plan_mix_as_of(_subs(spark, source_dir))
 
 
+def subscription_movements_job(spark, source_dir):
+    return subscription_movements(_subs(spark, source_dir))
+
+
 def annual_upgrades_job(spark, source_dir):
     return annual_upgrades(_subs(spark, source_dir))
 

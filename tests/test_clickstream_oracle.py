@@ -6,6 +6,7 @@ from tallyspark.plans import clickstream as c
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (c.campaign_report_job, c.CAMPAIGN_REPORT_SQL),
     (c.user_count_job, c.USER_COUNT_SQL),
     (c.cookies_per_user_job, c.COOKIES_PER_USER_SQL),
     (c.monthly_visits_job, c.MONTHLY_VISITS_SQL),

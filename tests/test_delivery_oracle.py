@@ -6,6 +6,8 @@ from tallyspark.plans import delivery as d
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (d.relationship_report_job, d.RELATIONSHIP_REPORT_SQL),
+    (d.regex_clean_job, d.REGEX_CLEAN_SQL),
     (d.clean_runner_orders_job, d.CLEAN_RUNNER_ORDERS_SQL),
     (d.raw_value_shapes_job, d.RAW_VALUE_SHAPES_SQL),
     (d.items_ordered_job, d.ITEMS_ORDERED_SQL),

@@ -6,6 +6,7 @@ from tallyspark.plans import ledger as g
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (g.node_stays_job, g.NODE_STAYS_SQL),
     (g.node_count_job, g.NODE_COUNT_SQL),
     (g.nodes_per_region_job, g.NODES_PER_REGION_SQL),
     (g.customers_per_region_job, g.CUSTOMERS_PER_REGION_SQL),

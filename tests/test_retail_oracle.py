@@ -6,6 +6,7 @@ from tallyspark.plans import retail as r
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (r.sales_report_job, r.SALES_REPORT_SQL),
     (r.quantity_sold_job, r.QUANTITY_SOLD_SQL),
     (r.gross_revenue_job, r.GROSS_REVENUE_SQL),
     (r.total_discount_job, r.TOTAL_DISCOUNT_SQL),

@@ -6,6 +6,7 @@ from tallyspark.plans import subscriptions as s
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (s.subscription_movements_job, s.SUBSCRIPTION_MOVEMENTS_SQL),
     (s.customer_journey_job, s.CUSTOMER_JOURNEY_SQL),
     (s.subscriber_count_job, s.SUBSCRIBER_COUNT_SQL),
     (s.monthly_trial_starts_job, s.MONTHLY_TRIAL_STARTS_SQL),
