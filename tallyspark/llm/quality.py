@@ -60,15 +60,21 @@ def within(ratio: float, band: tuple[float, float]) -> bool:
 
 
 def text_quality(text: str | None, pack: zstandard.ZstdCompressor) -> tuple:
-    """The fields of ``RESULT`` for one text. A chunk is judged when it is full; a text with none has no chunk ratios."""
+    """The fields of ``RESULT`` for one text.
+
+    Chunks are always full: the last one ends with the text and may overlap the one before. A text shorter than a
+    chunk has no chunk ratios.
+    """
     text = text or ""
     words = WORD.findall(text)
     repeats = repeated_words(words)
     failed = len(words) < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * len(words)
     data = text.encode("utf-8", "surrogatepass")
     ratio = len(data) / len(pack.compress(data))
-    chunks = [CHUNK_BYTES / len(pack.compress(data[at:at + CHUNK_BYTES]))
-              for at in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    starts = [*range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    if starts and len(data) % CHUNK_BYTES:
+        starts.append(len(data) - CHUNK_BYTES)
+    chunks = [CHUNK_BYTES / len(pack.compress(data[at:at + CHUNK_BYTES])) for at in starts]
     band = next(band[1:] for band in reversed(TEXT_BANDS) if len(data) >= band[0])
     kept = not failed and within(ratio, band) and all(within(c, CHUNK_BAND) for c in chunks)
     return (len(words), sum(map(len, words)), len(text) - len(text.translate(_SYMBOLS)), repeated_lines(text), repeats,
