@@ -20,7 +20,9 @@ from pyspark.sql import types as T
 from tallyspark.llm.texts import WORD, read_texts
 
 #: Bytes from which a band holds, and the least and greatest ratio of original to compressed size.
-TEXT_BANDS = ((0, 1.05, 1.95), (700, 1.2, 2.12), (1500, 1.35, 2.3), (4000, 1.4, 2.55), (16000, 1.4, 2.7))
+#: From about a megabyte on, the ratio of clean text no longer rises.
+TEXT_BANDS = ((0, 1.05, 1.95), (700, 1.2, 2.12), (1500, 1.35, 2.3), (4000, 1.4, 2.55), (16000, 1.4, 2.7),
+              (100_000, 1.4, 2.8), (500_000, 1.4, 2.9))
 CHUNK_BYTES = 4096
 CHUNK_BAND = (1.4, 2.3)
 MIN_WORDS = 50
