@@ -22,7 +22,11 @@ PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![
 DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-PERSONAL = "|".join((EMAIL, PHONE, DATE, ADDRESS, CARD))
+#: How the digits of cards are grouped, with the separator that may follow.
+CARD_GROUPS = (r"^(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{1,3})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})[ -]?$")
+#: All digits up to the next date or address: a card may stand among other numbers, as its expiry date or code.
+DIGITS = rf"(?<![0-9])(?:[0-9](?:[ -](?=[0-9])(?!{DATE}|{ADDRESS}))?){{13,}}+"
+PERSONAL = "|".join((EMAIL, PHONE, DATE, ADDRESS, DIGITS))
 
 
 def feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: str, kind: str) -> Column:
@@ -74,6 +78,35 @@ def card(found: Column, key: str) -> Column:
     return F.when(passes(digits), in_format(found, checked)).otherwise(found)
 
 
+def replaced(text: Column, found: Column, new: Column, pattern: str) -> Column:
+    """A struct (text, n): ``text`` with what ``pattern`` found in it replaced, and how many of the values changed."""
+    joined = F.array_join(F.zip_with(F.split(text, pattern), new, lambda kept, value: F.concat(kept, F.coalesce(value, F.lit("")))), "")
+    return F.struct(joined.alias("text"), F.size(F.filter(F.zip_with(found, new, lambda a, b: a != b), lambda x: x)).alias("n"))
+
+
+def cards(found: Column, key: str) -> Column:
+    """A struct (text, n): digits with each card among them replaced, and the number of cards.
+
+    A card is looked for from each separator on, the longest first. Digits with none that is grouped like a card are
+    cut into numbers as long as they can be, and these are tested.
+    """
+    def step(groups: Column, done: Column, i: Column) -> Column:
+        parts = F.transform(F.array(*map(F.lit, (5, 4, 3, 1))), lambda n: F.struct(
+            F.array_join(F.slice(groups, i, n), "").alias("old"), n.alias("size")))
+        valid = F.filter(parts, lambda x: x["old"].rlike(CARD_GROUPS) & F.call_function(
+            "luhn_check", F.regexp_replace(x["old"], "[^0-9]", "")))
+        return with_value(F.get(valid, F.lit(0)), lambda x: F.struct(
+            F.concat(done["text"], F.coalesce(card(x["old"], key), F.element_at(groups, i))).alias("text"),
+            (done["n"] + F.when(x.isNull(), 0).otherwise(1)).alias("n"), (i + F.coalesce(x["size"], F.lit(1))).alias("next")))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("n"), F.lit(1).alias("next"))
+    grouped = with_value(F.split(found, "(?<=[ -])"), lambda groups: F.aggregate(
+        F.sequence(F.lit(1), F.size(groups)), start, lambda done, i: F.when(i < done["next"], done).otherwise(step(groups, done, i))))
+    numbers = F.regexp_extract_all(found, F.lit(CARD), F.lit(0))
+    other = with_value(F.transform(numbers, lambda x: card(x, key)), lambda new: replaced(found, numbers, new, CARD))
+    return with_value(grouped, lambda x: F.when(x["n"] > 0, F.struct(x["text"].alias("text"), x["n"].alias("n"))).otherwise(other))
+
+
 def phone(found: Column, key: str) -> Column:
     """A number in the same country."""
     country = F.regexp_extract(found, r"^\+[0-9]{1,3}(?=[ .(-])|^\+[0-9]", 0)
@@ -111,10 +144,11 @@ def email(found: Column, key: str) -> Column:
 
 
 def pseudonym(found: Column, key: str) -> Column:
-    """The pseudonym of one match of ``PERSONAL``."""
-    return (F.when(found.contains("@"), email(found, key)).when(found.startswith("+"), phone(found, key))
-            .when(found.rlike(f"^{DATE}$"), date(found, key)).when(found.contains("."), address(found, key))
-            .otherwise(card(found, key)))
+    """A struct (text, n): one match of ``PERSONAL`` with pseudonyms, and how many values that changed."""
+    single = (F.when(found.contains("@"), email(found, key)).when(found.startswith("+"), phone(found, key))
+              .when(found.rlike(f"^{DATE}$"), date(found, key)).when(found.contains("."), address(found, key)))
+    return with_value(single, lambda new: F.when(new.isNull(), cards(found, key)).otherwise(
+        F.struct(new.alias("text"), (new != found).cast("int").alias("n"))))
 
 
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
@@ -124,11 +158,10 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """
     found = docs.select("doc_id", "text", F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)).alias("found"))
     new = found.withColumn("new", F.transform("found", lambda x: pseudonym(x, key)))
-    joined = F.array_join(F.zip_with(F.split("text", PERSONAL), "new",
-                                     lambda kept, value: F.concat(kept, F.coalesce(value, F.lit("")))), "")
+    joined = replaced(F.col("text"), F.col("found"), F.col("new.text"), PERSONAL)["text"]
     return new.select(
         "doc_id", F.when(F.size("found") > 0, joined).otherwise(F.col("text")).alias("text"),
-        F.coalesce(F.size(F.filter(F.zip_with("found", "new", lambda a, b: a != b), lambda x: x)), F.lit(0)).alias("n_replaced"))
+        F.coalesce(F.aggregate("new.n", F.lit(0), lambda a, b: a + b), F.lit(0)).alias("n_replaced"))
 
 
 def pseudonyms_job(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
