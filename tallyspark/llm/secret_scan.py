@@ -1,16 +1,19 @@
 """Finding credentials in texts, with a random forest that removes false positives.
 
-A pattern finds every long run of characters with a digit in it: tokens and keys, but also card numbers,
-checksums, file names and links. The forest tells them apart by length, changes between kinds of
+Patterns find what is assigned to a name such as ``password``, passwords in links, and every long run of
+characters with a digit in it: tokens and keys, but also card numbers, checksums, file names and links. The forest tells them apart by length, changes between kinds of
 characters, the share that dictionary words cover, signs of a path, and the words around.
 
 It learns from findings whose context settles what they are: a quoted value assigned to a name such as
-``api_key`` is a credential; a number, a link or what is called a checksum is none. The rest is judged by
-the forest, which Spark trains and applies in the JVM, as all else here.
+``api_key`` is a credential; a number, a link or what is called a checksum is none. Each is seen again without
+its quotes, and without all context, so that the value itself counts too. The rest is judged by the forest,
+which Spark trains and applies in the JVM, as all else here.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,12 +23,16 @@ from pyspark.sql import functions as F
 from tallyspark.llm.texts import read_texts, stored
 
 MIN_LENGTH = 16
-CANDIDATE = rf"(?<![A-Za-z0-9_/+=.@-])(?=[A-Za-z_/+=.-]*[0-9])[A-Za-z0-9_/+=.-]{{{MIN_LENGTH},}}+(?!@)"
 #: Characters looked at on either side.
 CONTEXT = 40
 
 SECRET_NAME = r"(?i)(?:token|secret|password|passwd|pwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|bearer|credential)"
 HARMLESS_NAME = r"(?i)(?:sha-?[0-9]*|md5|checksum|digest|commit|revision|uuid|isbn|card|account|version|href|src)"
+#: Keys that their form gives away.
+KNOWN_FORM = r"^(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|AIza[A-Za-z0-9_-]{35})$"
+
+#: A name before = is context.
+CANDIDATE = rf"(?<![A-Za-z0-9_/+.@-])(?=[A-Za-z_/+.-]*[0-9])[A-Za-z0-9_/+.-]{{{MIN_LENGTH},}}+={{0,2}}(?!@)"
 DICTIONARY = ("(?i)" + "|".join((
     "access", "account", "admin", "archive", "article", "build", "client", "config", "content", "default", "document",
     "download", "example", "file", "html", "http", "image", "index", "library", "local", "module", "name", "package",
@@ -71,13 +78,23 @@ def features() -> dict[str, Column]:
 
 def settled() -> Column:
     """1 for a sure credential, 0 for a sure false positive, null for what the context leaves open."""
-    named = F.col("before").rlike(SECRET_NAME + r"[\"']?\s*[=:]\s*[\"']$")
-    harmless = (F.col("digits") == 1) | (F.col("linked") == 1) | F.col("before").rlike(HARMLESS_NAME + r"[\"']?\s*[=:]?\s*[\"']?$")
-    return F.when(harmless, 0.0).when(named & (F.col("words") < 0.3), 1.0)
+    before, secret = F.col("before"), F.col("secret")
+    named = before.rlike(SECRET_NAME + r"[\"']?\s*[=:]\s*[\"']?$") & ((F.col("quoted") == 1) | secret.rlike(r"^[^()]*[0-9][^()]*$"))
+    password = before.rlike(r"://[^\s:/@]*:$") & F.col("after").startswith("@")
+    prose = before.rlike(r":\s+$") & secret.rlike(r"^[A-Za-z][a-z]*[.!?]*$")
+    harmless = (F.col("digits") == 1) | (F.col("linked") == 1) | before.rlike(HARMLESS_NAME + r"[\"']?\s*[=:]?\s*[\"']?$")
+    return (F.when(password | secret.rlike(KNOWN_FORM) | (named & (F.col("words") < 0.3)), 1.0).when(harmless | prose, 0.0))
+
+
+def with_hidden_context(sample: DataFrame) -> DataFrame:
+    """Each row three times: as it is, without quotes, and without anything from around the value."""
+    hidden = ((), ("quoted",), ("quoted", "assigned", "linked", "secret_word", "harmless_word"))
+    copies = F.array(*(F.struct(*(F.lit(0.0).alias(c) if c in names else F.col(c) for c in sample.columns)) for names in hidden))
+    return sample.select(F.explode(copies).alias("row")).select("row.*")
 
 
 def secrets(docs: DataFrame) -> DataFrame:
-    """(doc_id, secret, before, after, probability): the findings that the forest takes for credentials.
+    """(doc_id, secret, before, after, probability): settled credentials, and what the forest takes for one.
 
     A text without candidates, null or empty, has no row. Each occurrence has its own. Where the texts
     settle no finding, or all of them alike, no forest can be trained, and the settled credentials are
@@ -91,8 +108,9 @@ def secrets(docs: DataFrame) -> DataFrame:
     result = ["doc_id", "secret", "before", "after", "probability"]
     if sample.select("label").distinct().count() < 2:
         return seen.where("label = 1").withColumn("probability", F.lit(1.0)).select(result)
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7).fit(inputs.transform(sample))
-    judged = forest.transform(inputs.transform(seen)).withColumn("probability", vector_to_array("probability")[1])
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7).fit(inputs.transform(with_hidden_context(sample)))
+    judged = forest.transform(inputs.transform(seen)).withColumn(
+        "probability", F.when(F.col("label") == 1, 1.0).otherwise(vector_to_array("probability")[1]))
     return judged.where(F.col("probability") >= THRESHOLD).select(result)
 
 
@@ -102,7 +120,10 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     # The longest first, so that one which is part of another leaves nothing behind.
     longest = F.transform(F.reverse(F.array_sort(F.transform("_secrets", lambda s: F.struct(F.length(s).alias("n"), s.alias("s"))))),
                           lambda x: x["s"])
-    text = F.aggregate(longest, docs["text"], lambda text, secret: F.replace(text, secret, F.lit(mark)))
+    # A short one may be part of ordinary words, which stay.
+    whole = lambda secret: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+    text = F.aggregate(longest, docs["text"], lambda text, secret: F.when(
+        F.length(secret) < MIN_LENGTH, F.regexp_replace(text, whole(secret), F.lit(re.escape(mark)))).otherwise(F.replace(text, secret, F.lit(mark))))
     joined = docs.join(held, docs["doc_id"].eqNullSafe(held["_id"]), "left")
     return joined.withColumn("text", F.when(F.col("_secrets").isNull(), docs["text"]).otherwise(text)).select(docs.columns)
 
