@@ -31,8 +31,13 @@ HARMLESS_NAME = r"(?i)(?:sha-?[0-9]*|md5|checksum|digest|commit|revision|uuid|is
 #: Keys that their form gives away.
 KNOWN_FORM = r"^(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|AIza[A-Za-z0-9_-]{35})$"
 
-#: A name before = is context.
-CANDIDATE = rf"(?<![A-Za-z0-9_/+.@-])(?=[A-Za-z_/+.-]*[0-9])[A-Za-z0-9_/+.-]{{{MIN_LENGTH},}}+={{0,2}}(?!@)"
+_ASSIGNED = SECRET_NAME + r"[\"']?\s{0,3}[=:]\s{0,3}"
+#: The value of a secret name, quoted or not; the password of a link; any long run with a digit. A name before = is context.
+CANDIDATE = "|".join((
+    rf"(?<=[\"'])(?<={_ASSIGNED}[\"'])[^\"'\r\n]{{4,200}}+(?=[\"'])",
+    rf"(?<=[=:\s])(?<={_ASSIGNED})[^\s\"'&,;<>]{{4,}}+",
+    r"(?<=:)(?<=://[^\s:/@]{0,36}:)[^\s/@]+(?=@)",
+    rf"(?<![A-Za-z0-9_/+.@-])(?=[A-Za-z_/+.-]*[0-9])[A-Za-z0-9_/+.-]{{{MIN_LENGTH},}}+={{0,2}}(?!@)"))
 DICTIONARY = ("(?i)" + "|".join((
     "access", "account", "admin", "archive", "article", "build", "client", "config", "content", "default", "document",
     "download", "example", "file", "html", "http", "image", "index", "library", "local", "module", "name", "package",
