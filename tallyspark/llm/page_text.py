@@ -38,6 +38,9 @@ OTHER_WORDS = re.compile(
     r"newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|respond|share|sharing|side-?bar|social|"
     r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])")
 
+#: Class words on how a page is set up, not on what an element holds.
+SETUP_WORDS = re.compile(r"(?i)(?<![\w-])(?:(?:has|no|with|without)-[\w-]+|[\w-]+-(?:open|closed|enabled|disabled))(?![\w-])")
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(?P<raw>script|style|noscript|template|svg|iframe)\b.*?(?:</(?P=raw)\s*>|$)|<[!?][^>]*>|"
     r"<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.I | re.S)
@@ -53,10 +56,17 @@ class Block(NamedTuple):
     features: tuple[bool, ...]
 
 
-def landmark(tag: str, attributes: str) -> str:
-    """What an element says about the text in it: "article", "other" or nothing."""
+def landmark(tag: str, attributes: str, nested: bool = False) -> str:
+    """What an element says about the text in it: "article", "other" or nothing.
+
+    Its tag counts before its class, but for an article ``nested`` in another, which may be a comment.
+    """
+    if tag == "main" or tag == "article" and not nested:
+        return "article"
+    if tag in ("html", "body"):
+        return ""
     names = " ".join(filter(None, (name for found in _NAMES.findall(attributes) for name in found)))
-    if tag in OTHER_TAGS or OTHER_WORDS.search(names):
+    if tag in OTHER_TAGS or OTHER_WORDS.search(SETUP_WORDS.sub("", names)):
         return "other"
     return "article" if tag in ARTICLE_TAGS else ""
 
@@ -102,7 +112,9 @@ def page_blocks(page: str | None) -> list[Block]:
             if tag in ("p", "li") and any(tag == other for other, _ in opened[-3:]):  # closed by the next one
                 while opened.pop()[0] != tag:
                     pass
-            opened.append((tag, landmark(tag, found["attributes"]) or (opened[-1][1] if opened else "")))
+            around = opened[-1][1] if opened else ""
+            nested = around == "other" or any(other == "article" for other, _ in opened)
+            opened.append((tag, landmark(tag, found["attributes"], nested) or around))
         links = sum(tag == "a" for tag, _ in opened)
     parts.append(html.unescape(page[at:]))
     close()
@@ -169,17 +181,32 @@ def train(pages: list[tuple[np.ndarray, np.ndarray]]) -> Field:
     return Field(weights, follows)
 
 
+def labels_by_text(page: list[tuple[bool, ...]]) -> np.ndarray:
+    """Labels for a page that marks no article: from its first to its last longer sentence, without links and what is marked as other."""
+    blocks = [dict(zip(FEATURES, block)) for block in page]
+    usable = [not (b["in_other"] or b["mostly_links"] or b["copyright"]) for b in blocks]
+    sentences = [i for i, b in enumerate(blocks) if usable[i] and b["sentence"] and not b["up_to_10_words"]]
+    return np.array([bool(sentences) and ok and sentences[0] <= i <= sentences[-1] for i, ok in enumerate(usable)], int)
+
+
 def labelled_pages(pages: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Features and labels of a bounded sample of the pages that mark their article, with and without landmarks."""
+    """Features and labels of a bounded sample of the pages that mark their article, with and without landmarks.
+
+    Where no page does, the sample is of all pages, labelled by their text.
+    """
     @F.arrow_udf(T.ArrayType(T.ArrayType(T.BooleanType())))
     def features(batch: pa.Array) -> pa.Array:
         return pa.array([[b.features for b in page_blocks(page)] for page in batch.to_pylist()], pa.list_(pa.list_(pa.bool_())))
 
-    sample = (pages.select("html").where(F.col("html").rlike("(?i)<(?:article|main)[ >]"))
-              .orderBy(F.xxhash64("html"), "html").limit(TRAINING_PAGES).select(features("html").alias("f")))
-    found = [row.f for row in sample.collect() if row.f]
-    return [(seen(page, landmarks), np.array([block[LANDMARKS.start] for block in page], int))
-            for landmarks in (True, False) for page in found]
+    def sample(some: DataFrame) -> list[list[tuple[bool, ...]]]:
+        rows = some.select("html").orderBy(F.xxhash64("html"), "html").limit(TRAINING_PAGES).select(features("html").alias("f")).collect()
+        return [row.f for row in rows if row.f]
+
+    found = [(page, np.array([block[LANDMARKS.start] for block in page], int))
+             for page in sample(pages.where(F.col("html").rlike(r"(?i)<(?:article|main)[\s>]")))]
+    if not any(labels.any() for _, labels in found):
+        found = [(page, labels_by_text(page)) for page in sample(pages.where("html is not null"))]
+    return [(seen(page, landmarks), labels) for landmarks in (True, False) for page, labels in found]
 
 
 def page_texts(pages: DataFrame, field: Field) -> DataFrame:
