@@ -1,9 +1,8 @@
-"""Removing passages of 50 words or more that an earlier document has, by relative Lempel-Ziv parsing.
+"""Removing passages of 50 words or more that an earlier document has.
 
-The blocks of all documents, cut where their content says so, are the reference, each indexed under the
-first document that has it. A document is parsed from left to right into factors: runs of blocks that stand
-in earlier documents. A passage can begin or end inside a block, so at the ends of factors each window of
-words is looked up by itself. What factors and windows cover is removed.
+Documents are cut into blocks where their content says so, each indexed under the first document that has it.
+A passage can begin or end inside a block, so beside blocks that are repeated each window of words is looked
+up by itself. What repeated blocks and windows cover is removed.
 """
 
 from __future__ import annotations
