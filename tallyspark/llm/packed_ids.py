@@ -17,12 +17,15 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from tallyspark.llm.spans import WordEncoder, vocabulary_file
+from tallyspark.llm.bpe import PATTERN
+from tallyspark.llm.spans import WordEncoder, ids_of_parts, vocabulary_file
 from tallyspark.llm.texts import new_path, read_texts
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -82,16 +85,42 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return ids
 
 
+def byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in a vocabulary: its own if that is visible, else one from 256 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = sorted(set(range(256)) - set(visible))
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+
 @cache
 def load_encoder(path: str) -> WordEncoder:
-    """An encoder by the tokenizer at ``path``; tasks that follow each other in one process share it and its words."""
+    """An encoder by the tokenizer at ``path``; tasks that follow each other in one process share it and its words.
+
+    Splitting texts takes the tokenizer longer than merging. So Latin texts are split beforehand, and each
+    distinct part is given to a copy of it that only merges.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer, merger = Tokenizer.from_file(path), Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = merger.encode_special_tokens = True
+    merger.pre_tokenizer = CharDelimiterSplit(" ")
     token_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
     for token, rank in tokenizer.get_vocab().items():  # each character of a token stands for a byte
         token_bytes[rank] = len(token)
-    return WordEncoder(lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, token_bytes)
+    split, letters = regex.compile(PATTERN).findall, byte_letters()
+
+    def encode(text: str, by: Tokenizer = tokenizer) -> list[int]:
+        return by.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def encode_latin(text: str) -> np.ndarray:
+        parts = split(text)
+        distinct = list(dict.fromkeys(parts))
+        if not distinct or "\0" in text:
+            return encode(text)
+        merged = encode("\0".join(distinct).encode().decode("latin-1").translate(letters).replace(letters[0], " "), merger)
+        ids = dict(zip(distinct, ids_of_parts(distinct, merged, token_bytes)))
+        return np.frombuffer(b"".join(map(ids.__getitem__, parts)), np.int32)
+
+    return WordEncoder(encode, token_bytes, encode_latin)
 
 
 def write_ids(docs: DataFrame, tokenizer_path: str, path: str) -> None:
@@ -144,9 +173,10 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
 
     blocks = spark.read.schema(BLOCKS).parquet(path)
     parts = blocks.groupBy("part").agg(F.sum(F.aggregate("n_ids", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
-    # One row a file goes through this window.
+    # One short row a file goes through this window and to every task. There are as many files as the shuffle
+    # that wrote them had partitions: 400,000 of them, for 100 TB, take under 10 MB.
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    return (blocks.join(before, "part").select("start", "before", "doc_ids", "n_ids", "words")
+    return (blocks.join(F.broadcast(before), "part").select("start", "before", "doc_ids", "n_ids", "words")
             .mapInArrow(documents, "doc_id long, start long, ids binary"))
 
 

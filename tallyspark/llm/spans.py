@@ -18,6 +18,9 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A space or line end amid a longer run of white space, where the text can't be cut: the run may be one pre-token.
 _INSIDE_RUN = re.compile(f"[{SPACE}][ \n](?:[{SPACE}]|\\Z)")
 
+#: The last letter of the Latin blocks, whose characters no version of Unicode classes otherwise.
+LAST_LATIN = "\u024f"
+
 #: Words kept by one worker, twice over: when they are more, only those used since the last time stay.
 KEPT_WORDS = 250_000
 #: Texts are split into words so many characters at a time, which bounds the memory for them.
@@ -29,14 +32,25 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def ids_of_parts(parts: list[str], ids: Sequence[int], token_bytes: np.ndarray) -> list[bytes]:
+    """Each part's share of the ``ids`` of all parts together, told apart by the bytes that tokens stand for."""
+    ids = np.array(ids, np.int32)
+    ends = np.cumsum(np.fromiter(map(len, map(str.encode, parts)), np.int64, len(parts)))
+    cuts = (4 * (np.searchsorted(np.cumsum(token_bytes[ids]), ends) + 1)).tolist()
+    data = ids.tobytes()
+    return [data[start:end] for start, end in zip([0, *cuts], cuts)]
+
+
 class WordEncoder:
     """Encodes texts with ``encode``, which gives the ids of any text.
 
-    ``token_bytes`` has the length in bytes of each id's token.
+    ``token_bytes`` has the length in bytes of each id's token. ``encode_latin`` may be a faster way for texts
+    of Latin letters and signs.
     """
 
-    def __init__(self, encode: Callable[[str], Sequence[int]], token_bytes: np.ndarray):
-        self.encode, self.token_bytes = encode, token_bytes
+    def __init__(self, encode: Callable[[str], Sequence[int]], token_bytes: np.ndarray,
+                 encode_latin: Callable[[str], Sequence[int]] | None = None):
+        self.encode, self.token_bytes, self.encode_latin = encode, token_bytes, encode_latin or encode
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -46,26 +60,22 @@ class WordEncoder:
     def learn(self, words: set[str]) -> None:
         """Keep the ids of each word with a space before it, or as it is if it starts with a line end.
 
-        New ones are encoded as one text, and told apart by length.
+        New ones are encoded together.
         """
         if len(self.known) > KEPT_WORDS:
             self.known, self.older = {}, self.known
-        new = []
-        for word in words - self.known.keys():
-            if word in self.older:
-                self.known[word] = self.older[word]
-            elif (bare := word.removeprefix("\n")) and bare == bare.strip():
-                new.append(word)
-            else:
-                self.known[word] = self.direct(word if word[:1] == "\n" else " " + word)
-        spaced = [word if word[0] == "\n" else " " + word for word in new]
-        ids = np.array(self.encode("".join(spaced)), np.int32)
-        ends = np.cumsum([len(word.encode("utf-8", "surrogatepass")) for word in spaced], dtype=np.int64)
-        cuts = 4 * (np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1)
-        data, start = ids.tobytes(), 0
-        for word, end in zip(new, cuts.tolist()):
-            self.known[word] = data[start:end]
-            start = end
+        new = words - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        new -= again
+        odd = {word for word in new if (bare := word.strip()) != word.removeprefix("\n") or not bare}
+        self.known.update((word, self.direct(word if word[:1] == "\n" else " " + word)) for word in odd)
+        new -= odd
+        others = [] if max(map(max, new), default="") <= LAST_LATIN else [word for word in new if max(word) > LAST_LATIN]
+        for words, encode in ((list(new.difference(others)), self.encode_latin), (others, self.encode)):
+            text = " ".join(["", *words]).replace(" \n", "\n")
+            spaced = [word if word[0] == "\n" else " " + word for word in words]
+            self.known.update(zip(words, ids_of_parts(spaced, encode(text), self.token_bytes)))
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as 32-bit integers."""
@@ -79,8 +89,9 @@ class WordEncoder:
         return found + self.encode_group(group)
 
     def encode_group(self, texts: list[str]) -> list[np.ndarray]:
-        whole = [bool(_INSIDE_RUN.search(text)) for text in texts]
-        parts = [[text] if uncut else text.replace("\n", " \n").split(" ") for text, uncut in zip(texts, whole)]
-        self.learn({word for text in parts for word in text[1:]})
-        return [np.frombuffer(self.direct(text[0]) + b"".join(map(self.known.__getitem__, text[1:])), np.int32)
-                for text in parts]
+        whole = [bool(_INSIDE_RUN.search(text)) or not text or text[0].isspace() for text in texts]
+        # A line end is put before each text and its id left out, so that first words are found as others are.
+        parts = [[] if uncut else ("\n" + text.replace("\n", " \n")).split(" ") for text, uncut in zip(texts, whole)]
+        self.learn(set().union(*parts))
+        return [np.frombuffer(self.direct(text) if uncut else b"".join(map(self.known.__getitem__, words)), np.int32, offset=0 if uncut else 4)
+                for text, uncut, words in zip(texts, whole, parts)]
