@@ -31,13 +31,11 @@ from tallyspark.llm.texts import read_texts
 
 TOKENIZER = "word_bpe_49k.json"
 #: Arcs and words held by one worker. Beyond this they are forgotten, and worked out again when needed.
-KEPT_ARCS = 1_000_000
-KEPT_WORDS = 250_000
+KEPT_ARCS = 500_000
+KEPT_WORDS = 200_000
 
 #: What ``str.split`` takes for white space and the vocabulary's split pattern doesn't.
 _CONTROLS = re.compile("[\x1c-\x1f]")
-_START = -1
-
 
 class TokenAutomaton:
     """Which token may follow which. Tokens are numbers, and each has the time of its gadget, 0 for a character."""
@@ -73,63 +71,68 @@ class TokenAutomaton:
 
 
 class WordAutomaton:
-    """Encodes words, given as sequences of ``symbols``: characters, the last one with the end mark."""
+    """Encodes words, given as sequences of symbols: characters, the last one with the end mark.
+
+    Symbols have numbers. What the tables hold are whole numbers as well, put together from two: a state or the
+    beginning of a token with a symbol, and either of these with a token.
+    """
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], end_mark: str):
         self.tokens, self.end_mark = TokenAutomaton(), end_mark
         never = {left + right for left, right in merges
                  if not self.tokens.add_merge(vocabulary[left], vocabulary[right], vocabulary[left + right])}
+        made = {left + right for left, right in merges}
+        self.codes = {symbol: i for i, symbol in enumerate(token for token in vocabulary if token not in made)}
+        self.symbols, self.start = len(self.codes), max(vocabulary.values()) + 1
         self.lengths: dict[int, int] = {}
-        self.spelled: dict[tuple[int, str], int] = {}  # the beginnings of tokens, as a tree of symbols
+        self.spelled: dict[int, int] = {}  # the beginnings of tokens, as a tree of symbols
         self.complete: dict[int, int] = {}
         self.growing: set[int] = set()
         for token, number in vocabulary.items():
             if token in never:
                 continue
-            at, symbols = 0, self.symbols(token) if token.endswith(end_mark) else list(token)
-            for symbol in symbols:
+            at, codes = 0, self.spell(token.removesuffix(end_mark)) if token.endswith(end_mark) else [self.codes[c] for c in token]
+            for code in codes:
                 self.growing.add(at)
-                at = self.spelled.setdefault((at, symbol), len(self.spelled) + 1)
-            self.complete[at], self.lengths[number] = number, len(symbols)
+                at = self.spelled.setdefault(at * self.symbols + code, len(self.spelled) + 1)
+            self.complete[at], self.lengths[number] = number, len(codes)
         self.forget()
 
-    def symbols(self, word: str) -> list[str]:
-        word = word.removesuffix(self.end_mark)
-        return [*word[:-1], word[-1] + self.end_mark]
+    def spell(self, word: str) -> list[int]:
+        return [*map(self.codes.__getitem__, word[:-1]), self.codes[word[-1] + self.end_mark]]
 
     def forget(self) -> None:
-        first = ((0, _START),)
+        first = (self.start,)
         self.states, self.numbers = [first], {first: 0}
-        self.arcs: dict[tuple[int, str], tuple[int, int]] = {}
+        self.arcs: dict[int, int] = {}
 
-    def add_arc(self, state: int, symbol: str) -> tuple[int, int]:
-        """The state and label that ``symbol`` leads to."""
-        last, grown = None, []
-        for begun, before in self.states[state]:
-            at = self.spelled.get((begun, symbol))
+    def add_arc(self, state: int, code: int) -> int:
+        """The state that a symbol leads to, with the label."""
+        last, grown, tokens = None, [], self.start + 1
+        for begun, before in (divmod(x, tokens) for x in self.states[state]):
+            at = self.spelled.get(begun * self.symbols + code)
             if at is None:
                 continue
             if at in self.growing:
-                grown.append((at, before))
+                grown.append(at * tokens + before)
             token = self.complete.get(at)
-            if last is None and token is not None and (before == _START or self.tokens.follows(before, token)):
+            if last is None and token is not None and (before == self.start or self.tokens.follows(before, token)):
                 last = token
-        if last is None:
-            raise ValueError(f"no token of the vocabulary has {symbol!r}")
-        key = (*grown, (0, last))
+        key = (*grown, last)
         if key not in self.numbers:
             self.numbers[key] = len(self.states)
             self.states.append(key)
-        self.arcs[state, symbol] = arc = self.numbers[key], last
+        self.arcs[state * self.symbols + code] = arc = self.numbers[key] * tokens + last
         return arc
 
     def __call__(self, word: str) -> list[int]:
         """The tokens of a word that isn't empty."""
         if len(self.arcs) > KEPT_ARCS:
             self.forget()
-        state, labels, arcs = 0, [], self.arcs
-        for symbol in self.symbols(word):
-            state, label = arcs.get((state, symbol)) or self.add_arc(state, symbol)
+        state, labels, arcs, symbols, tokens = 0, [], self.arcs, self.symbols, self.start + 1
+        for code in self.spell(word):
+            arc = arcs.get(state * symbols + code)
+            state, label = divmod(self.add_arc(state, code) if arc is None else arc, tokens)
             labels.append(label)
         ids, at = [], len(labels)
         while at:
@@ -157,12 +160,10 @@ class TextEncoder:
         """Keep the ids of each part of a text that has no white space in it."""
         if len(self.known) > KEPT_WORDS:
             self.known, self.older = {}, self.known
-        new = []
-        for part in parts - self.known.keys():
-            if part in self.older:
-                self.known[part] = self.older[part]
-            else:
-                new.append(part)
+        new = parts - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        new = list(new - again)
         text = self.clean(" ".join(new))
         ends = np.cumsum([len(part) + 1 for part in text.split(" ")]).tolist()
         words, ids, number = self.split(text), [], 0
@@ -189,7 +190,7 @@ class TextEncoder:
     def encode_group(self, texts: list[str]) -> Iterator[bytes]:
         texts = [self.specials.split(text) if "<|" in text else [text] for text in texts]
         parts = [[self.parts(piece) for piece in text] for text in texts]
-        self.learn({part for text in parts for pieces in text[::2] for part in pieces})
+        self.learn(set().union(*(pieces for text in parts for pieces in text[::2])))
         for text, pieces in zip(texts, parts):
             yield b"".join(self.special[piece] if i % 2 else b"".join(map(self.known.__getitem__, found))
                            for i, (piece, found) in enumerate(zip(text, pieces)))
