@@ -18,8 +18,8 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A space or line end amid a longer run of white space, where the text can't be cut: the run may be one pre-token.
 _INSIDE_RUN = re.compile(f"[{SPACE}][ \n](?:[{SPACE}]|\\Z)")
 
-#: The last letter of the Latin blocks, whose characters no version of Unicode classes otherwise.
-LAST_LATIN = "\u024f"
+#: Anything beyond the Latin blocks, whose characters no version of Unicode classes otherwise.
+NOT_LATIN = re.compile("[^\0-\u024f]")
 
 #: Words kept by one worker, twice over: when they are more, only those used since the last time stay.
 KEPT_WORDS = 250_000
@@ -71,11 +71,10 @@ class WordEncoder:
         odd = {word for word in new if (bare := word.strip()) != word.removeprefix("\n") or not bare}
         self.known.update((word, self.direct(word if word[:1] == "\n" else " " + word)) for word in odd)
         new -= odd
-        others = [] if max(map(max, new), default="") <= LAST_LATIN else [word for word in new if max(word) > LAST_LATIN]
-        for words, encode in ((list(new.difference(others)), self.encode_latin), (others, self.encode)):
-            text = " ".join(["", *words]).replace(" \n", "\n")
+        others = {word for word in new if NOT_LATIN.search(word)} if NOT_LATIN.search(" ".join(new)) else set()
+        for words, encode in ((list(new - others), self.encode_latin), (list(others), self.encode)):
             spaced = [word if word[0] == "\n" else " " + word for word in words]
-            self.known.update(zip(words, ids_of_parts(spaced, encode(text), self.token_bytes)))
+            self.known.update(zip(words, ids_of_parts(spaced, encode("".join(spaced)), self.token_bytes)))
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as 32-bit integers."""
