@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm.components import components
 from tallyspark.llm.phrase_dedup import word_codes
 from tallyspark.llm.repeats import window_codes
-from tallyspark.llm.texts import read_texts, remove, stored
+from tallyspark.llm.texts import read_texts, remove, small_batches, stored
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -53,11 +53,11 @@ def frequencies(docs: DataFrame) -> np.ndarray:
                                            pa.array([c.tobytes() for c in counts.values()], pa.binary())], names=["slice", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in batches:
-            codes = [shingles(text) for text in batch.column(0).to_pylist()]
-            counts += np.bincount(slots(np.concatenate(codes or [np.empty(0, np.uint64)])), minlength=len(counts))
-        yield sliced(dict(enumerate(counts.astype(np.int32).reshape(COUNTER_SLICES, width))))
+        counts = np.zeros(1 << COUNTER_BITS, np.int32)
+        for batch in small_batches(batches):
+            for text in batch.column(0).to_pylist():
+                np.add.at(counts, slots(shingles(text)), 1)
+        yield sliced(dict(enumerate(counts.reshape(COUNTER_SLICES, width))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -97,7 +97,7 @@ def text_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     """(doc_id, n_shingles, set_id, matches, prefix, odd) of each text; equal sets have equal ids, an empty one has none."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chance = counts.mean()
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, texts = batch.to_pydict().values()
             sets = [shingles(text) for text in texts]
             found = [prefix(codes, counts, chance) if len(codes) else (0, codes) for codes in sets]
@@ -119,6 +119,12 @@ def set_id(codes: np.ndarray) -> int | None:
     return int((mixed ^ mixed >> np.uint64(29)).sum(dtype=np.uint64).view(np.int64))
 
 
+def distinct_sets(sets: DataFrame) -> DataFrame:
+    """(set_id, one, n_shingles, matches, prefix, odd): one row for all texts with the same set, and a doc_id of theirs."""
+    same = (F.any_value(c).alias(c) for c in ("n_shingles", "matches", "prefix", "odd"))
+    return sets.groupBy("set_id").agg(F.min(F.coalesce("doc_id", F.lit(-1))).alias("one"), *same)
+
+
 def members(sets: DataFrame) -> DataFrame:
     """(token, set_id, n, shared): the prefix shingles that several sets have; ``shared`` counts a set's own."""
     tokens = sets.select(F.explode("prefix").alias("token"), "set_id", F.col("n_shingles").alias("n"))
@@ -133,12 +139,12 @@ def members(sets: DataFrame) -> DataFrame:
 def whole_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
     """(set_id, codes): the whole sets with the ids in ``wanted``, each from one doc_id; its rows may repeat a set."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [shingles(text) for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array([set_id(codes) for codes in found], pa.int64()),
                                               pa.array([codes.tobytes() for codes in found], pa.binary())], names=["set_id", "codes"])
 
-    one = sets.join(wanted, "set_id").groupBy("set_id").agg(F.min(F.coalesce("doc_id", F.lit(-1))).alias("one"))
+    one = sets.join(wanted, "set_id")
     texts = docs.join(one.select("one").distinct(), F.coalesce(docs["doc_id"], F.lit(-1)) == F.col("one")).select("text")
     return texts.mapInArrow(rows, "set_id long, codes binary").where("set_id is not null")
 
@@ -179,10 +185,10 @@ def similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, own: DataFrame)
 
 
 def set_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(node, component) for the sets that are linked with others."""
+    """(node, component) for the distinct ``sets`` that are linked with others."""
     apart = members(sets)
     tokens = apart.groupBy("set_id").agg(F.collect_list("token").alias("tokens"))
-    about = sets.select("set_id", F.col("n_shingles").alias("n"), "matches", "odd").dropDuplicates(["set_id"])
+    about = sets.select("set_id", F.col("n_shingles").alias("n"), "matches", "odd")
     own = stored(tokens.join(about, "set_id"), "own-prefixes")
     apart = apart.withColumn("component", F.col("set_id"))
     links = docs.sparkSession.createDataFrame([], "a long, b long")
@@ -220,7 +226,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     group but its own. Rows without a doc_id have null as their group's unless another row has an id.
     """
     sets = stored(text_sets(docs, frequencies(docs)), "text-sets")
-    groups = set_components(docs, sets.where("set_id is not null"))
+    different = stored(distinct_sets(sets.where("set_id is not null")), "distinct-sets")
+    groups = set_components(docs, different)
+    remove(different)
     named = sets.select("doc_id", "n_shingles", "set_id").join(groups, sets["set_id"] == groups["node"], "left")
     named = stored(named.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("group")), "named-groups")
     remove(sets)

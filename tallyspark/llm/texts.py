@@ -6,8 +6,10 @@ import gc
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.session import ensure_checkpoint_dir
@@ -23,6 +25,14 @@ def read_texts(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, so that what is made of a batch stays small as well."""
+    for batch in batches:
+        step = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        for at in range(0, max(1, batch.num_rows), step):
+            yield batch.slice(at, step)
+
+
 def new_path(spark: SparkSession, name: str) -> str:
     """A path of its own below the cluster's shared folder. Where none is set, as on one machine, a new one is made."""
     shared = ensure_checkpoint_dir(spark, f"file://{tempfile.mkdtemp()}")
