@@ -3,12 +3,10 @@
 * ``few_value_percentiles`` is for values from a bounded domain, such as days or ages: Spark's
   ``percentile`` over counts per value, which are reduced before the shuffle. A task holds one
   counter for each distinct value of a group.
-* ``exact_percentiles`` is for values without such a bound, such as amounts. It works rank by rank
-  over a stored histogram: per group, bucket bounds come from a quantile sketch of the distinct
-  values (small: one array per group, also checkpointed, so every later step buckets values the
-  same way); per (group, bucket) totals give each bucket its offset in the group's order; the ranks
-  that the percentiles need are located in their buckets on these small tables, and only inside
-  those buckets are values ordered and counted, one task per bucket.
+* ``exact_percentiles`` is for values without such a bound, such as amounts. A quantile sketch, which
+  is small and combines before the shuffle, gives two values per percentile that enclose it. Values
+  below the first are only counted, those above the second are left out, and the few between are put
+  in order, so a task orders a small share of its group.
 
 Both give linear interpolation at position ``p * (n - 1)`` of the ascending values, one row per
 ``keys`` group with a non-NULL ``value``: percentile ``ps[i]`` is the double column
@@ -17,7 +15,7 @@ Both give linear interpolation at position ``p * (n - 1)`` of the ascending valu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _GROUP = "_group"
@@ -39,43 +37,35 @@ def few_value_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[f
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[float], out_cols: list[str],
                       buckets: int = 512) -> DataFrame:
-    """Exact percentiles of any values; no task holds a whole group."""
-    hist = _histogram(df, keys, value).checkpoint()
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = (hist.groupBy(_GROUP)
-              .agg(F.percentile_approx("_v", cuts, 10 * buckets).alias("_bounds"), F.sum("_c").alias("_n"))
-              .checkpoint())
-    bucket = F.size(F.filter(F.col("_bounds"), lambda x: x < F.col("_v")))
-    bucketed = hist.join(bounds.select(_GROUP, "_bounds"), _GROUP).select(
-        _GROUP, "_v", "_c", bucket.alias("_b"))
+    """Exact percentiles of any values. A task orders about ``2 / buckets`` of its group's values.
 
-    totals = bucketed.groupBy(_GROUP, "_b").agg(F.sum("_c").alias("_bc"))
-    earlier = Window.partitionBy(_GROUP).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_boff", F.coalesce(F.sum("_bc").over(earlier), F.lit(0)))
-
-    pos = F.col("_p") * (F.col("_n") - 1)
-    targets = (bounds.select(_GROUP, "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in ps])).alias("_i", "_p"))
-               .withColumn("_pos", pos)
-               .select(_GROUP, "_i", "_pos",
-                       F.explode(F.array_distinct(F.array(F.floor("_pos"), F.ceil("_pos")).cast("array<long>"))).alias("_k")))
-    located = (targets.join(offsets, _GROUP)
-               .filter((F.col("_k") >= F.col("_boff")) & (F.col("_k") < F.col("_boff") + F.col("_bc")))
-               .select(_GROUP, "_i", "_pos", "_k", "_b", (F.col("_k") - F.col("_boff")).alias("_kin")))
+    The enclosing values are a bucket away from the percentile, ten times what the sketch may be off. Groups of
+    a few buckets' worth of rows, where a rank more or less counts, are ordered whole.
+    """
+    group = F.struct(*keys) if keys else F.lit(0)
+    values = df.select(group.alias(_GROUP), F.col(value).cast("double").alias("_v")).filter("_v IS NOT NULL")
+    cuts = [min(max(p + side / buckets, 0.0), 1.0) for p in ps for side in (-1, 1)]
+    sketch = values.groupBy(_GROUP).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", cuts, 10 * buckets).alias("_cuts"))
+    enough = F.col("_n") >= 4 * buckets
+    enclosed = F.array(*(F.struct(
+        F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("_n") - 1)).alias("pos"),
+        F.when(enough & F.lit(p > 1 / buckets), F.col("_cuts")[2 * i]).alias("low"),
+        F.when(enough & F.lit(p < 1 - 1 / buckets), F.col("_cuts")[2 * i + 1]).alias("high")) for i, p in enumerate(ps)))
+    sought = sketch.select(_GROUP, enclosed.alias("_sought"))
+    low, high = F.col("_p.low"), F.col("_p.high")
+    counted = (values.join(sought if keys else F.broadcast(sought), _GROUP)
+               .select(_GROUP, "_v", F.explode("_sought").alias("_p"))
+               .filter(high.isNull() | (F.col("_v") <= high))
+               .groupBy(_GROUP, "_p.i", "_p.pos", F.when(low.isNull() | (F.col("_v") >= low), F.col("_v")).alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_c")))
+    upto = Window.partitionBy(_GROUP, "i").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("_upto", F.sum("_c").over(upto))
 
-    within = Window.partitionBy(_GROUP, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    wanted = bucketed.join(located.select(_GROUP, "_b").distinct(), [_GROUP, "_b"], "left_semi")
-    ranked = wanted.withColumn("_before", F.coalesce(F.sum("_c").over(within), F.lit(0)))
-    picked = (located.join(ranked, [_GROUP, "_b"])
-              .filter((F.col("_kin") >= F.col("_before")) & (F.col("_kin") < F.col("_before") + F.col("_c")))
-              .select(_GROUP, "_i", "_pos", "_k", "_v"))
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_upto")) & (rank >= F.col("_upto") - F.col("_c")), F.col("_v")))
 
-    lo = F.floor("_pos")
-    hi = F.ceil("_pos")
-    per = picked.groupBy(_GROUP, "_i", "_pos").agg(
-        F.max(F.when(F.col("_k") == lo, F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_k") == hi, F.col("_v"))).alias("_hi"))
-    interp = F.when(lo == hi, F.col("_lo")).otherwise(
-        (hi - F.col("_pos")) * F.col("_lo") + (F.col("_pos") - lo) * F.col("_hi"))
-    wide = per.groupBy(_GROUP).agg(*[F.max(F.when(F.col("_i") == i, interp)).alias(c)
-                                     for i, c in enumerate(out_cols)])
+    part = F.col("pos") - F.floor("pos")
+    found = (ranked.groupBy(_GROUP, "i", "pos").agg(at(F.floor("pos")).alias("_lo"), at(F.ceil("pos")).alias("_hi"))
+             .select(_GROUP, "i", F.when(part == 0, F.col("_lo")).otherwise((1 - part) * F.col("_lo") + part * F.col("_hi")).alias("_q")))
+    wide = found.groupBy(_GROUP).agg(*[F.max(F.when(F.col("i") == i, F.col("_q"))).alias(c) for i, c in enumerate(out_cols)])
     return wide.select(*[F.col(f"{_GROUP}.{k}").alias(k) for k in keys], *out_cols)

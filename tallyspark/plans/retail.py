@@ -352,17 +352,18 @@ def basket_triples(lines: DataFrame, products: DataFrame, k: int | None = 1) ->
                .select("p1", "p2",
                        F.explode(F.slice("b", F.col("i") + F.col("j") + 3, n)).alias("p3")))
     counts = triples.groupBy("p1", "p2", "p3").agg(F.count(F.lit(1)).alias("transactions"))
-    ranked = top_k(counts, [F.col("transactions").desc(), F.col("p1"), F.col("p2"), F.col("p3")], k)
+    names, ids = ([F.col(f"p{i}.{c}") for i in (1, 2, 3)] for c in ("product_name", "prod_id"))
+    ranked = top_k(counts, [F.col("transactions").desc(), *names, *ids], k)
     return ranked.select("rank", *(F.col(f"p{i}.product_name").alias(f"product_{i}") for i in (1, 2, 3)), "transactions")
 
 
 BASKET_TRIPLES_SQL = """
 WITH b AS (SELECT DISTINCT l.txn_id, (p.product_name, p.product_id) AS n FROM basket_lines l
            JOIN product_details p ON l.prod_id = p.product_id WHERE l.qty >= 1)
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, a.n, b2.n, c.n) AS INT) AS rank,
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, a.n[1], b2.n[1], c.n[1], a.n, b2.n, c.n) AS INT) AS rank,
        a.n[1] AS product_1, b2.n[1] AS product_2, c.n[1] AS product_3, COUNT(*) AS transactions
 FROM b a JOIN b b2 ON a.txn_id = b2.txn_id AND a.n < b2.n JOIN b c ON a.txn_id = c.txn_id AND b2.n < c.n
-GROUP BY a.n, b2.n, c.n ORDER BY transactions DESC, a.n, b2.n, c.n LIMIT 1
+GROUP BY a.n, b2.n, c.n ORDER BY transactions DESC, a.n[1], b2.n[1], c.n[1], a.n, b2.n, c.n LIMIT 1
 """
 
 

@@ -60,3 +60,12 @@ def test_basket_triples_tell_products_of_one_name_apart(spark):
     products = spark.createDataFrame([("a", "Sock"), ("b", "Sock"), ("c", "Hat")], "product_id STRING, product_name STRING")
     lines = spark.createDataFrame([("t", p, 1) for p in "abc"], "txn_id STRING, prod_id STRING, qty INT")
     assert [tuple(x) for x in r.basket_triples(lines, products).collect()] == [(1, "Hat", "Sock", "Sock", 1)]
+
+
+def test_equally_common_triples_go_by_their_names_first(spark):
+    """The id of the first product must not count before the names of the others."""
+    from tallyspark.plans import retail as r
+    products = spark.createDataFrame([("a1", "A"), ("a2", "A"), ("b", "B"), ("c", "C"), ("d", "D")], "product_id STRING, product_name STRING")
+    baskets = {"t1": ("a1", "c", "d"), "t2": ("a2", "b", "d")}
+    lines = spark.createDataFrame([(t, p, 1) for t, ps in baskets.items() for p in ps], "txn_id STRING, prod_id STRING, qty INT")
+    assert [tuple(x) for x in r.basket_triples(lines, products).collect()] == [(1, "A", "B", "D", 1)]
