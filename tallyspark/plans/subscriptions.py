@@ -232,10 +232,9 @@ def payment_schedule(subs: DataFrame, year: int = 2020) -> DataFrame:
 
 def write_payment_schedule(subs: DataFrame, path: str, year: int = 2020) -> DataFrame:
     """Store the year's payments under ``path``, partitioned by year; re-running a year
-    replaces only that year's payments (``current_table(spark, path, ["payment_year"])`` reads
-    every year's latest run). Returns the stored payments of the year."""
+    replaces only that year's payments. Returns the stored payments of the year."""
     p = payment_schedule(subs, year).withColumn("payment_year", F.lit(year))
-    return write_table(p, path, ["payment_year"]).drop("payment_year")
+    return write_table(p, path, "payment_year").drop("payment_year")
 
 
 _DISTINCT_SQL = "(SELECT DISTINCT * FROM subscriptions)"

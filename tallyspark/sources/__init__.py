@@ -1,6 +1,6 @@
 """Declared schemas, table readers and writers."""
 
 from tallyspark.sources.tables import SCHEMAS, read_table, read_text_table
-from tallyspark.sources.sinks import current_table, replace_partitions, write_table
+from tallyspark.sources.sinks import write_table
 
-__all__ = ["SCHEMAS", "read_table", "read_text_table", "write_table", "replace_partitions", "current_table"]
+__all__ = ["SCHEMAS", "read_table", "read_text_table", "write_table"]

@@ -1,74 +1,62 @@
-"""Writers for persisted tables.
+"""Writers for stored tables: a rerun replaces the rows that a plain read of the folder gives.
 
-Every write adds a new *version* of a table and never deletes anything: rows are appended under a
-``_version=<v>`` partition, where ``v`` is the run's start time in microseconds, so later runs sort
-higher. A rerun therefore replaces its output for every reader without removing the earlier one:
+Nothing is deleted. New rows are written to a hidden folder inside the table's, which readers skip. Once
+they are complete, the files that they replace move to another hidden folder, ``_before-<time of the run>``,
+and the new ones take their place. Spark's commit protocol has published only whole task outputs by then, so a
+lost executor leaves nothing behind, and a run that fails while writing leaves the table as it was.
 
-* ``current_table`` reads the latest version of a whole table;
-* for tables partitioned by a period (``partition_by``), it reads, for each period, the latest
-  version that wrote that period, so re-running one year replaces that year and leaves the others.
-
-Older versions stay on storage until whoever owns the folder removes them. Writes go through
-Spark's commit protocol, so a lost executor's partial files are never published, and a failed run
-leaves no version behind for readers to pick up.
+Moving files is not one step for readers: as with any overwrite, what was read from the table before must be
+done with before it is written again. Earlier rows stay in storage until the folder's owner removes them.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-VERSION = "_version"
-
+from pyspark.sql import DataFrame
 
-def _new_version() -> int:
-    return time.time_ns() // 1000
+#: An empty file in every folder written here. Files of a folder without it are not ours to move.
+MARKER = "_TABLE"
 
 
-def append_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Append ``df`` to the Parquet table at ``path`` as a new version; returns the version."""
-    version = _new_version()
-    (df.withColumn(VERSION, F.lit(version)).write.mode("append")
-       .partitionBy(VERSION, *(partition_by or [])).parquet(path))
-    return version
+def _visible(fs, folder) -> list:
+    """The paths in a folder that readers see."""
+    return [entry.getPath() for entry in fs.listStatus(folder) if entry.getPath().getName()[:1] not in "_."]
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Store ``df`` as a new version of the Parquet table at ``path`` and return what was stored.
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Make ``df`` the content of the Parquet table at ``path``, and return it as stored.
 
-    Reading the stored version back cuts the lineage: later steps start from the files instead of
-    recomputing the plan. The read is pruned to this version's partition folder.
+    With ``partition_by``, only those values of this column that ``df`` has are replaced, and the others stay.
+    Reading the rows back cuts the lineage: later steps start from the files instead of recomputing the plan.
     """
-    version = append_version(df, path, partition_by)
-    parts = partition_by or []
-    # The declared schema also reads an empty write (no partition folder) as an empty table.
-    fields = [f for f in df.schema.fields if f.name not in parts] + \
-        [StructField(VERSION, LongType())] + [df.schema[p] for p in parts]
-    stored = df.sparkSession.read.schema(StructType(fields)).parquet(path).filter(F.col(VERSION) == version)
-    return stored.select(*df.columns)
-
-
-def current_table(spark: SparkSession, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """The table at ``path`` as its latest writes left it: the newest version, or, per value of
-    the ``partition_by`` columns, the newest version that wrote that value.
-
-    Finding the versions reads only partition values (folder names and file footers), never data
-    columns; the rows are then read from the chosen partitions only.
-    """
-    stored = spark.read.parquet(path)
-    parts = partition_by or []
-    if not parts:
-        latest = stored.agg(F.max(VERSION)).scalar()
-        return stored.filter(F.col(VERSION) == latest).drop(VERSION)
-    chosen = stored.select(*parts, VERSION).distinct().groupBy(*parts).agg(F.max(VERSION).alias(VERSION))
-    return stored.join(chosen, [*parts, VERSION], "left_semi").drop(VERSION)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
-    """Store ``df`` as the new content of the ``partition_by`` values it holds and return the
-    whole current table (other values keep the content of their latest write)."""
-    write_table(df, path, partition_by)
-    return current_table(df.sparkSession, path, partition_by).select(*df.columns)
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    child = lambda parent, name: jvm.org.apache.hadoop.fs.Path(parent, name)
+    if fs.exists(folder) and _visible(fs, folder) and not fs.exists(child(folder, MARKER)):
+        raise FileExistsError(f"{path} holds files that no table writer made")
+    run = time.time_ns() // 1000
+    incoming, before = child(folder, f"_run-{run}"), child(folder, f"_before-{run}")
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(incoming.toString())
+    fs.create(child(folder, MARKER), True).close()
+
+    def move(source, target) -> None:
+        if not fs.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
+
+    new = _visible(fs, incoming)
+    replaced = {entry.getName() for entry in new} if partition_by else None
+    old = [entry for entry in _visible(fs, folder) if replaced is None or entry.getName() in replaced]
+    if old:
+        fs.mkdirs(before)
+    for entry in old:
+        move(entry, child(before, entry.getName()))
+    for entry in new:
+        move(entry, child(folder, entry.getName()))
+    if not new:
+        return spark.createDataFrame([], df.schema)
+    parts = [child(folder, entry.getName()).toString() for entry in new] if partition_by else [path]
+    return spark.read.schema(df.schema).option("basePath", path).parquet(*parts).select(*df.columns)

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from tallyspark.session import output_dir
-from tallyspark.sources.sinks import VERSION, append_version
 from tallyspark.sources.tables import SCHEMAS, table_path
 
 BATCH = "batch_id"
+VERSION = "_version"
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -40,6 +41,11 @@ def job_paths(spark: SparkSession, name: str, source_dir: str) -> tuple[str, str
     return os.path.join(base, "table"), os.path.join(base, "_checkpoint")
 
 
+def append_version(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Append ``df`` under the time of this write, so that later writes sort higher."""
+    df.withColumn(VERSION, F.lit(time.time_ns() // 1000)).write.mode("append").partitionBy(VERSION, *partition_by).parquet(path)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Append one micro-batch's rows under partition ``batch_id`` as a new version.
 
@@ -78,7 +84,7 @@ def compact_changes(spark: SparkSession, path: str, key: str, columns: list[str]
         return None
     current = latest(spark, path, key, columns)
     write_batch(current, path, top)
-    append_version(spark.range(1).select(F.lit(top).cast("long").alias(BATCH)), _snapshots_path(path))
+    append_version(spark.range(1).select(F.lit(top).cast("long").alias(BATCH)), _snapshots_path(path), [])
     return top
 
 

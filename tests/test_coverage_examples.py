@@ -3,7 +3,6 @@
 import datetime as dt
 
 from tallyspark.plans import coverage
-from tallyspark.sources import current_table
 
 
 def _panel(spark):
@@ -15,7 +14,7 @@ def test_cleaning_counts_the_rows_it_drops(spark, tmp_path):
     kept = coverage.write_clean_interest_metrics(_panel(spark), str(tmp_path / "kept"), str(tmp_path / "dropped"))
     july, august = dt.date(2018, 7, 1), dt.date(2018, 8, 1)
     assert sorted((r.interest_id, r.month_year) for r in kept.collect()) == [("1", july), ("2", august), ("2", august)]
-    assert current_table(spark, str(tmp_path / "dropped")).first().dropped_rows == 3
+    assert spark.read.parquet(str(tmp_path / "dropped")).first().dropped_rows == 3
 
 
 def test_missing_month_comes_first(spark):

@@ -1,34 +1,55 @@
-"""Versioned table writes: a rerun replaces the output for readers and deletes nothing."""
+"""Stored tables: a plain read gives the rows of the latest run, and nothing is deleted."""
 
 import os
 
-from tallyspark.sources import current_table, replace_partitions, write_table
+import pytest
+
+from tallyspark.sources import write_table
 
 
 def _files(folder):
-    return {os.path.join(d, f) for d, _, fs in os.walk(folder) for f in fs if f.endswith(".parquet")}
+    return {f for _, _, fs in os.walk(folder) for f in fs if f.endswith(".parquet")}
+
+
+def _rows(table):
+    return sorted(tuple(r) for r in table.collect())
 
 
 def test_rerun_replaces_whole_table_without_deleting(spark, tmp_path):
     path = str(tmp_path / "t")
     first = write_table(spark.createDataFrame([(1, "a"), (2, "b")], "id INT, v STRING"), path)
-    assert sorted(tuple(r) for r in first.collect()) == [(1, "a"), (2, "b")]
+    assert _rows(first) == _rows(spark.read.parquet(path)) == [(1, "a"), (2, "b")]
     before = _files(path)
     second = write_table(spark.createDataFrame([(3, "c")], "id INT, v STRING"), path)
-    assert [tuple(r) for r in second.collect()] == [(3, "c")]
-    assert [tuple(r) for r in current_table(spark, path).collect()] == [(3, "c")]
-    assert before <= _files(path)
+    assert _rows(second) == _rows(spark.read.parquet(path)) == [(3, "c")]
+    assert before < _files(path)
     assert second.schema == first.schema
+    assert _rows(write_table(second.where("id = 0"), path)) == _rows(spark.read.parquet(path)) == []
 
 
 def test_partition_rewrite_keeps_other_periods(spark, tmp_path):
     path = str(tmp_path / "payments")
     schema = "customer_id BIGINT, amount INT, payment_year INT"
-    replace_partitions(spark.createDataFrame([(1, 10, 2020), (2, 20, 2021)], schema), path, ["payment_year"])
-    current = replace_partitions(spark.createDataFrame([(1, 11, 2020)], schema), path, ["payment_year"])
-    assert sorted(tuple(r) for r in current.collect()) == [(1, 11, 2020), (2, 20, 2021)]
-    again = current_table(spark, path, ["payment_year"]).select("customer_id", "amount", "payment_year")
-    assert sorted(tuple(r) for r in again.collect()) == [(1, 11, 2020), (2, 20, 2021)]
+    write_table(spark.createDataFrame([(1, 10, 2020), (2, 20, 2021)], schema), path, "payment_year")
+    before = _files(path)
+    again = write_table(spark.createDataFrame([(1, 11, 2020)], schema), path, "payment_year")
+    assert _rows(again) == [(1, 11, 2020)]
+    assert _rows(spark.read.parquet(path)) == [(1, 11, 2020), (2, 20, 2021)]
+    assert before < _files(path)
+
+
+def test_a_table_can_be_rewritten_from_itself(spark, tmp_path):
+    path = str(tmp_path / "t")
+    write_table(spark.range(3), path)
+    assert _rows(write_table(spark.read.parquet(path).selectExpr("id + 1 AS id"), path)) == [(1,), (2,), (3,)]
+
+
+def test_files_of_others_are_not_moved(spark, tmp_path):
+    path = str(tmp_path / "theirs")
+    spark.range(3).write.parquet(path)
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), path)
+    assert spark.read.parquet(path).count() == 3
 
 
 def test_compaction_keeps_the_current_table_and_prunes_older_batches(spark, tmp_path):
