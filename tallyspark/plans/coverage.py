@@ -95,8 +95,8 @@ def metrics_before_creation(clean: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def interest_months(clean: DataFrame) -> DataFrame:
-    """Per interest, its number of distinct months."""
-    return clean.groupBy("interest_id").agg(F.count_distinct("month_year").alias("total_months"))
+    """Per interest, its number of distinct months, and of rows."""
+    return clean.groupBy("interest_id").agg(F.count_distinct("month_year").alias("total_months"), F.count(F.lit(1)).alias("rows"))
 
 
 def present_every_month(clean: DataFrame) -> DataFrame:
@@ -104,34 +104,43 @@ def present_every_month(clean: DataFrame) -> DataFrame:
     return interest_months(clean).filter(F.col("total_months") == total).select("interest_id")
 
 
-def coverage_distribution(clean: DataFrame) -> DataFrame:
-    per = interest_months(clean).groupBy("total_months").agg(F.count(F.lit(1)).alias("interests"))
+def _distribution(interests: DataFrame) -> DataFrame:
+    """Interests and rows by number of months, with the share of interests that are covered as well or better."""
+    per = interests.groupBy("total_months").agg(F.count(F.lit(1)).alias("interests"), F.sum("rows").alias("rows"))
     # One row per distinct month count: the unpartitioned windows see a few dozen rows at most.
     down = Window.orderBy(F.col("total_months").desc()).rowsBetween(Window.unboundedPreceding, 0)
     every = Window.partitionBy()
     return (per.withColumn("cumulative_interests", F.sum("interests").over(down))
-            .withColumn("cumulative_pct", pct(F.col("cumulative_interests"), F.sum("interests").over(every)))
-            .select("total_months", "interests", "cumulative_interests", "cumulative_pct"))
+            .withColumn("cumulative_pct", pct(F.col("cumulative_interests"), F.sum("interests").over(every))))
+
+
+def coverage_distribution(clean: DataFrame) -> DataFrame:
+    return _distribution(interest_months(clean)).select("total_months", "interests", "cumulative_interests", "cumulative_pct")
 
 
-def _cutoff(clean: DataFrame, threshold: float) -> DataFrame:
-    dist = coverage_distribution(clean)
-    return dist.filter(F.col("cumulative_pct") >= threshold).agg(F.max("total_months")).scalar()
+def _cutoff(threshold: float) -> Column:
+    """The most months that still cover the threshold, as an aggregate of the distribution."""
+    return F.max(F.when(F.col("cumulative_pct") >= threshold, F.col("total_months")))
 
 
 def coverage_cutoff(clean: DataFrame, threshold: float = 90) -> DataFrame:
-    """The coverage cutoff and what removing interests below it would remove."""
-    cut = _cutoff(clean, threshold)
-    per = interest_months(clean)
-    below = F.col("total_months") < cut
-    rows = (clean.join(per.filter(below).select("interest_id"), "interest_id", "left_semi")
-            .agg(F.count(F.lit(1))).scalar())
-    return per.agg(cut.cast("long").alias("cutoff"), F.count_if(below).alias("interests_removed"),
-                   rows.alias("rows_removed"), F.count_if(~below).alias("interests_kept"))
+    """The coverage cutoff and what removing interests below it would remove. The panel is read once: all figures
+    come from its distribution, which has a row per number of months."""
+    dist = _distribution(interest_months(clean)).withColumn("cutoff", _cutoff(threshold).over(Window.partitionBy()))
+    below = F.col("total_months") < F.col("cutoff")
+
+    def total(column: str, when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col(column))), F.lit(0))
+
+    return dist.agg(F.max("cutoff").alias("cutoff"), total("interests", below).alias("interests_removed"),
+                    total("rows", below).alias("rows_removed"), total("interests", ~below).alias("interests_kept"))
 
 
 def interests_after_cutoff(clean: DataFrame, threshold: float = 90) -> DataFrame:
-    cut = _cutoff(clean, threshold)
-    kept = interest_months(clean).filter(F.col("total_months") >= cut)
-    return (clean.join(kept.select("interest_id"), "interest_id", "left_semi")
-            .groupBy("month_year").agg(F.count_distinct("interest_id").alias("interests")))
+    """Interests per month without those below the cutoff. The panel is reduced once, to the months of each interest."""
+    months = clean.groupBy("interest_id").agg(F.collect_set("month_year").alias("months"), F.count(F.lit(1)).alias("rows"))
+    # An interest has at most one entry per calendar month.
+    interests = months.withColumn("total_months", F.size("months").cast("long"))
+    cut = _distribution(interests).agg(_cutoff(threshold)).scalar()
+    return (interests.filter((F.col("total_months") >= cut) & F.col("interest_id").isNotNull())
+            .select(F.explode("months").alias("month_year")).groupBy("month_year").agg(F.count(F.lit(1)).alias("interests")))

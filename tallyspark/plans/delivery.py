@@ -454,22 +454,21 @@ def _fallback_name(i: Column) -> Column:
     return F.concat(F.lit("topping "), i.cast("string"))
 
 
-def with_topping_names(df: DataFrame, keys: list[str], columns: dict[str, str], toppings: DataFrame) -> DataFrame:
+def with_topping_names(df: DataFrame, columns: dict[str, str], toppings: DataFrame) -> DataFrame:
     """Add, for each ``out: ids`` pair in ``columns``, an array of the topping names of the id
     array ``ids`` in the same order (unknown ids read 'topping <id>').
 
-    Ids are exploded with their position, joined to the catalog and gathered back per ``keys``,
-    which must identify a row, in position order.
+    Orders repeat the same few lists, so each distinct list is named once, and rows look theirs up.
     """
     cat = toppings.select(F.col("topping_id").alias("_tid"), F.col("topping_name").alias("_tname"))
     for out, ids in columns.items():
-        parts = (df.select(*keys, F.posexplode(ids).alias("_pos", "_tid"))
-                 .join(cat, "_tid", "left")
-                 .groupBy(*keys)
-                 .agg(F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_tname", _fallback_name(F.col("_tid"))).alias("n")))).alias("_named")))
-        df = (df.join(parts, keys, "left")
+        lists = df.filter(F.size(ids) > 0).select(F.col(ids).alias("_list")).distinct()
+        name = F.struct("_pos", F.coalesce("_tname", _fallback_name(F.col("_tid"))).alias("n"))
+        named = (lists.select("_list", F.posexplode("_list").alias("_pos", "_tid")).join(cat, "_tid", "left")
+                 .groupBy("_list").agg(F.array_sort(F.collect_list(name)).alias("_named")))
+        df = (df.join(named, F.col(ids) == F.col("_list"), "left")
               .withColumn(out, F.coalesce(F.transform("_named", lambda x: x["n"]), F.array().cast("array<string>")))
-              .drop("_named"))
+              .drop("_list", "_named"))
     return df
 
 
@@ -484,7 +483,7 @@ def recipe_ingredients(lines: DataFrame, recipes: DataFrame, toppings: DataFrame
     ordered = lines.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("items"))
     menu = ordered.join(pizza_menu(recipes), "pizza_id", "left").withColumn(
         "recipe", F.coalesce("recipe", F.array().cast(_NO_IDS)))
-    named = with_topping_names(menu, ["pizza_id"], {"_names": "recipe"}, toppings)
+    named = with_topping_names(menu, {"_names": "recipe"}, toppings)
     return named.select("pizza_id", "pizza_name", F.array_join(_alphabetical(F.col("_names")), ", ").alias("ingredients"),
                         "items")
 
@@ -510,7 +509,7 @@ def order_line_labels(clean_lines: DataFrame, recipes: DataFrame, toppings: Data
     and list each topping once, in written order."""
     lines = _with_menu(clean_lines, recipes).withColumn("_x", F.array_distinct("exclusions")) \
         .withColumn("_e", F.array_distinct("extras"))
-    named = with_topping_names(lines, ["order_id", "line_no"], {"_xn": "_x", "_en": "_e"}, toppings)
+    named = with_topping_names(lines, {"_xn": "_x", "_en": "_e"}, toppings)
     label = F.concat_ws(
         " - ", F.col("pizza_name"),
         F.when(F.size("_x") > 0, F.concat(F.lit("Exclude "), F.array_join("_xn", ", "))),
@@ -529,7 +528,7 @@ def order_line_ingredients(clean_lines: DataFrame, recipes: DataFrame, toppings:
     lines = _with_menu(clean_lines, recipes).withColumn("_ids", _line_ingredient_ids())
     lines = lines.withColumn("_u", F.array_distinct("_ids")).withColumn(
         "_c", F.transform("_u", lambda i: F.size(F.filter(F.col("_ids"), lambda j: j == i))))
-    named = with_topping_names(lines, ["order_id", "line_no"], {"_n": "_u"}, toppings)
+    named = with_topping_names(lines, {"_n": "_u"}, toppings)
     pairs = F.transform(F.arrays_zip(F.col("_n").alias("n"), F.col("_c").alias("c")),
                         lambda z: F.struct(F.lower(z["n"]).alias("k"), z["n"].alias("n"), z["c"].alias("c")))
     text = F.transform(F.array_sort(pairs),
@@ -556,7 +555,7 @@ def extend_catalog(lines: DataFrame, recipes: DataFrame, toppings: DataFrame,
     all_recipes = recipes.select("pizza_id", "pizza_name", "toppings").unionByName(new)
     counts = lines.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("items"))
     menu = pizza_menu(all_recipes).join(counts, "pizza_id", "left")
-    named = with_topping_names(menu, ["pizza_id"], {"_names": "recipe"}, toppings)
+    named = with_topping_names(menu, {"_names": "recipe"}, toppings)
     return named.select("pizza_id", "pizza_name", F.array_join(_alphabetical(F.col("_names")), ", ").alias("ingredients"),
                         F.coalesce("items", F.lit(0).cast("long")).alias("items"))
 
