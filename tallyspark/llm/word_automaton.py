@@ -27,12 +27,14 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from tallyspark.llm.spans import GROUP_CHARS, SPACE, vocabulary_file
-from tallyspark.llm.texts import read_texts
+from tallyspark.llm.texts import read_texts, small_batches
 
 TOKENIZER = "word_bpe_49k.json"
 #: Arcs and words held by one worker. Beyond this they are forgotten, and worked out again when needed.
 KEPT_ARCS = 500_000
 KEPT_WORDS = 200_000
+#: Words taken one by one, when so few are left that are longer than all others.
+FEW_WORDS = 16
 
 #: What ``str.split`` takes for white space and the vocabulary's split pattern doesn't.
 _CONTROLS = re.compile("[\x1c-\x1f]")
@@ -84,7 +86,11 @@ class WordAutomaton:
         made = {left + right for left, right in merges}
         self.codes = {symbol: i for i, symbol in enumerate(token for token in vocabulary if token not in made)}
         self.symbols, self.start = len(self.codes), max(vocabulary.values()) + 1
-        self.lengths: dict[int, int] = {}
+        self.lengths = np.zeros(self.start, np.int64)
+        # The numbers of symbols by character, as they are and with the end mark.
+        self.plain, self.final = np.full((2, max(map(ord, (c[0] for c in self.codes))) + 1), -1, np.int64)
+        for symbol, code in self.codes.items():
+            (self.final if symbol.endswith(end_mark) and symbol != end_mark else self.plain)[ord(symbol[0])] = code
         self.spelled: dict[int, int] = {}  # the beginnings of tokens, as a tree of symbols
         self.complete: dict[int, int] = {}
         self.growing: set[int] = set()
@@ -125,20 +131,52 @@ class WordAutomaton:
         self.arcs[state * self.symbols + code] = arc = self.numbers[key] * tokens + last
         return arc
 
-    def __call__(self, word: str) -> list[int]:
-        """The tokens of a word that isn't empty."""
+    def arc(self, key: int) -> int:
+        """The table's entry for a state and symbol, worked out if it has none."""
+        found = self.arcs.get(key)
+        return self.add_arc(*divmod(key, self.symbols)) if found is None else found
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words, none of them empty, and where those of each word end. Words take a step at a time together."""
         if len(self.arcs) > KEPT_ARCS:
             self.forget()
-        state, labels, arcs, symbols, tokens = 0, [], self.arcs, self.symbols, self.start + 1
-        for code in self.spell(word):
-            arc = arcs.get(state * symbols + code)
-            state, label = divmod(self.add_arc(state, code) if arc is None else arc, tokens)
-            labels.append(label)
-        ids, at = [], len(labels)
-        while at:
-            ids.append(labels[at - 1])
-            at -= self.lengths[ids[-1]]
-        return ids[::-1]
+        if not words:
+            return np.empty(0, np.int32), np.empty(0, np.int64)
+        chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(sizes)
+        codes = self.plain[chars]
+        codes[ends - 1] = self.final[chars[ends - 1]]
+        if codes.min() < 0:
+            raise ValueError("the vocabulary lacks a character")
+        order = np.argsort(-sizes, kind="stable")
+        left, starts = np.searchsorted(-sizes[order], -np.arange(sizes.max()), "left"), (ends - sizes)[order]
+        states, labels, tokens = np.zeros(len(words), np.int64), np.empty(len(chars), np.int32), self.start + 1
+        for step, count in enumerate(left.tolist()):
+            if count < FEW_WORDS:
+                break
+            at = starts[:count] + step
+            keys, same = np.unique(states[:count] * self.symbols + codes[at], return_inverse=True)
+            arcs = np.fromiter(map(self.arc, keys.tolist()), np.int64, len(keys))[same]
+            states[:count], labels[at] = arcs // tokens, arcs % tokens
+        else:
+            step, count = len(left), 0
+        for number in range(count):  # a few long words are left, which go on by themselves
+            start, state = int(starts[number]), int(states[number])
+            for at in range(start + step, start + int(sizes[order[number]])):
+                state, labels[at] = divmod(self.arc(state * self.symbols + int(codes[at])), tokens)
+        last = np.zeros(len(chars), bool)
+        at, first = ends - 1, ends - sizes
+        while len(at):
+            last[at] = True
+            at = at - self.lengths[labels[at]]
+            inside = at >= first
+            at, first = at[inside], first[inside]
+        return labels[last], np.cumsum(last)[ends - 1]
+
+    def __call__(self, word: str) -> list[int]:
+        """The tokens of a word that isn't empty."""
+        return self.encode([word])[0].tolist()
 
 
 class TextEncoder:
@@ -165,16 +203,14 @@ class TextEncoder:
         self.known.update(zip(again, map(self.older.__getitem__, again)))
         new = list(new - again)
         text = self.clean(" ".join(new))
-        ends = np.cumsum([len(part) + 1 for part in text.split(" ")]).tolist()
-        words, ids, number = self.split(text), [], 0
-        for word, (start, _) in words:
-            while start >= ends[number]:
-                self.known[new[number]] = np.array(ids, np.int32).tobytes()
-                ids, number = [], number + 1
-            ids += self.automaton(word)
-        for part in new[number:]:
-            self.known[part] = np.array(ids, np.int32).tobytes()
-            ids = []
+        words = self.split(text)
+        ids, ends = self.automaton.encode([word for word, _ in words])
+        # How many words start before the end of each part, and how many ids these have.
+        parts = np.cumsum(np.fromiter((len(part) + 1 for part in text.split(" ")), np.int64))
+        before = np.searchsorted(np.fromiter((start for _, (start, _) in words), np.int64, len(words)), parts)
+        cuts = (4 * np.append(0, ends)[before]).tolist()
+        data = ids.astype("<i4").tobytes()
+        self.known.update(zip(new, [data[start:end] for start, end in zip([0, *cuts], cuts)]))
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
@@ -240,10 +276,21 @@ def decode_words(ids: Column | str, path: str) -> Column:
     return decode(ids)
 
 
+def round_trip(docs: DataFrame, path: str) -> DataFrame:
+    """(doc_id, ids, decoded): the ids of each text, and what they decode to, in one pass. A null text counts as empty."""
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, labels = load_encoder(path), arc_labels(path)
+        for batch in small_batches(batches):
+            ids = list(encoder(batch.column(1).to_pylist()))
+            texts = [" ".join(map(labels.__getitem__, np.frombuffer(data, "<i4").tolist())) for data in ids]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(texts, pa.string())],
+                                             names=["doc_id", "ids", "decoded"])
+
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(both, "doc_id long, ids binary, decoded string")
+
+
 def word_ids_job(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
-    """Token counts and digests of every document's ids, and of the text that they decode to. A null text counts as empty."""
-    path = path or vocabulary_file(TOKENIZER)
-    text = F.coalesce("text", F.lit(""))
-    ids = read_texts(spark, source_dir, "documents").select("doc_id", encode_words(text, path).alias("ids"))
-    return ids.select("doc_id", F.expr("length(ids) div 4").cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(decode_words("ids", path), 256).alias("decoded_sha256"))
+    """Token counts and digests of every document's ids, and of the text that they decode to."""
+    found = round_trip(read_texts(spark, source_dir, "documents"), path or vocabulary_file(TOKENIZER))
+    return found.select("doc_id", F.expr("length(ids) div 4").cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyspark.llm.spans import vocabulary_file
-from tallyspark.llm.word_automaton import TOKENIZER, TextEncoder, WordAutomaton, decode_words, encode_words
+from tallyspark.llm.word_automaton import TOKENIZER, TextEncoder, WordAutomaton, decode_words, encode_words, round_trip
 
 TEXTS = ["Hello world, it's  me\n\n AGAIN ", "", None, "   ", "a\x1cb\x1f c\x85d 　e", "x" * 700, "don't 1234 I'LL", "tab\t \tend",
          "日本語 text 123", "a<|endoftext|>b <|startoftext|> <|other|>", "é ́e ΑΣ İ", "🙂🙂!?", "Ⅷ ² ½ ؀"]
@@ -54,6 +54,8 @@ def test_texts_have_the_ids_and_the_decoding_of_the_library(spark, library):
         ids = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(row.ids, "<u4").tolist() == ids, text
         assert row.text == library.decode(ids, skip_special_tokens=False)
+    together = {row.doc_id: (row.ids or b"", row.text or "") for row in rows.collect()}
+    assert {row.doc_id: (row.ids, row.decoded) for row in round_trip(docs, path).collect()} == together
 
 
 def test_forgotten_words_and_arcs_are_worked_out_again(library, monkeypatch):
