@@ -1,5 +1,6 @@
 """Finding benchmark passages in documents, with some characters changed, added or missing.
 
+An item too short for an edit is looked for as it is, as whole words.
 An item with an error budget of k edits is cut into k + 1 pieces. Wherever the item stands with at most k
 edits, one piece at least is untouched, so exact hits of pieces find every place worth a look. There,
 Myers' bit-parallel recurrence gives the edit distance, a whole column of the table at a time.
@@ -19,8 +20,6 @@ from tallyspark.llm.texts import read_texts
 
 #: One edit for so many characters of an item.
 CHARS_PER_EDIT = 20
-#: Items shorter than this say too little to tell a copy from chance, and are not looked for.
-MIN_CHARS = 20
 #: Characters of items searched for at once. More items take more passes over the documents.
 BLOCK_CHARS = 10_000_000
 
@@ -67,6 +66,12 @@ def least_distance(item: str, masks: dict[str, int], text: str) -> int:
     return best
 
 
+def within_word(text: str, start: int, end: int) -> bool:
+    """Whether a word goes on before or after a part of ``text``."""
+    return text[start:start + 1].isalnum() and text[max(0, start - 1):start].isalnum() or (
+        text[end - 1:end].isalnum() and text[end:end + 1].isalnum())
+
+
 class ItemSearch:
     """Looks for a set of items in texts."""
 
@@ -89,6 +94,8 @@ class ItemSearch:
         for number, start in sorted(starts):
             item_id, item, masks = self.items[number]
             budget = len(item) // CHARS_PER_EDIT
+            if not budget and within_word(text, start, start + len(item)):
+                continue
             if best.get(item_id) != 0:
                 distance = least_distance(item, masks, text[max(0, start - budget):start + len(item) + budget])
                 if distance <= min(budget, best.get(item_id, budget)):
@@ -100,7 +107,7 @@ def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The items in blocks of bounded size, read from Spark one partition at a time."""
     block, size = [], 0
     for item_id, text in benchmark.select("item_id", "text").distinct().toLocalIterator():
-        if len(item := plain(text)) >= MIN_CHARS:
+        if item := plain(text):
             block.append((item_id, item))
             size += len(item)
             if size >= BLOCK_CHARS:

@@ -105,7 +105,8 @@ def secrets(docs: DataFrame) -> DataFrame:
     settle no finding, or all of them alike, no forest can be trained, and the settled credentials are
     the result.
     """
-    seen = stored(findings(docs).withColumns(features()).withColumn("label", settled()), "findings")
+    # Candidates are found again for the verdict rather than stored: no table may hold credentials in clear.
+    seen = findings(docs).withColumns(features()).withColumn("label", settled())
     inputs = VectorAssembler(inputCols=list(features()), outputCol="features")
     labelled = (seen.where("label is not null").dropDuplicates(["secret", "before"])
                 .orderBy(F.xxhash64("secret", "before"), "secret", "before").limit(TRAINING_ROWS))
