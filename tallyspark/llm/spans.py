@@ -71,10 +71,20 @@ class WordEncoder:
         odd = {word for word in new if (bare := word.strip()) != word.removeprefix("\n") or not bare}
         self.known.update((word, self.direct(word if word[:1] == "\n" else " " + word)) for word in odd)
         new -= odd
-        others = {word for word in new if NOT_LATIN.search(word)} if NOT_LATIN.search(" ".join(new)) else set()
-        for words, encode in ((list(new - others), self.encode_latin), (list(others), self.encode)):
-            spaced = [word if word[0] == "\n" else " " + word for word in words]
-            self.known.update(zip(words, ids_of_parts(spaced, encode("".join(spaced)), self.token_bytes)))
+        self.encode_words(list(new))
+
+    def encode_words(self, words: list[str]) -> None:
+        """Keep the ids of words without white space but for a line end before them. Latin ones go by themselves."""
+        spaced = [word if word[0] == "\n" else " " + word for word in words]
+        text, encode = "".join(spaced), self.encode_latin
+        if NOT_LATIN.search(text):
+            others = [word for word in words if NOT_LATIN.search(word)]
+            if len(others) < len(words):
+                self.encode_words(list(set(words).difference(others)))
+                self.encode_words(others)
+                return
+            encode = self.encode
+        self.known.update(zip(words, ids_of_parts(spaced, encode(text), self.token_bytes)))
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as 32-bit integers."""
