@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -41,11 +42,18 @@ OTHER_WORDS = re.compile(
 #: Class words on how a page is set up, not on what an element holds.
 SETUP_WORDS = re.compile(r"(?i)(?<![\w-])(?:(?:has|no|with|without)-[\w-]+|[\w-]+-(?:open|closed|enabled|disabled))(?![\w-])")
 
+#: Tags, comments and elements without text of their own. Each match ends at the latest where the page does, and gives
+#: nothing back, so that broken markup takes no longer than sound markup. As in browsers, an unfinished tag hides the rest.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<(?P<raw>script|style|noscript|template|svg|iframe)\b.*?(?:</(?P=raw)\s*>|$)|<[!?][^>]*>|"
-    r"<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.I | re.S)
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<svg(?:\s[^>]*+)?(?<=/)>|"
+    r"<(?P<raw>script|style|noscript|template|svg|iframe)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*+(?:>|\Z)|\Z)|"
+    r"<[!?][^>]*+(?:>|\Z)|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)"
+    r"(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)", re.I | re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
+#: Numbers of characters, with zeros before them, and those too large for any character.
+_ZEROS, _NO_CHARACTER = re.compile("&#0++(?=[0-9])"), re.compile("&#[0-9]{8,}+;?")
+
 FEATURES = ("always", "in_article", "in_other", "heading", "list", "paragraph", "up_to_3_words", "up_to_10_words",
             "over_30_words", "sentence", "mostly_links", "copyright")
 LANDMARKS = slice(1, 3)
@@ -71,53 +79,77 @@ def landmark(tag: str, attributes: str, nested: bool = False) -> str:
     return "article" if tag in ARTICLE_TAGS else ""
 
 
+class Element(NamedTuple):
+    """An open element, with what its text needs to know of the elements around it."""
+
+    tag: str
+    landmark: str = ""
+    block: str = ""
+    in_article: bool = False
+
+
+def decoded(text: str) -> str:
+    """``text`` with its character references decoded, numbers of any length among them."""
+    if "&#" in text:
+        text = _NO_CHARACTER.sub("\N{REPLACEMENT CHARACTER}", _ZEROS.sub("&#", text))
+    return html.unescape(text)
+
+
 def page_blocks(page: str | None) -> list[Block]:
-    """The blocks of a page that hold text, in page order, with character references decoded."""
+    """The blocks of a page that hold text, in page order, with character references decoded.
+
+    Takes time in proportion to the length of the page, however its tags are nested or left open.
+    """
     page = page or ""
     blocks: list[Block] = []
-    opened: list[tuple[str, str]] = []  # tag and innermost landmark of each open element
+    opened = [Element("")]
+    count: Counter[str] = Counter()  # open elements by tag
     parts: list[str] = []
-    linked = links = at = 0
+    linked = at = 0
 
-    def close() -> None:
+    def end_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            tag = next((tag for tag, _ in reversed(opened) if tag in BLOCK_TAGS), "")
-            inside, words = opened[-1][1] if opened else "", text.count(" ") + 1
+            tag, inside, words = opened[-1].block, opened[-1].landmark, text.count(" ") + 1
             blocks.append(Block(text, (
                 True, inside == "article", inside == "other", tag[:1] == "h" and tag[1:].isdigit(), tag in ("li", "dd", "dt"),
                 tag == "p", words <= 3, words <= 10, words > 30, text[-1] in ".!?…。", 2 * linked > len(text),
                 "©" in text)))
         linked = 0
 
+    def end_element(tag: str) -> None:
+        while True:
+            last = opened.pop().tag
+            count[last] -= 1
+            if last == tag:
+                return
+
     for found in _MARKUP.finditer(page):
-        text = html.unescape(page[at:found.start()])
+        text = decoded(page[at:found.start()])
         parts.append(text)
-        linked += len(text) if links else 0
+        linked += len(text) if count["a"] else 0
         at = found.end()
         if not found["tag"]:
             continue
         tag = found["tag"].lower()
         if tag in BLOCK_TAGS:
-            close()
+            end_block()
         elif tag == "br":
             parts.append(" ")
         if found["end"]:
-            if any(tag == other for other, _ in opened):
-                while opened.pop()[0] != tag:
-                    pass
+            if count[tag]:
+                end_element(tag)
         elif tag not in VOID_TAGS and not found["attributes"].endswith("/"):
-            if tag in ("p", "li") and any(tag == other for other, _ in opened[-3:]):  # closed by the next one
-                while opened.pop()[0] != tag:
-                    pass
-            around = opened[-1][1] if opened else ""
-            nested = around == "other" or any(other == "article" for other, _ in opened)
-            opened.append((tag, landmark(tag, found["attributes"], nested) or around))
-        links = sum(tag == "a" for tag, _ in opened)
-    parts.append(html.unescape(page[at:]))
-    close()
+            if tag in ("p", "li") and any(tag == other.tag for other in opened[-3:]):  # closed by the next one
+                end_element(tag)
+            around = opened[-1]
+            own = landmark(tag, found["attributes"], around.landmark == "other" or around.in_article) or around.landmark
+            opened.append(Element(tag, own, tag if tag in BLOCK_TAGS else around.block, around.in_article or own == "article"))
+            count[tag] += 1
+    parts.append(decoded(page[at:]))
+    end_block()
     return blocks
 
 
@@ -199,8 +231,10 @@ def labelled_pages(pages: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
         return pa.array([[b.features for b in page_blocks(page)] for page in batch.to_pylist()], pa.list_(pa.list_(pa.bool_())))
 
     def sample(some: DataFrame) -> list[list[tuple[bool, ...]]]:
-        rows = some.select("html").orderBy(F.xxhash64("html"), "html").limit(TRAINING_PAGES).select(features("html").alias("f")).collect()
-        return [row.f for row in rows if row.f]
+        hashed = some.select("html", F.xxhash64("html").alias("hash"))
+        lowest = [row.hash for row in hashed.select("hash").distinct().orderBy("hash").limit(TRAINING_PAGES).collect()]
+        chosen = hashed.where(F.col("hash").isin(lowest)).select("hash", features("html").alias("f"))
+        return [row.f for row in chosen.groupBy("hash").agg(F.any_value("f").alias("f")).orderBy("hash").collect() if row.f]
 
     found = [(page, np.array([block[LANDMARKS.start] for block in page], int))
              for page in sample(pages.where(F.col("html").rlike(r"(?i)<(?:article|main)[\s>]")))]
