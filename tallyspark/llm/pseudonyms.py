@@ -8,25 +8,34 @@ different ones, and who has the key can undo it.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.texts import read_texts
 
-#: Session setting with the key. Without it, pseudonyms link values but protect nobody who is guessed at.
+#: Session setting with the key. Without it each run draws its own, and its pseudonyms link values within that run only.
 KEY_SETTING = "spark.tallyspark.pseudonymKey"
 ROUNDS = 8
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
-DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])"
+#: International codes of countries: the shorter ones, and else three digits. A zero in brackets is not dialled from abroad.
+COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})(?:[ .-]?\(0\))?"
+PHONE = (rf"{COUNTRY}[ .-]?(?:\(?[0-9]{{2,4}}\)?[ .-]?[0-9]{{3,4}}[ .-]?[0-9]{{3,4}}|[0-9](?:[ .-]?[0-9]{{2}}){{4}})(?![0-9])")
+DATE = (r"(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])|(?<![0-9/])(?:19|20)[0-9]{2}/[0-9]{2}/[0-9]{2}(?![0-9/])|"
+        r"(?<![0-9.])[0-9]{2}\.[0-9]{2}\.(?:19|20)[0-9]{2}(?![0-9]|\.[0-9])")
+DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy")
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
+#: Bank accounts: a country, two check digits, and groups of four, up to the next date or address. What follows may look like a group too.
+ACCOUNT = (rf"(?<![A-Za-z0-9])[A-Z]{{2}}[0-9]{{2}}(?: ?(?!{DATE}|{ADDRESS})[A-Z0-9]{{4}}){{2,7}}(?: ?(?!{DATE}|{ADDRESS})[A-Z0-9]{{1,3}})?"
+           rf"(?:[ -](?!{DATE}|{ADDRESS})[0-9]+)*+(?![A-Za-z0-9])")
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 #: How the digits of cards are grouped, with the separator that may follow.
 CARD_GROUPS = (r"^(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{1,3})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})[ -]?$")
 #: All digits up to the next date or address: a card may stand among other numbers, as its expiry date or code.
 DIGITS = rf"(?<![0-9])(?:[0-9](?:[ -](?=[0-9])(?!{DATE}|{ADDRESS}))?){{13,}}+"
-PERSONAL = "|".join((EMAIL, PHONE, DATE, ADDRESS, DIGITS))
+PERSONAL = "|".join((EMAIL, PHONE, ACCOUNT, DATE, ADDRESS, DIGITS))
 
 
 def feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: str, kind: str) -> Column:
@@ -108,12 +117,37 @@ def cards(found: Column, key: str) -> Column:
 
 
 def phone(found: Column, key: str) -> Column:
-    """A number in the same country."""
-    country = F.regexp_extract(found, r"^\+[0-9]{1,3}(?=[ .(-])|^\+[0-9]", 0)
+    """A number in the same country, alike for every way to write the old one."""
+    country = F.regexp_extract(found, f"^{COUNTRY}", 0)
     rest = F.substring(found, F.length(country) + 1, F.length(found))
     return F.concat(country, in_format(rest, permuted_digits(F.regexp_replace(rest, "[^0-9]", ""), key, "phone")))
 
 
+def remainder(account: Column) -> Column:
+    """An account number modulo 97, with its first four characters moved to the end and letters as 10 to 35; 1 if it is valid."""
+    moved = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4))
+    return F.aggregate(F.split(moved, "(?<=.)(?=.)"), F.lit(0), lambda rest, x: F.when(
+        x.rlike("[0-9]"), (rest * 10 + F.ascii(x) - 48) % 97).otherwise((rest * 100 + F.ascii(x) - 55) % 97))
+
+
+def account_length(found: Column) -> Column:
+    """How many characters of ``found`` are a valid account number: the most groups that pass; 0 if none do."""
+    groups = F.split(found, "(?=[ -])")
+    starts = F.transform(F.sequence(F.size(groups), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(groups, F.lit(1), n), ""))
+    form = "^(?=....(?:.*[0-9]){2})[A-Z0-9](?: ?[A-Z0-9]){14,33}$"
+    valid = F.filter(starts, lambda x: x.rlike(form) & (remainder(F.replace(x, F.lit(" "))) == 1))
+    return F.coalesce(F.length(F.get(valid, F.lit(0))), F.lit(0))
+
+
+def account(found: Column, key: str) -> Column:
+    """A valid account number as another of the same country and bank letters, with its own check digits."""
+    own = F.substring(found, F.lit(5), F.length(found))
+    moved = in_format(own, permuted_digits(F.regexp_replace(own, "[^0-9]", ""), key, "account"))
+    country = F.substring(found, 1, 2)
+    return with_value(moved, lambda x: F.concat(
+        country, F.lpad((98 - remainder(F.concat(country, F.lit("00"), F.replace(x, F.lit(" "))))).cast("string"), 2, "0"), x))
+
+
 def address(found: Column, key: str) -> Column:
     """An IPv4 address as another; a dotted number with a part above 255 is none."""
     parts = F.transform(F.split(found, r"\."), lambda x: x.cast("int"))
@@ -124,17 +158,19 @@ def address(found: Column, key: str) -> Column:
 
 
 def date(found: Column, key: str) -> Column:
-    """A day from 1900 to 2099 as another; what is no day of the calendar stays.
+    """A day from 1900 to 2099 as another, alike in every format; what is no day of the calendar stays.
 
     Years and days of the year are the halves. The 366th day of leap years moves among their 49.
     """
-    day = F.try_to_date(found, "yyyy-MM-dd")
+    day = F.coalesce(*(F.try_to_date(found, pattern) for pattern in DATE_FORMATS))
     pair = feistel(F.year(day) - 1900, F.dayofyear(day) - 1, F.lit(200), F.lit(365), key, "date")
     last = feistel(F.floor((F.year(day) - 1904) / 4 / 7), F.floor((F.year(day) - 1904) / 4) % 7, F.lit(7), F.lit(7), key, "leap")
     moved = F.when(F.dayofyear(day) <= 365, with_value(pair, lambda p: F.date_add(
         F.make_date((p["l"] + 1900).cast("int"), F.lit(1), F.lit(1)), p["r"].cast("int"))))
     leap = with_value(last, lambda p: F.make_date((1904 + 4 * (p["l"] * 7 + p["r"])).cast("int"), F.lit(12), F.lit(31)))
-    return F.coalesce(F.date_format(F.coalesce(moved, F.when(day.isNotNull(), leap)), "yyyy-MM-dd"), found)
+    new = F.coalesce(moved, F.when(day.isNotNull(), leap))
+    return F.coalesce(with_value(new, lambda x: F.when(found.contains("-"), F.date_format(x, DATE_FORMATS[0]))
+                                 .when(found.contains("/"), F.date_format(x, DATE_FORMATS[1])).otherwise(F.date_format(x, DATE_FORMATS[2]))), found)
 
 
 def email(found: Column, key: str) -> Column:
@@ -146,8 +182,16 @@ def email(found: Column, key: str) -> Column:
 def pseudonym(found: Column, key: str) -> Column:
     """A struct (text, n): one match of ``PERSONAL`` with pseudonyms, and how many values that changed."""
     single = (F.when(found.contains("@"), email(found, key)).when(found.startswith("+"), phone(found, key))
-              .when(found.rlike(f"^{DATE}$"), date(found, key)).when(found.contains("."), address(found, key)))
-    return with_value(single, lambda new: F.when(new.isNull(), cards(found, key)).otherwise(
+              .when(found.rlike(f"^(?:{DATE})$"), date(found, key)).when(found.contains("."), address(found, key)))
+
+    def numbers(size: Column) -> Column:
+        """An account number of this size, if any, and the cards in what follows."""
+        rest = with_value(F.substring(found, size + 1, F.length(found)), lambda x: cards(x, key))
+        start = F.when(size > 0, account(F.substring(found, F.lit(1), size), key)).otherwise("")
+        return with_value(rest, lambda x: F.struct(F.concat(start, x["text"]).alias("text"), (x["n"] + (size > 0).cast("int")).alias("n")))
+
+    size = F.when(found.rlike("^[A-Z]"), account_length(found)).otherwise(0)
+    return with_value(single, lambda new: F.when(new.isNull(), with_value(size, numbers)).otherwise(
         F.struct(new.alias("text"), (new != found).cast("int").alias("n"))))
 
 
@@ -166,4 +210,4 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
 
 def pseudonyms_job(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
     """Every document with pseudonyms for the personal values in it."""
-    return pseudonymised(read_texts(spark, source_dir, "documents"), key or spark.conf.get(KEY_SETTING, "unset"))
+    return pseudonymised(read_texts(spark, source_dir, "documents"), key or spark.conf.get(KEY_SETTING, None) or token_hex(32))
