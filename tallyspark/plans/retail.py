@@ -15,7 +15,7 @@ product, and Spark broadcasts the catalog after checking its size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import money, month_start, pct, rounded_ratio, sql_pct, sql_ratio
@@ -333,24 +333,47 @@ FROM c
 
 # ---------------------------------------------------------------- baskets
 
+def _basket_pairs(baskets: DataFrame) -> DataFrame:
+    """(b, p1, p2): every two products of a basket, in order, with the basket."""
+    firsts = baskets.select("b", F.posexplode("b").alias("i", "p1"))
+    return firsts.select("b", "p1", F.explode(F.slice("b", F.col("i") + 2, F.size("b"))).alias("p2"))
+
+
+def _least_top_count(baskets: DataFrame, pairs: DataFrame, k: int) -> Column:
+    """A count that the ``k`` most common triples reach: the k-th best of those that hold one of the ``k`` most common pairs."""
+    common = pairs.orderBy(F.col("n").desc(), "p1", "p2").limit(k).select("p1", "p2")
+    thirds = (_basket_pairs(baskets).join(common, ["p1", "p2"])
+              .select("p1", "p2", F.explode(F.array_except("b", F.array("p1", "p2"))).alias("p3")))
+    # A triple with two common pairs is counted once for either, with equal results.
+    known = (thirds.groupBy("p1", "p2", "p3").agg(F.count(F.lit(1)).alias("n"))
+             .select(F.array_sort(F.array("p1", "p2", "p3")).alias("triple"), "n").distinct())
+    best = known.orderBy(F.col("n").desc()).limit(k)
+    return best.agg(F.when(F.count(F.lit(1)) == k, F.min("n")).otherwise(1)).scalar()
+
+
 def basket_triples(lines: DataFrame, products: DataFrame, k: int | None = 1) -> DataFrame:
-    """Most common unordered triples of distinct catalog products bought in one transaction.
+    """Most common unordered triples of distinct catalog products bought in one transaction; all of them without ``k``.
 
-    Each basket's distinct products (lines with qty >= 1) are collected as a sorted array and its
-    C(n, 3) triples generated by three nested position explodes over that array, so no self-join
-    and no pair explosion across transactions happens; the triple counts aggregate map-side.
+    A triple is never more common than its rarest pair. So pairs are counted first, and only triples whose three
+    pairs are common enough for the top ``k`` are made from a basket. Products count with a quantity of 1 or more.
     """
     catalog = products.select(F.col("product_id").alias("prod_id"), "product_name")
     items = lines.filter(F.col("qty") >= 1).select("txn_id", "prod_id").join(catalog, "prod_id")
     baskets = items.groupBy("txn_id").agg(F.array_sort(F.collect_set(F.struct("product_name", "prod_id"))).alias("b"))
     baskets = baskets.filter(F.size("b") >= 3)
-    n = F.size("b")
-    firsts = baskets.select("txn_id", F.col("b"), F.posexplode(F.slice("b", 1, n - 2)).alias("i", "p1"))
-    triples = (firsts
-               .select(F.col("b"), "i", "p1",
-                       F.posexplode(F.slice("b", F.col("i") + 2, n)).alias("j", "p2"))
-               .select("p1", "p2",
-                       F.explode(F.slice("b", F.col("i") + F.col("j") + 3, n)).alias("p3")))
+    pairs = _basket_pairs(baskets).groupBy("p1", "p2").agg(F.count(F.lit(1)).alias("n"))
+    if k is not None:
+        pairs = pairs.where(F.col("n") >= _least_top_count(baskets, pairs, k))
+    partners = pairs.groupBy("p1").agg(F.collect_set("p2").alias("partners"))
+
+    def with_partners(rest: Column) -> Column:
+        return F.array_intersect(rest, "partners")
+
+    firsts = (baskets.select("b", F.posexplode("b").alias("i", "p1")).join(partners, "p1")
+              .select("p1", with_partners(F.slice("b", F.col("i") + 2, F.size("b"))).alias("rest")).where(F.size("rest") >= 2))
+    seconds = firsts.select("p1", "rest", F.posexplode("rest").alias("j", "p2"))
+    triples = (seconds.join(partners.withColumnRenamed("p1", "p2"), "p2")
+               .select("p1", "p2", F.explode(with_partners(F.slice("rest", F.col("j") + 2, F.size("rest")))).alias("p3")))
     counts = triples.groupBy("p1", "p2", "p3").agg(F.count(F.lit(1)).alias("transactions"))
     names, ids = ([F.col(f"p{i}.{c}") for i in (1, 2, 3)] for c in ("product_name", "prod_id"))
     ranked = top_k(counts, [F.col("transactions").desc(), *names, *ids], k)

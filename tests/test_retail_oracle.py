@@ -69,3 +69,20 @@ def test_equally_common_triples_go_by_their_names_first(spark):
     baskets = {"t1": ("a1", "c", "d"), "t2": ("a2", "b", "d")}
     lines = spark.createDataFrame([(t, p, 1) for t, ps in baskets.items() for p in ps], "txn_id STRING, prod_id STRING, qty INT")
     assert [tuple(x) for x in r.basket_triples(lines, products).collect()] == [(1, "A", "B", "D", 1)]
+
+
+@pytest.mark.parametrize("k", [1, 3, 20, 500])
+def test_most_common_triples_of_large_baskets(spark, k):
+    """Common and rare products mixed, so that most pairs are too rare for the top."""
+    import itertools
+    import random
+    from collections import Counter
+    from tallyspark.plans import retail as r
+    pick = random.Random(k)
+    names = [f"p{i:02}" for i in range(40)]
+    baskets = {f"t{t}": {min(int(pick.expovariate(0.12)), 39) for _ in range(pick.randint(1, 14))} for t in range(60)}
+    products = spark.createDataFrame([(n, n) for n in names], "product_id STRING, product_name STRING")
+    lines = spark.createDataFrame([(t, names[p], 1) for t, ps in baskets.items() for p in ps], "txn_id STRING, prod_id STRING, qty INT")
+    counts = Counter(triple for ps in baskets.values() for triple in itertools.combinations(sorted(names[p] for p in ps), 3))
+    want = sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:k]
+    assert [((x.product_1, x.product_2, x.product_3), x.transactions) for x in r.basket_triples(lines, products, k).orderBy("rank").collect()] == want
