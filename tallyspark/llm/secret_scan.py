@@ -1,8 +1,9 @@
 """Finding credentials in texts, with a random forest that removes false positives.
 
 Patterns find what is assigned to a name such as ``password``, passwords in links, and every long run of
-characters with a digit in it: tokens and keys, but also card numbers, checksums, file names and links. The forest tells them apart by length, changes between kinds of
-characters, the share that dictionary words cover, signs of a path, and the words around.
+characters with a digit in it: tokens and keys, but also card numbers, checksums, file names and links. The
+forest tells them apart by length, changes between kinds of characters, the share that dictionary words cover,
+signs of a path, and the words around. The dictionary holds the words that most documents use.
 
 It learns from findings whose context settles what they are: a quoted value assigned to a name such as
 ``api_key`` is a credential; a number, a link or what is called a checksum is none. Each is seen again without
@@ -38,12 +39,16 @@ CANDIDATE = "|".join((
     rf"(?<=[=:\s])(?<={_ASSIGNED})[^\s\"'&,;<>]{{4,}}+",
     r"(?<=:)(?<=://[^\s:/@]{0,36}:)[^\s/@]+(?=@)",
     rf"(?<![A-Za-z0-9_/+.@-])(?=[A-Za-z_/+.-]*[0-9])[A-Za-z0-9_/+.-]{{{MIN_LENGTH},}}+={{0,2}}(?!@)"))
-DICTIONARY = ("(?i)" + "|".join((
+#: Words of file names, links and settings. What mostly consists of them settles nothing.
+TECHNICAL_WORDS = ("(?i)" + "|".join((
     "access", "account", "admin", "archive", "article", "build", "client", "config", "content", "default", "document",
     "download", "example", "file", "html", "http", "image", "index", "library", "local", "module", "name", "package",
     "page", "project", "public", "release", "report", "resource", "sample", "script", "server", "service", "source",
     "static", "test", "update", "upload", "user", "version")))
 
+#: The dictionary has so many words of the corpus, each of 4 to 12 letters.
+DICTIONARY_SIZE = 3000
+
 #: At most so many settled findings train the forest, those with the lowest hashes.
 TRAINING_ROWS = 20_000
 TREES, DEPTH = 20, 6
@@ -59,8 +64,24 @@ def findings(docs: DataFrame) -> DataFrame:
                        F.expr(f"left(kept[i + 1], {CONTEXT})").alias("after"))
 
 
-def features() -> dict[str, Column]:
-    """What the forest sees of a finding."""
+def any_of(words: list[str]) -> str:
+    """A pattern for the longest of ``words`` at a place. Words share the letters that they begin with, so each is read once."""
+    tails: dict[str, list[str]] = {}
+    for word in words:
+        tails.setdefault(word[:1], []).append(word[1:])
+    branches = "|".join(letter + any_of(rest) for letter, rest in sorted(tails.items()) if letter)
+    return (f"(?:{branches})" + "?" * ("" in tails)) if branches else ""
+
+
+def dictionary(docs: DataFrame, size: int = DICTIONARY_SIZE) -> list[str]:
+    """The words that stand in most documents, counted in all of them; those of a single document are none."""
+    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), "[^a-z]+"))).alias("word"))
+    counts = words.where(F.length("word").between(4, 12)).groupBy("word").count().where("count > 1")
+    return [row.word for row in counts.orderBy(F.col("count").desc(), "word").limit(size).collect()]
+
+
+def features(words: list[str]) -> dict[str, Column]:
+    """What the forest sees of a finding; ``words`` are those of the dictionary."""
     secret, before, after = F.col("secret"), F.col("before"), F.col("after")
     size = F.length(secret)
 
@@ -71,7 +92,8 @@ def features() -> dict[str, Column]:
     return {
         "size": size.cast("double"),
         "changes": F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) / size,
-        "digits": share("[0-9]"), "capitals": share("[A-Z]"), "hex": share("[0-9a-fA-F]"), "words": share(DICTIONARY),
+        "digits": share("[0-9]"), "capitals": share("[A-Z]"), "hex": share("[0-9a-fA-F]"), "words": share("(?i)" + any_of(words)),
+        "technical": share(TECHNICAL_WORDS),
         "path": share("[/.]"),
         "linked": before.rlike(r"(?:/|www\.)$").cast("double"),
         "assigned": before.rlike(r"[=:]\s*[\"']?$").cast("double"),
@@ -88,7 +110,7 @@ def settled() -> Column:
     password = before.rlike(r"://[^\s:/@]*:$") & F.col("after").startswith("@")
     prose = before.rlike(r":\s+$") & secret.rlike(r"^[A-Za-z][a-z]*[.!?]*$")
     harmless = (F.col("digits") == 1) | (F.col("linked") == 1) | before.rlike(HARMLESS_NAME + r"[\"']?\s*[=:]?\s*[\"']?$")
-    return (F.when(password | secret.rlike(KNOWN_FORM) | (named & (F.col("words") < 0.3)), 1.0).when(harmless | prose, 0.0))
+    return (F.when(password | secret.rlike(KNOWN_FORM) | (named & (F.col("technical") < 0.3)), 1.0).when(harmless | prose, 0.0))
 
 
 def with_hidden_context(sample: DataFrame) -> DataFrame:
@@ -106,11 +128,12 @@ def secrets(docs: DataFrame) -> DataFrame:
     the result.
     """
     # Candidates are found again for the verdict rather than stored: no table may hold credentials in clear.
-    seen = findings(docs).withColumns(features()).withColumn("label", settled())
-    inputs = VectorAssembler(inputCols=list(features()), outputCol="features")
+    looks = features(dictionary(docs))
+    seen = findings(docs).withColumns(looks).withColumn("label", settled())
+    inputs = VectorAssembler(inputCols=list(looks), outputCol="features")
     labelled = (seen.where("label is not null").dropDuplicates(["secret", "before"])
                 .orderBy(F.xxhash64("secret", "before"), "secret", "before").limit(TRAINING_ROWS))
-    sample = stored(labelled.select("label", *features()), "labelled-findings")
+    sample = stored(labelled.select("label", *looks), "labelled-findings")
     result = ["doc_id", "secret", "before", "after", "probability"]
     if sample.select("label").distinct().count() < 2:
         return seen.where("label = 1").withColumn("probability", F.lit(1.0)).select(result)
@@ -122,16 +145,17 @@ def secrets(docs: DataFrame) -> DataFrame:
 
 def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """All rows of ``docs`` with all columns, each credential in ``text`` replaced by ``mark``."""
-    held = (secrets(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("secret").alias("_secrets")))
+    held = secrets(docs).groupBy(F.col("doc_id").alias("holder")).agg(F.collect_set("secret").alias("held"))
     # The longest first, so that one which is part of another leaves nothing behind.
-    longest = F.transform(F.reverse(F.array_sort(F.transform("_secrets", lambda s: F.struct(F.length(s).alias("n"), s.alias("s"))))),
+    longest = F.transform(F.reverse(F.array_sort(F.transform(held["held"], lambda s: F.struct(F.length(s).alias("n"), s.alias("s"))))),
                           lambda x: x["s"])
     # A short one may be part of ordinary words, which stay.
     whole = lambda secret: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
     text = F.aggregate(longest, docs["text"], lambda text, secret: F.when(
         F.length(secret) < MIN_LENGTH, F.regexp_replace(text, whole(secret), F.lit(re.escape(mark)))).otherwise(F.replace(text, secret, F.lit(mark))))
-    joined = docs.join(held, docs["doc_id"].eqNullSafe(held["_id"]), "left")
-    return joined.withColumn("text", F.when(F.col("_secrets").isNull(), docs["text"]).otherwise(text)).select(docs.columns)
+    joined = docs.join(held, docs["doc_id"].eqNullSafe(held["holder"]), "left")
+    clean = F.when(held["held"].isNull(), docs["text"]).otherwise(text).alias("text")
+    return joined.select(*(clean if c == "text" else docs[f"`{c}`"] for c in docs.columns))
 
 
 def secrets_job(spark: SparkSession, source_dir: str) -> DataFrame:

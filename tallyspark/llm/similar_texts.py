@@ -225,6 +225,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     Texts of under five words have one shingle, all their words. A null text or one without words is in no
     group but its own. Rows without a doc_id have null as their group's unless another row has an id.
     """
+    docs = docs.select("doc_id", "text")
     sets = stored(text_sets(docs, frequencies(docs)), "text-sets")
     different = stored(distinct_sets(sets.where("set_id is not null")), "distinct-sets")
     groups = set_components(docs, different)

@@ -12,7 +12,7 @@ from weakref import WeakKeyDictionary
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.session import ensure_checkpoint_dir
+from tallyspark.session import ensure_checkpoint_dir, shared_dir
 
 #: A word is a run of anything but ASCII white space.
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -34,8 +34,17 @@ def small_batches(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> I
 
 
 def new_path(spark: SparkSession, name: str) -> str:
-    """A path of its own below the cluster's shared folder. Where none is set, as on one machine, a new one is made."""
-    shared = ensure_checkpoint_dir(spark, f"file://{tempfile.mkdtemp()}")
+    """A path of its own below the cluster's shared folder.
+
+    Where none is set, a session on one machine makes a new one; on a cluster that is an error, as executors
+    can't see each other's folders.
+    """
+    try:
+        shared = shared_dir(spark)
+    except ValueError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
+        shared = ensure_checkpoint_dir(spark, f"file://{tempfile.mkdtemp()}")
     return f"{shared}/{name}-{uuid.uuid4().hex}"
 
 
