@@ -6,8 +6,8 @@ hierarchy with product ids and categories) and ``campaigns`` (``campaign_id, cam
 start_date, end_date``).
 
 Event types: 1 page view, 2 add to cart, 3 purchase, 4 ad impression, 5 ad click. Rows repeated on
-(visit, sequence number) are one event; counts use :func:`distinct_events`, while per-visit flags
-(which repeats cannot change) read the raw log and skip that shuffle.
+(visit, sequence number) are one event; counts use :func:`event_blocks` or :func:`distinct_events`, while
+per-visit flags (which repeats cannot change) read the raw log and skip that shuffle.
 
 Plan shape: the visit table and the funnels are one aggregation per visit, with a map-side partial
 step, so a crawler cookie making a large share of all rows costs one partial row per visit and
@@ -33,6 +33,10 @@ VISIT_COLUMNS = ["visit_id", "user_id", "visit_start_time", "page_views", "cart_
                  "campaign_name", "impressions", "clicks", "cart_products"]
 
 
+# Sequence numbers that share a row in event_blocks; a power of two.
+BLOCK_EVENTS = 16
+
+
 def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     """One row per (visit_id, sequence_number) with ``columns``; repeats are copies of one event.
 
@@ -41,6 +45,27 @@ def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     return events.select("visit_id", "sequence_number", *columns).distinct()
 
 
+def event_blocks(events: DataFrame) -> DataFrame:
+    """(visit_id, events): page and type of each event once, those of neighbouring sequence numbers in one array.
+
+    A task that removes repeats keeps one row per block of a visit in memory, not one per event, and a very
+    long visit is still spread over tasks. :func:`page_and_type` reads the array's values.
+    """
+    number = F.col("sequence_number")
+    event = F.shiftleft(F.col("page_id").cast("long"), 32).bitwiseOR(
+        F.col("event_type").cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+    slots = [F.max(F.when(number.bitwiseAND(F.lit(BLOCK_EVENTS - 1)) == i, event)).alias(f"_{i}") for i in range(BLOCK_EVENTS)]
+    blocks = events.groupBy("visit_id", F.floor(number / BLOCK_EVENTS).alias("_block")).agg(*slots)
+    return blocks.select("visit_id", F.array_compact(F.array(*[f"_{i}" for i in range(BLOCK_EVENTS)])).alias("events"))
+
+
+def page_and_type(blocks: DataFrame, *columns: str) -> DataFrame:
+    """One row per event of ``blocks`` with ``page_id``, ``event_type`` and ``columns``."""
+    each = blocks.select(*columns, F.explode("events").alias("_event"))
+    return each.select(*columns, F.shiftright("_event", 32).cast("int").alias("page_id"),
+                       F.shiftright(F.shiftleft("_event", 32), 32).cast("int").alias("event_type"))
+
+
 def _is(t: int):
     return F.col("event_type") == t
 
@@ -64,7 +89,7 @@ def monthly_visits(events: DataFrame) -> DataFrame:
 
 def events_by_type(events: DataFrame) -> DataFrame:
     names = F.create_map(*[x for k, v in EVENT_NAMES.items() for x in (F.lit(k), F.lit(v))])
-    per = distinct_events(events, "event_type").groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
+    per = page_and_type(event_blocks(events)).groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
     return per.select("event_type", names[F.col("event_type")].alias("event_name"), "events")
 
 
@@ -135,13 +160,13 @@ FROM page_events GROUP BY ALL HAVING COUNT(*) > 1
 # ---------------------------------------------------------------- pages and funnels
 
 def _page_counts(events: DataFrame) -> DataFrame:
-    ev = distinct_events(events.filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD)), "page_id", "event_type")
+    ev = page_and_type(event_blocks(events.filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD))))
     return ev.groupBy("page_id").agg(F.count_if(_is(PAGE_VIEW)).alias("views"),
                                      F.count_if(_is(CART_ADD)).alias("cart_adds"))
 
 
 def top_pages(events: DataFrame, pages: DataFrame, k: int | None = 3, types=(PAGE_VIEW,)) -> DataFrame:
-    per = (distinct_events(events.filter(F.col("event_type").isin(list(types))), "page_id")
+    per = (page_and_type(event_blocks(events.filter(F.col("event_type").isin(list(types)))))
            .groupBy("page_id").agg(F.count(F.lit(1)).alias("views")))
     named = per.join(pages.select("page_id", "page_name"), "page_id", "left").select("page_id", "page_name", "views")
     return top_k(named, [F.col("views").desc(), F.col("page_id")], k)
@@ -156,16 +181,13 @@ def category_engagement(events: DataFrame, pages: DataFrame) -> DataFrame:
 def product_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
     """Per product page: views, cart adds, and cart adds bought (their visit has a purchase) or
     abandoned. Products nobody saw get zeros."""
-    ev = distinct_events(events.filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD, PURCHASE)), "page_id", "event_type")
-    # A busy visit has at most one row per page in the window, never its raw events.
-    visited = ev.groupBy("visit_id", "page_id").agg(
+    buyers = events.filter(_is(PURCHASE)).select("visit_id").distinct().withColumn("_bought", F.lit(True))
+    # A join, unlike a window, lets Spark split the blocks of a very long visit over tasks.
+    blocks = event_blocks(events.filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD))).join(buyers, "visit_id", "left")
+    bought = F.col("_bought").isNotNull()
+    counts = page_and_type(blocks, "_bought").groupBy("page_id").agg(
         F.count_if(_is(PAGE_VIEW)).alias("views"), F.count_if(_is(CART_ADD)).alias("cart_adds"),
-        F.max(_is(PURCHASE)).alias("_purchase"))
-    bought = F.max("_purchase").over(Window.partitionBy("visit_id"))
-    counts = (visited.withColumn("_bought", bought).groupBy("page_id")
-              .agg(F.sum("views").alias("views"), F.sum("cart_adds").alias("cart_adds"),
-                   F.sum(F.when(F.col("_bought"), F.col("cart_adds"))).alias("purchased"),
-                   F.sum(F.when(~F.col("_bought"), F.col("cart_adds"))).alias("abandoned")))
+        F.count_if(_is(CART_ADD) & bought).alias("purchased"), F.count_if(_is(CART_ADD) & ~bought).alias("abandoned"))
     zero = F.lit(0).cast("long")
     products = pages.filter(F.col("product_id").isNotNull()).select("page_id", "product_id", "page_name", "product_category")
     return (products.join(counts, "page_id", "left")
