@@ -30,3 +30,7 @@ def test_a_block_of_a_visit_takes_one_row(events):
 def test_product_funnel(funnel):
     assert sorted(tuple(r)[:1] + tuple(r)[3:] for r in funnel.collect()) == [
         (11, 86, 22, 21, 1), (12, 86, 22, 22, 0), (13, 86, 21, 21, 0), (14, 0, 0, 0, 0)]
+
+
+def test_category_funnel(funnel):
+    assert sorted(tuple(r) for r in c.category_funnel(funnel).collect()) == [("x", 172, 44, 43, 1), ("y", 86, 21, 21, 0)]
