@@ -34,3 +34,7 @@ def test_product_funnel(funnel):
 
 def test_category_funnel(funnel):
     assert sorted(tuple(r) for r in c.category_funnel(funnel).collect()) == [("x", 172, 44, 43, 1), ("y", 86, 21, 21, 0)]
+
+
+def test_funnel_conversion(funnel):
+    assert tuple(c.funnel_conversion(funnel).first()) == (25.19, 98.48)
