@@ -38,3 +38,8 @@ def test_category_funnel(funnel):
 
 def test_funnel_conversion(funnel):
     assert tuple(c.funnel_conversion(funnel).first()) == (25.19, 98.48)
+
+
+def test_funnel_leaders(funnel):
+    assert {r.metric: r.product_id for r in c.funnel_leaders(funnel).collect()} == {
+        "views": 11, "cart_adds": 11, "purchased": 12, "abandon_ratio": 11, "view_to_purchase_pct": 12}
