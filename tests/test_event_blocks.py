@@ -43,3 +43,7 @@ def test_funnel_conversion(funnel):
 def test_funnel_leaders(funnel):
     assert {r.metric: r.product_id for r in c.funnel_leaders(funnel).collect()} == {
         "views": 11, "cart_adds": 11, "purchased": 12, "abandon_ratio": 11, "view_to_purchase_pct": 12}
+
+
+def test_top_purchased_products(funnel):
+    assert [(r.product_id, r.purchased) for r in c.top_purchased_products(funnel).orderBy("rank").collect()] == [(12, 22), (11, 21), (13, 21)]
