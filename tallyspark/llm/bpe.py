@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.llm.spans import SPACE, WordEncoder, vocabulary_file
-from tallyspark.llm.texts import read_texts
+from tallyspark.llm.texts import read_texts, small_batches
 
 #: How text is split before merging, which belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -55,7 +55,7 @@ def encode_texts(text: Column | str, ranks_path: str) -> Column:
         ranks = load_ranks(ranks_path)
         coder = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         words = WordEncoder(coder.encode_ordinary, np.array([len(t) for t in sorted(ranks, key=ranks.get)]))
-        for texts in batches:
+        for texts in small_batches(batches):
             yield id_lists(words([text or "" for text in texts.to_pylist()]))
 
     return F.when(F.col(text).isNotNull() if isinstance(text, str) else text.isNotNull(), encode(text))
@@ -66,7 +66,7 @@ def decode_ids(ids: Column | str, ranks_path: str) -> Column:
     @F.arrow_udf(T.BinaryType())
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in load_ranks(ranks_path).items()}
-        for lists in batches:
+        for lists in small_batches(batches):
             ends = lists.offsets.to_numpy().tolist()
             ids = lists.values.to_numpy(zero_copy_only=False)
             yield pa.array([b"".join(map(tokens.__getitem__, ids[start:end].tolist()))

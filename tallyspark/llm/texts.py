@@ -25,11 +25,11 @@ def read_texts(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def small_batches[B: (pa.RecordBatch, pa.Array)](batches: Iterator[B], size: int = 4_000_000) -> Iterator[B]:
     """The same rows in batches of about ``size`` bytes, so that what is made of a batch stays small as well."""
     for batch in batches:
-        step = max(1, batch.num_rows * size // max(1, batch.nbytes))
-        for at in range(0, max(1, batch.num_rows), step):
+        step = max(1, len(batch) * size // max(1, batch.nbytes))
+        for at in range(0, max(1, len(batch)), step):
             yield batch.slice(at, step)
 
 

@@ -3,12 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from tallyspark.llm import bpe, packed_ids
 from tallyspark.llm.spans import vocabulary_file
+from tallyspark.llm.texts import small_batches
 
 TEXTS = ["Hello world, it's  me\n\n again ", "", None, "   ", "a b 　 c", "x" * 700 + " y", " lead", "tab\t \tend  ",
          "日本語 text 123", "<|endoftext|>", "\nline\n\nline \n line\n\n\nline\r\nline.\n", "end\n\n"]
@@ -57,3 +59,11 @@ def test_files_hold_the_ids_in_order(spark, docs, tmp_path):
         ids = [*library.encode(row.text or "", add_special_tokens=False).ids, 0]
         assert (found.doc_id, found.start, np.frombuffer(found.ids, "<u4").tolist()) == (row.doc_id, start, ids)
         start += len(ids)
+
+
+def test_small_batches_hold_the_same_values():
+    texts = pa.array(["a" * 50, None, "", "b" * 300, "c"])
+    parts = list(small_batches(iter([texts, texts[:0]]), 100))
+    assert pa.concat_arrays(parts).equals(texts) and max(map(len, parts)) == 1
+    lists = pa.array([[1, 2, 3], [], [4] * 90, [5]])
+    assert [x for part in small_batches(iter([lists]), 100) for x in part.to_pylist()] == lists.to_pylist()
