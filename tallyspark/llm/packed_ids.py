@@ -12,7 +12,7 @@ never seen, and a block says which documents it has. Files follow each other by
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from tallyspark.llm.bpe import PATTERN
-from tallyspark.llm.spans import WordEncoder, ids_of_parts, vocabulary_file
+from tallyspark.llm.spans import KnownIds, WordEncoder, ids_in, ids_of_parts, joined, vocabulary_file
 from tallyspark.llm.texts import new_path, read_texts
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -111,14 +111,17 @@ def load_encoder(path: str) -> WordEncoder:
     def encode(text: str, by: Tokenizer = tokenizer) -> list[int]:
         return by.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def encode_latin(text: str) -> np.ndarray:
-        parts = split(text)
-        distinct = list(dict.fromkeys(parts))
-        if not distinct or "\0" in text:
+    def merge(parts: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        data = joined(parts, "\0").encode().decode("latin-1").translate(letters).replace(letters[0], " ")
+        return ids_of_parts(parts, encode(data, merger), token_bytes)
+
+    known = KnownIds(merge)
+
+    def encode_latin(text: str) -> Sequence[int]:
+        if "\0" in text:
             return encode(text)
-        merged = encode("\0".join(distinct).encode().decode("latin-1").translate(letters).replace(letters[0], " "), merger)
-        ids = dict(zip(distinct, ids_of_parts(distinct, merged, token_bytes)))
-        return np.frombuffer(b"".join(map(ids.__getitem__, parts)), np.int32)
+        parts = pa.array(split(text), pa.large_string()).dictionary_encode()
+        return ids_in(known(parts.dictionary).take(parts.indices))[0]
 
     return WordEncoder(encode, token_bytes, encode_latin)
 

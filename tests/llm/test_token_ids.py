@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from tallyspark.llm import bpe, packed_ids
+from tallyspark.llm import bpe, packed_ids, spans
 from tallyspark.llm.spans import vocabulary_file
 from tallyspark.llm.texts import small_batches
 
@@ -67,3 +67,32 @@ def test_small_batches_hold_the_same_values():
     assert pa.concat_arrays(parts).equals(texts) and max(map(len, parts)) == 1
     lists = pa.array([[1, 2, 3], [], [4] * 90, [5]])
     assert [x for part in small_batches(iter([lists]), 100) for x in part.to_pylist()] == lists.to_pylist()
+
+
+def test_strings_are_encoded_once_while_they_are_kept(monkeypatch):
+    monkeypatch.setattr(spans, "KEPT_WORDS", 3)
+    asked = []
+
+    def encode(strings):
+        asked.append(strings.to_pylist())
+        return pa.array([s.encode() for s in strings.to_pylist()], pa.large_binary())
+
+    known = spans.KnownIds(encode)
+    for strings in (["a", "b"], ["b", "c"], ["d", "b"], ["b", "a"]):
+        assert known(pa.array(strings, pa.large_string())).to_pylist() == [s.encode() for s in strings]
+    assert asked == [["a", "b"], ["c"], ["d"], ["a"]]  # only b had occurred again when there were four
+
+
+def test_any_white_space_between_words(monkeypatch):
+    """Random texts, made up for the test, looked up a few at a time and with few words kept."""
+    monkeypatch.setattr(spans, "KEPT_WORDS", 40)
+    monkeypatch.setattr(spans, "LOOKUP_CHARS", 200)
+    path, pick = vocabulary_file(packed_ids.TOKENIZER), random.Random(3)
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    pieces = [" ", " ", " ", "\n", "\n", "\t", "\r", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\0", "word", "it's", "à", "42", "...", "語", "Ā", "x"]
+    texts = ["".join(pick.choices(pieces, k=pick.randrange(12))) for _ in range(4000)]
+    packed_ids.load_encoder.cache_clear()
+    got = packed_ids.load_encoder(path)(texts)
+    packed_ids.load_encoder.cache_clear()
+    assert [ids.tolist() for ids in got] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
