@@ -36,9 +36,13 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, and a check that they decode to its bytes."""
+    """The token ids of each document, and a check that they decode to its bytes.
+
+    Ids are stored before they are decoded. A task that did both would hold two Python workers, and Spark
+    keeps workers, with the memory that they have taken, for the stages of later runs.
+    """
     ranks = vocabulary_file(bpe.RANKS)
-    ids = bpe.encode(docs, ranks)
+    ids = stored(bpe.encode(docs, ranks), "encoded")
     return ids.select("doc_id", "ids", F.sha2(bpe.decode_ids("ids", ranks), 256).alias("decoded_sha256"))
 
 

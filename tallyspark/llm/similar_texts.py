@@ -57,7 +57,8 @@ def frequencies(docs: DataFrame) -> np.ndarray:
         for batch in small_batches(batches):
             for text in batch.column(0).to_pylist():
                 np.add.at(counts, slots(shingles(text)), 1)
-        yield sliced(dict(enumerate(counts.reshape(COUNTER_SLICES, width))))
+        for number, part in enumerate(counts.reshape(COUNTER_SLICES, width)):
+            yield sliced({number: part})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -142,11 +143,11 @@ def whole_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame
         for batch in small_batches(batches):
             found = [shingles(text) for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array([set_id(codes) for codes in found], pa.int64()),
-                                              pa.array([codes.tobytes() for codes in found], pa.binary())], names=["set_id", "codes"])
+                                              pa.array([codes.view(np.int64) for codes in found], pa.list_(pa.int64()))], names=["set_id", "codes"])
 
     one = sets.join(wanted, "set_id")
     texts = docs.join(one.select("one").distinct(), F.coalesce(docs["doc_id"], F.lit(-1)) == F.col("one")).select("text")
-    return texts.mapInArrow(rows, "set_id long, codes binary").where("set_id is not null")
+    return texts.mapInArrow(rows, "set_id long, codes array<long>").where("set_id is not null")
 
 
 def may_be_similar(n_a: Column, odd_a: Column, n_b: Column, odd_b: Column) -> Column:
@@ -160,16 +161,6 @@ def similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, own: DataFrame)
 
     Whole sets are large, so only those of pairs that pass the first check are made. Few different ``b`` are best.
     """
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, left, right = (column.to_pylist() for column in batch.columns)
-            links = []
-            for x, y in zip(left, right):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                links.append(100 * both >= PERCENT * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(links)], names=["a", "b", "link"])
-
     def sided(table: DataFrame, side: str) -> DataFrame:
         return table.select(*(F.col(c).alias(side if c == "set_id" else f"{c}_{side}") for c in table.columns))
 
@@ -178,8 +169,10 @@ def similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, own: DataFrame)
                    .where(F.size(F.array_intersect("tokens_a", "tokens_b")) >= F.least("matches_a", "matches_b")).select("a", "b"), "close-pairs")
     wanted = close.select(F.col("a").alias("set_id")).union(close.select("b")).distinct()
     whole = stored(whole_sets(docs, sets, wanted), "whole-sets")
-    compared = close.join(sided(whole, "a"), "a").join(sided(whole, "b"), "b").select("a", "b", "codes_a", "codes_b")
-    links = stored(compared.mapInArrow(check, "a long, b long, link boolean").where("link").select("a", "b"), "links")
+    # Compared row by row: batches of pairs would hold a frequent set once for each of its pairs.
+    compared = close.join(sided(whole, "a"), "a").join(sided(whole, "b"), "b")
+    both, sizes = (n.cast("long") for n in (F.size(F.array_intersect("codes_a", "codes_b")), F.size("codes_a") + F.size("codes_b")))
+    links = stored(compared.where(both * (100 + PERCENT) >= sizes * PERCENT).select("a", "b"), "links")
     remove(close, whole)
     return links
 
@@ -191,7 +184,7 @@ def set_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     about = sets.select("set_id", F.col("n_shingles").alias("n"), "matches", "odd")
     own = stored(tokens.join(about, "set_id"), "own-prefixes")
     apart = apart.withColumn("component", F.col("set_id"))
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    links = sets.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).where("false")
     groups = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     for last in [False] * CENTRES + [True]:
         centre = F.max(F.struct("shared", "set_id", "n", "component"))

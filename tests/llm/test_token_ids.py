@@ -1,5 +1,6 @@
 """Encoding against the tokenizer libraries, and round trips of packed ids."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tallyspark.llm import bpe, packed_ids, spans
 from tallyspark.llm.spans import vocabulary_file
 from tallyspark.llm.texts import small_batches
@@ -35,6 +37,15 @@ def test_ids_are_those_of_the_library(docs, chunk, overlap):
     assert sorted((str(r.doc_id), r.ids, bytes(r.data)) for r in got) == sorted(want)
 
 
+def test_pipeline_decodes_stored_ids(spark, docs, capsys):
+    ids = corpus_pipeline.encode(spark, docs, "")
+    ids.explain()
+    # One Python worker a task: encoding isn't part of the plan any more.
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    want = {(str(r.doc_id), hashlib.sha256((r.text or "").encode()).hexdigest()) for r in docs.collect()}
+    assert {(str(r.doc_id), r.decoded_sha256) for r in ids.collect()} == want
+
+
 @pytest.mark.parametrize("most", [1, 2, 50_257, 2 ** 31, 2 ** 60])
 def test_packing_round_trip(most):
     pick = np.random.default_rng(most)
